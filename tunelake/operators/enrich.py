@@ -58,7 +58,9 @@ def point_countries(points: DataFrame, borders: DataFrame, lat: str = "lat", lon
 def salted_left_join(left: DataFrame, right: DataFrame, keys: list[str], valid: Column) -> DataFrame:
     """Left join on ``keys``; rows where ``valid`` is false keep nulls and are
     spread by a salt instead of sharing the null key's partition."""
-    salt = F.when(valid, F.lit(0)).otherwise(F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]), F.lit(NULL_KEY_SALT)) + 1)
+    scalars = [F.col(f.name) for f in left.schema.fields if f.dataType.typeName() not in ("array", "map", "struct")]
+    spread = F.pmod(F.xxhash64(*scalars), F.lit(NULL_KEY_SALT)) + 1
+    salt = F.when(valid, F.lit(0)).otherwise(spread)
     l2 = left.withColumn("__salt", salt)
     r2 = right.withColumn("__salt", F.lit(0))
     return l2.join(r2, keys + ["__salt"], "left").drop("__salt")

@@ -1,8 +1,9 @@
 """Dimension tables built from saved replies of the tag and geocoding services.
 
 Replies are parsed JVM-side with ``from_json`` and a declared schema. A body
-"parses" when it is a JSON object (checked by a map parse, which is null for
-truncated or non-object text); typed fields are read from a second parse.
+"parses" when it is a JSON object (``json_object_keys`` is null for truncated
+or non-object text, and streams without building values); typed fields are
+read with a declared schema.
 When a key was asked about several times, the latest reply wins (ties: the
 highest request id), chosen with ``max_by`` in one grouped aggregation.
 """
@@ -18,7 +19,7 @@ PLACE_BODY_SCHEMA = "struct<address: struct<country: string>>"
 
 def is_json_object(body) -> Column:
     b = F.col(body) if isinstance(body, str) else body
-    return F.from_json(b, "map<string,string>").isNotNull()
+    return F.json_object_keys(b).isNotNull()
 
 
 def latest(df: DataFrame, keys: list[str], value: Column, time: str = "fetched_at",
