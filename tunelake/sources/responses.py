@@ -1,9 +1,8 @@
 """Dimension tables built from saved replies of the tag and geocoding services.
 
 Replies are parsed JVM-side with ``from_json`` and a declared schema. A body
-"parses" when it is a JSON object (``json_object_keys`` is null for truncated
-or non-object text, and streams without building values); typed fields are
-read with a declared schema.
+"parses" when it is a JSON object that fits the declared schema (see
+``tunelake.functions.json``).
 When a key was asked about several times, the latest reply wins (ties: the
 highest request id), chosen with ``max_by`` in one grouped aggregation.
 """
@@ -13,15 +12,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tunelake.functions.json import parse_json_object
+
 TAG_BODY_SCHEMA = "struct<artist: struct<name: string, tags: struct<tag: array<struct<name: string>>>>>"
 PLACE_BODY_SCHEMA = "struct<address: struct<country: string>>"
 
 
-def is_json_object(body) -> Column:
-    b = F.col(body) if isinstance(body, str) else body
-    return F.json_object_keys(b).isNotNull()
-
-
 def latest(df: DataFrame, keys: list[str], value: Column, time: str = "fetched_at",
            tiebreak: str = "request_id") -> DataFrame:
     """Per key, the value of the latest row (ties: highest ``tiebreak``)."""
@@ -32,10 +28,10 @@ def latest(df: DataFrame, keys: list[str], value: Column, time: str = "fetched_a
 def usable_tag_replies(replies: DataFrame) -> DataFrame:
     """Replies with status 200 whose body is a JSON object holding an 'artist'
     object; adds ``tags``, the tag names in reply order (nulls skipped)."""
-    parsed = F.from_json("body", TAG_BODY_SCHEMA)
+    parsed, parses = parse_json_object("body", TAG_BODY_SCHEMA)
     tag_names = F.transform(F.coalesce(parsed["artist"]["tags"]["tag"], F.array()), lambda t: t["name"])
     tags = F.filter(tag_names, lambda x: x.isNotNull())
-    ok = (F.col("http_status") == 200) & is_json_object("body") & parsed["artist"].isNotNull()
+    ok = (F.col("http_status") == 200) & parses & parsed["artist"].isNotNull()
     return replies.where(ok).select("request_id", "artist_name", "fetched_at",
                                     tags.cast("array<string>").alias("tags"))
 
@@ -50,9 +46,9 @@ def artist_tags(replies: DataFrame) -> DataFrame:
 def country_from_replies(replies: DataFrame) -> DataFrame:
     """Per exact (latitude, longitude): the latest reply's country; '' when
     its address has no country; null without an address or a parsable body."""
-    parsed = F.from_json("body", PLACE_BODY_SCHEMA)
+    parsed, parses = parse_json_object("body", PLACE_BODY_SCHEMA)
     address = parsed["address"]
-    country = (F.when(~is_json_object("body") | address.isNull(), F.lit(None).cast("string"))
+    country = (F.when(~parses | address.isNull(), F.lit(None).cast("string"))
                .when(address["country"].isNull(), F.lit(""))
                .otherwise(address["country"]))
     return latest(replies, ["latitude", "longitude"], F.struct(country.alias("country")))

@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tunelake.functions.json import parse_json_object
 from tunelake.schema import GROUP_SCHEMAS, RAGGED_FIELDS
 
 SONG_EXTENSION = ".h5"
@@ -89,11 +90,11 @@ def read_archives(spark: SparkSession, root: str) -> DataFrame:
 
 def decode_groups(files: DataFrame) -> DataFrame:
     """Parse each group's JSON with its declared schema into ``g_<group>``.
-    A group that is missing or not a JSON object decodes to null."""
+    A group that is missing, malformed or of another shape decodes to null."""
     out = files
     for g in GROUPS:
-        is_object = F.json_object_keys(F.col(g)).isNotNull()
-        out = out.withColumn(f"g_{g}", F.when(is_object, F.from_json(F.col(g), GROUP_SCHEMAS[g])))
+        parsed, _ = parse_json_object(g, GROUP_SCHEMAS[g])
+        out = out.withColumn(f"g_{g}", parsed)
     return out
 
 
