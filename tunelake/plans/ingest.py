@@ -205,3 +205,14 @@ SELECT path, song_index::INT AS song_index, song_id, (p - 1)::INT AS pos, terms[
   m.artist_terms_freq[st + p] AS freq, m.artist_terms_weight[st + p] AS weight
 FROM t, range(1, len(terms) + 1) r(p)
 """
+
+STREAMING_SONG_INGEST_SQL = f"""
+WITH {_DECODED},
+v AS (SELECT ms.song_id, path, modified_at, ms.artist_id, ms.title, an.duration, an.tempo, an.loudness, mb.year FROM sng)
+SELECT song_id, arg_max(path, (modified_at, path)) AS path, max(modified_at) AS modified_at,
+  arg_max(artist_id, (modified_at, path)) AS artist_id, arg_max(title, (modified_at, path)) AS title,
+  arg_max(duration, (modified_at, path)) AS duration, arg_max(tempo, (modified_at, path)) AS tempo,
+  arg_max(loudness, (modified_at, path)) AS loudness, arg_max(year, (modified_at, path)) AS year,
+  count(*) AS n_versions
+FROM v GROUP BY song_id
+"""
