@@ -159,17 +159,22 @@ def song_points(spark: SparkSession, tables_dir: str, keep: list[str] | None = N
     return features.clustering_points(songs_text(spark, tables_dir), keep=keep)
 
 
-def song_kmeans(spark: SparkSession, tables_dir: str, k: int = 5, seed: int = 1) -> DataFrame:
+SONG_KMEANS_RESTARTS = 8
+
+
+def song_kmeans(spark: SparkSession, tables_dir: str, k: int = 5, seed: int = 1,
+                restarts: int = SONG_KMEANS_RESTARTS) -> DataFrame:
     """song_id and cluster of every point (repeats stay)."""
     points = song_points(spark, tables_dir)
-    model = clustering.fit_kmeans(points, SONG_Z, k, seed)
+    model = clustering.fit_kmeans(points, SONG_Z, k, seed, restarts=restarts)
     return clustering.assign_clusters(model, points, SONG_Z).select("song_id", "cluster")
 
 
-def cluster_centers(spark: SparkSession, tables_dir: str, k: int = 5, seed: int = 1) -> DataFrame:
+def cluster_centers(spark: SparkSession, tables_dir: str, k: int = 5, seed: int = 1,
+                    restarts: int = SONG_KMEANS_RESTARTS) -> DataFrame:
     """Size and standardised centre of each song cluster (member means)."""
     points = song_points(spark, tables_dir)
-    model = clustering.fit_kmeans(points, SONG_Z, k, seed)
+    model = clustering.fit_kmeans(points, SONG_Z, k, seed, restarts=restarts)
     assigned = clustering.assign_clusters(model, points, SONG_Z)
     return clustering.cluster_centers(assigned, SONG_Z, features.CLUSTER_FEATURES)
 
