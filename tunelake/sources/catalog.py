@@ -88,9 +88,16 @@ def write_csv(songs: DataFrame, path: str) -> None:
     writer = to_csv_frame(songs).write.mode("overwrite")
     writer.option("header", "true").option("escape", '"').option("quote", '"')
     writer.option("emptyValue", '""').option("nullValue", "")
+    writer.option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
     writer.csv(path)
 
 
+# Unquoted empty fields are nulls; quoted empty fields are empty strings. The
+# reader's null token is set to a value no field holds, so that an empty
+# string is not turned into a null after unquoting.
+_NEVER = "\u0000"
+
+
 def read_csv(spark: SparkSession, path: str, schema=SONGS_SCHEMA) -> DataFrame:
     """Read CSV written by :func:`write_csv` back with declared types."""
     from pyspark.sql import types as T
@@ -101,7 +108,7 @@ def read_csv(spark: SparkSession, path: str, schema=SONGS_SCHEMA) -> DataFrame:
     ])
     raw = (spark.read.schema(text_schema)
            .option("header", "true").option("escape", '"').option("quote", '"')
-           .option("multiLine", "true").option("nullValue", "").option("emptyValue", "")
+           .option("multiLine", "true").option("nullValue", _NEVER).option("emptyValue", "")
            .option("nanValue", "NaN").option("mode", "FAILFAST")
            .csv(path))
     out = []
