@@ -135,8 +135,14 @@ def checked_files(files: DataFrame) -> DataFrame:
 
 
 def song_file_quarantine(files: DataFrame) -> DataFrame:
-    """Every file that cannot be ingested, with the first reason it fails."""
-    return checked_files(files).where(F.col("reason").isNotNull()).select("path", "reason", "modified_at")
+    """Every file that cannot be ingested, with the first reason it fails.
+
+    Rows are emitted by ``inline`` of a conditional array rather than by a
+    filter: a filter on ``reason`` would be pushed below the decoding and
+    inline one JSON parse per reference to a group.
+    """
+    row = F.array(F.struct("path", "reason", "modified_at"))
+    return checked_files(files).select(F.inline(F.when(F.col("reason").isNotNull(), row)))
 
 
 def ragged_slice(group: str, idx: str, array: str, i: Column) -> Column:
@@ -154,8 +160,11 @@ def readable_songs(files: DataFrame) -> DataFrame:
     """One row per song of each readable file: path, modified_at, song_index,
     n_songs and the three groups' records (``m``, ``a``, ``b``), with the
     decoded groups kept for slicing."""
-    ok = checked_files(files).where(F.col("reason").isNull())
-    songs = ok.select("*", F.posexplode("g_metadata.songs").alias("song_index", "m"))
+    checked = checked_files(files)
+    # Only a readable file's song list is exploded (exploding null emits
+    # nothing), so no filter on ``reason`` is pushed into the decoding.
+    song_list = F.when(F.col("reason").isNull(), F.col("g_metadata.songs"))
+    songs = checked.select("*", F.posexplode(song_list).alias("song_index", "m"))
     i = F.col("song_index")
     return songs.select("*",
                         F.size("g_metadata.songs").alias("n_songs"),
