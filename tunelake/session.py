@@ -61,3 +61,16 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.replace("file:", ""), exist_ok=True)
     return path
+
+
+def run_concurrently(fn, items, workers: int = 4) -> list:
+    """Run independent Spark jobs (model fits, scores) from a few driver
+    threads, so small jobs overlap on the cluster; results keep the order of
+    ``items``."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    items = list(items)
+    if workers <= 1 or len(items) <= 1:
+        return [fn(i) for i in items]
+    with ThreadPoolExecutor(max_workers=min(workers, len(items))) as pool:
+        return list(pool.map(fn, items))
