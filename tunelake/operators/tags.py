@@ -65,54 +65,51 @@ def tag_metric_means(songs: DataFrame, metrics: tuple[str, ...] = ("tempo", "lou
     return top.select(rank, "term", "songs", *[f"avg_{m}" for m in metrics])
 
 
-def approx_tag_counts(songs: DataFrame, support: float = 0.01, error: float = 0.0005,
+def approx_tag_counts(songs: DataFrame, support: float = 0.01, counters: int = 50_000,
                       column: str = "artist_terms") -> DataFrame:
     """Frequent terms with song counts from bounded per-task summaries.
 
-    Each task keeps a Misra-Gries summary of at most ``ceil(1/error)``
-    counters per term occurrence budget and the summaries are summed per
-    term, so a reported count is at most ``error * n`` below the exact one.
-    Terms estimated at ``support - error`` of the rows or more are reported.
+    Each task keeps a Misra-Gries summary of at most ``counters`` terms
+    (merging Arrow batches of exact counts and, when full, lowering every
+    counter by the (counters+1)-th largest). A term's summed estimate is at
+    most E below its true count and never above it, where E, the sum of the
+    tasks' decrements, is tracked exactly and is at most
+    occurrences / (counters + 1). Terms estimated at ``support * n - E`` or
+    more are reported, so every term carried by ``support`` of the rows is.
     """
-    import math
-
+    import numpy as np
     import pandas as pd
 
-    exploded = songs.select(terms_column(songs, column).alias("terms"))
+    term_lists = songs.select(terms_column(songs, column).alias("terms"))
 
     def summarize(batches):
-        counters: dict[str, int] = {}
+        summary = pd.Series(dtype="int64")
         rows = 0
-        occurrences = 0
+        decrement = 0
         for pdf in batches:
             rows += len(pdf)
-            for terms in pdf["terms"]:
-                if terms is None:
-                    continue
-                for t in terms:
-                    occurrences += 1
-                    counters[t] = counters.get(t, 0) + 1
-                # Keep the summary bounded relative to the rows seen so far:
-                # decrementing by the (k+1)-th count loses at most
-                # occurrences / (k + 1) per term, with k sized from the rows.
-                k = max(16, math.ceil(occurrences / max(1.0, error * rows)))
-                if len(counters) > 2 * k:
-                    cut = sorted(counters.values(), reverse=True)[k]
-                    counters = {t: c - cut for t, c in counters.items() if c > cut}
-        out = pd.DataFrame({"term": list(counters.keys()), "cnt": list(counters.values())}, dtype=object)
-        out = out.astype({"cnt": "int64"}) if len(out) else pd.DataFrame({"term": pd.Series([], dtype=object),
-                                                                            "cnt": pd.Series([], dtype="int64")})
-        out = pd.concat([out, pd.DataFrame({"term": [None], "cnt": [rows]})], ignore_index=True)
-        yield out
-
-    summaries = exploded.mapInPandas(summarize, "term string, cnt long")
-    totals = summaries.groupBy("term").agg(F.sum("cnt").alias("cnt"))
-    # n rides on the null-term row; the window spans the summed summaries
-    # only, whose size is bounded by the surviving terms.
-    n_rows = F.sum(F.when(F.col("term").isNull(), F.col("cnt"))).over(Window.partitionBy())
-    with_n = totals.withColumn("n", n_rows)
-    return (with_n.where(F.col("term").isNotNull() & (F.col("cnt") >= F.col("n") * (support - error)))
-            .select("term", F.col("cnt").alias("songs_est")))
+            lists = [t for t in pdf["terms"] if t is not None and len(t)]
+            if lists:
+                counts = pd.Series(np.concatenate(lists)).value_counts()
+                summary = summary.add(counts, fill_value=0).astype("int64")
+            if len(summary) > counters:
+                cut = int(summary.nlargest(counters + 1).iloc[-1])
+                decrement += cut
+                summary = summary[summary > cut] - cut
+        out = pd.DataFrame({"term": summary.index.astype(object), "cnt": summary.values.astype("int64"),
+                            "rows": 0, "err": 0})
+        yield pd.concat([out, pd.DataFrame({"term": [None], "cnt": [0], "rows": [rows], "err": [decrement]})],
+                        ignore_index=True)
+
+    summaries = term_lists.mapInPandas(summarize, "term string, cnt long, rows long, err long")
+    totals = summaries.groupBy("term").agg(F.sum("cnt").alias("cnt"), F.sum("rows").alias("rows"),
+                                           F.sum("err").alias("err"))
+    # n and E ride on the null-term row; this window spans the summed
+    # summaries only, which are bounded by the counters kept.
+    whole = Window.partitionBy()
+    with_n = totals.withColumns({"n": F.sum("rows").over(whole), "e": F.sum("err").over(whole)})
+    keep = F.col("term").isNotNull() & (F.col("cnt") >= F.col("n") * support - F.col("e"))
+    return with_n.where(keep).select("term", F.col("cnt").alias("songs_est"))
 
 
 # Reference SQL (DuckDB) over a view "songs".
