@@ -67,3 +67,14 @@ def test_frequent_terms_bounds_when_summaries_prune(spark):
     assert {"rock", "pop", "jazz"} <= set(est)
     for t, e in est.items():
         assert e <= exact.get(t, 1)
+
+
+@pytest.mark.parametrize("kind", ["continuous", "ties"])
+def test_exact_quantiles_with_coarse_brackets(spark, kind):
+    # Made-up values; a coarse sketch forces the bracketing pass to do the work.
+    rng = np.random.default_rng(3)
+    vals = rng.normal(size=5000) if kind == "continuous" else rng.integers(0, 4, size=5000).astype(float)
+    df = spark.createDataFrame([("f", float(v)) for v in vals], "feature string, value double").repartition(6)
+    row = stats.exact_quantiles(df, (0.25, 0.5, 0.75), accuracy=50).first()
+    want = np.percentile(vals, [25, 50, 75])
+    assert [row["q0"], row["q1"], row["q2"]] == pytest.approx(list(want), abs=1e-12)
