@@ -52,6 +52,7 @@ CASES = {
     "song_file_ingest": (I.song_file_ingest, I.SONG_FILE_INGEST_SQL),
     "ragged_unpack": (I.ragged_unpack, I.RAGGED_UNPACK_SQL),
     "song_file_quarantine": (I.song_file_quarantine, I.SONG_FILE_QUARANTINE_SQL),
+    "build_catalog": (I.build_catalog, I.BUILD_CATALOG_SQL),
     "streaming_tag_refresh": (S.streaming_tag_refresh, responses.ARTIST_TAGS_FROM_RESPONSES_SQL),
     "streaming_daily_arrivals": (S.streaming_daily_arrivals, S.STREAMING_DAILY_ARRIVALS_SQL),
     "streaming_song_ingest": (S.streaming_song_ingest, I.STREAMING_SONG_INGEST_SQL),

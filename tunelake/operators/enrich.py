@@ -55,15 +55,24 @@ def point_countries(points: DataFrame, borders: DataFrame, lat: str = "lat", lon
     return pts.join(found, ["lat", "lon"], "left")
 
 
-def salted_left_join(left: DataFrame, right: DataFrame, keys: list[str], valid: Column) -> DataFrame:
+def salted_left_join(left: DataFrame, right: DataFrame, keys: list[str], valid: Column,
+                     null_safe: bool = False) -> DataFrame:
     """Left join on ``keys``; rows where ``valid`` is false keep nulls and are
-    spread by a salt instead of sharing the null key's partition."""
+    spread by a salt instead of sharing the null key's partition. With
+    ``null_safe``, keys compare with ``<=>`` (null matches null)."""
     scalars = [F.col(f.name) for f in left.schema.fields if f.dataType.typeName() not in ("array", "map", "struct")]
     spread = F.pmod(F.xxhash64(*scalars), F.lit(NULL_KEY_SALT)) + 1
     salt = F.when(valid, F.lit(0)).otherwise(spread)
     l2 = left.withColumn("__salt", salt)
-    r2 = right.withColumn("__salt", F.lit(0))
-    return l2.join(r2, keys + ["__salt"], "left").drop("__salt")
+    if not null_safe:
+        r2 = right.withColumn("__salt", F.lit(0))
+        return l2.join(r2, keys + ["__salt"], "left").drop("__salt")
+    renamed = {k: f"__r_{k}" for k in keys}
+    r2 = right.withColumnsRenamed(renamed).withColumn("__r_salt", F.lit(0))
+    cond = F.col("__salt") == F.col("__r_salt")
+    for k in keys:
+        cond = cond & F.col(k).eqNullSafe(F.col(renamed[k]))
+    return l2.join(r2, cond, "left").drop("__salt", "__r_salt", *renamed.values())
 
 
 def country_enrich(songs: DataFrame, borders: DataFrame, lat: str = "artist_latitude",
@@ -81,6 +90,23 @@ def tag_enrich(songs: DataFrame, dimension: DataFrame, name: str = "artist_name"
     return salted_left_join(songs, dim, [name], F.col(name).isNotNull())
 
 
+def enrich_artist_keys(songs: DataFrame, borders: DataFrame, dimension: DataFrame,
+                       name: str = "artist_name", lat: str = "artist_latitude",
+                       lon: str = "artist_longitude") -> DataFrame:
+    """Country and tags for every row, with one join of the rows.
+
+    Both lookups depend only on artist-level keys, so they are made on the
+    distinct (name, latitude, longitude) keys, a table about as large as the
+    set of artists, and the rows are joined to that table once; the wide
+    rows are not shuffled once per lookup.
+    """
+    keys = songs.select(name, lat, lon).distinct()
+    located = country_enrich(keys, borders, lat, lon)
+    tagged = tag_enrich(located, dimension, name)
+    valid = F.col(name).isNotNull() | _valid_point(songs, lat, lon)
+    return salted_left_join(songs, tagged, [name, lat, lon], valid, null_safe=True)
+
+
 def location_audit(songs: DataFrame, borders: DataFrame) -> DataFrame:
     """Per artist with at least one row whose stored country ('' and null
     both mean none) differs from the country its coordinates fall in:
@@ -96,11 +122,13 @@ def location_audit(songs: DataFrame, borders: DataFrame) -> DataFrame:
 
 # Reference SQL (DuckDB) over views "songs" and "country_borders": the same
 # containment rule, tested point by ring without any index.
-_DUCK_RINGS = """
-rings AS (SELECT country, from_json(ring, '[{"lat":"DOUBLE","lon":"DOUBLE"}]') AS r FROM country_borders),
-pts AS (SELECT DISTINCT artist_latitude AS py, artist_longitude AS px FROM songs
-        WHERE artist_latitude IS NOT NULL AND NOT isnan(artist_latitude)
-          AND artist_longitude IS NOT NULL AND NOT isnan(artist_longitude)),
+def duck_point_countries(points_sql: str) -> str:
+    """CTEs ending in ``pc(px, py, country)`` for the distinct points of
+    ``points_sql`` (a query with columns py, px)."""
+    return f"""
+rings AS (SELECT country, from_json(ring, '[{{"lat":"DOUBLE","lon":"DOUBLE"}}]') AS r FROM country_borders),
+pts AS (SELECT DISTINCT py, px FROM ({points_sql}) WHERE py IS NOT NULL AND NOT isnan(py)
+          AND px IS NOT NULL AND NOT isnan(px)),
 edges AS (SELECT country, px, py, r[i].lon AS x1, r[i].lat AS y1, r[(i % len(r)) + 1].lon AS x2,
                  r[(i % len(r)) + 1].lat AS y2
           FROM pts, rings, range(1, len(r) + 1) t(i)),
@@ -112,6 +140,9 @@ inside AS (SELECT country, px, py FROM edges GROUP BY country, px, py
                            THEN 1 ELSE 0 END) % 2 = 1),
 pc AS (SELECT px, py, min(country) AS country FROM inside GROUP BY px, py)"""
 
+
+_DUCK_RINGS = duck_point_countries("SELECT artist_latitude AS py, artist_longitude AS px FROM songs")
+
 COUNTRY_ENRICH_SQL = f"""
 WITH {_DUCK_RINGS}
 SELECT s.song_id, s.artist_id, s.artist_latitude, s.artist_longitude, pc.country

@@ -16,6 +16,7 @@ from tunelake.plans.tables import read, songs_text
 from tunelake.schema import SONG_COLUMN_NAMES
 from tunelake.session import new_work_dir
 from tunelake.sources import catalog, responses, song_files
+from tunelake.sources.responses import ARTIST_TAGS_FROM_RESPONSES_SQL as ARTIST_TAGS_FROM_RESPONSES
 
 
 def song_file_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -57,10 +58,8 @@ def build_catalog_frame(files: DataFrame, borders: DataFrame, tag_replies: DataF
     readable files, country from the border rings, tags from the replies."""
     rows = song_files.catalogue_rows(files)
     newest = song_files.latest_version(rows).drop("n_versions")
-    located = enrich.country_enrich(newest, borders)
-    with_country = located.withColumn("artist_location", F.col("country")).drop("country")
-    tagged = enrich.tag_enrich(with_country.drop("artist_genre"), responses.artist_tags(tag_replies))
-    return tagged.select(*SONG_COLUMN_NAMES)
+    enriched = enrich.enrich_artist_keys(newest.drop("artist_genre"), borders, responses.artist_tags(tag_replies))
+    return enriched.withColumn("artist_location", F.col("country")).select(*SONG_COLUMN_NAMES)
 
 
 def build_catalog(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -216,3 +215,41 @@ SELECT song_id, arg_max(path, (modified_at, path)) AS path, max(modified_at) AS
   count(*) AS n_versions
 FROM v GROUP BY song_id
 """
+
+
+def _build_catalog_sql() -> str:
+    from tunelake.operators.enrich import duck_point_countries
+
+    ts = f"""
+v AS (SELECT ms.artist_id, ms.artist_name, ms.artist_latitude, ms.artist_longitude, ms.song_id, ms.title,
+        ms.song_hotttnesss,
+        {_slice_sql('m', 'ms', 'idx_similar_artists', 'similar_artists')} AS similar_artists,
+        {_slice_sql('m', 'ms', 'idx_artist_terms', 'artist_terms')} AS artist_terms,
+        {_slice_sql('m', 'ms', 'idx_artist_terms', 'artist_terms_freq')} AS artist_terms_freq,
+        {_slice_sql('m', 'ms', 'idx_artist_terms', 'artist_terms_weight')} AS artist_terms_weight,
+        an.duration, an.time_signature, an.time_signature_confidence,
+        {_slice_sql('a', 'an', 'idx_beats_start', 'beats_start')} AS beats_start,
+        {_slice_sql('a', 'an', 'idx_beats_confidence', 'beats_confidence')} AS beats_confidence,
+        an.key, an.key_confidence, an.loudness, an.energy, an.mode, an.mode_confidence, an.tempo, mb.year,
+        modified_at, path FROM sng),
+nw AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY song_id
+          ORDER BY modified_at DESC, path DESC) AS rn FROM v) WHERE rn = 1),
+c AS (SELECT * REPLACE (CASE WHEN isnan(artist_latitude) THEN NULL ELSE artist_latitude END AS artist_latitude,
+                         CASE WHEN isnan(artist_longitude) THEN NULL ELSE artist_longitude END AS artist_longitude)
+      FROM nw),
+{duck_point_countries("SELECT artist_latitude AS py, artist_longitude AS px FROM c")},
+tg AS ({ARTIST_TAGS_FROM_RESPONSES})"""
+    return f"""
+WITH {_DECODED.strip()},
+{ts.strip()}
+SELECT c.artist_id, c.artist_name, pc.country AS artist_location, c.artist_latitude, c.artist_longitude,
+  c.song_id, c.title, c.song_hotttnesss, c.similar_artists, c.artist_terms, c.artist_terms_freq,
+  c.artist_terms_weight, c.duration, c.time_signature, c.time_signature_confidence, c.beats_start,
+  c.beats_confidence, c.key, c.key_confidence, c.loudness, c.energy, c.mode, c.mode_confidence, c.tempo,
+  c.year, tg.tags AS artist_genre
+FROM c LEFT JOIN pc ON c.artist_latitude = pc.py AND c.artist_longitude = pc.px
+LEFT JOIN tg ON c.artist_name = tg.artist_name
+"""
+
+
+BUILD_CATALOG_SQL = _build_catalog_sql()
