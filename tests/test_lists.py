@@ -83,3 +83,13 @@ def test_normalize_laws(spark, items):
     duck = duckdb.execute(f"SELECT {duckdb_normalize_terms('a')} FROM (SELECT ?::VARCHAR[] AS a)",
                           [items]).fetchall()[0][0]
     assert duck == first
+
+
+def test_long_lists_do_not_exhaust_the_stack(spark):
+    # Made-up long list texts: many items, and one very long item with escapes.
+    many = "[" + ", ".join(f"'AR{i:016d}'" for i in range(5000)) + "]"
+    long_item = "['" + ("ab\\'c" * 5000) + "']"
+    df = spark.createDataFrame([(many,), (long_item,)], "t string")
+    got = [r["p"] for r in df.select(parse_string_list("t").alias("p")).collect()]
+    assert len(got[0]) == 5000 and got[0][-1] == f"AR{4999:016d}"
+    assert got[1] == ["ab'c" * 5000]

@@ -12,11 +12,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # One quoted item of Python list text: single- or double-quoted, with
-# backslash escapes.
+# backslash escapes. ITEM is the plain form (also used by DuckDB); JVM_ITEM
+# consumes runs of ordinary characters possessively, so Java's regex engine
+# recurses only per escape, not per character, and long lists cannot
+# overflow a task's stack.
 _ITEM = r"""'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*\""""
+_JVM_ITEM = r"""'(?:[^'\\]++|\\.)*+'|"(?:[^"\\]++|\\.)*+\""""
 STRING_LIST_PATTERN = (
     r"^\s*\[\s*(?:(?:%s)(?:\s*,\s*(?:%s))*\s*,?)?\s*\]\s*$" % (_ITEM, _ITEM)
 )
+_MARK = "\u0001"
 # A \xNN escape not itself preceded by an escaping backslash.
 _HEX_ESCAPE = r"(?<!\\)((?:\\\\)*)\\x([0-9a-fA-F]{2})"
 _JSON_OPTIONS = {"allowSingleQuotes": "true", "allowBackslashEscapingAnyCharacter": "true"}
@@ -32,13 +37,30 @@ def _c(col) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
+def _is_list_text(text: Column) -> Column:
+    """Whether text is exactly '[' quoted items separated by commas ']'.
+
+    Checked without a regex loop over the whole list: the text outside the
+    quoted items may hold only brackets, commas and white space, and with
+    each item replaced by a marker and white space removed it must read
+    '[m,m,...,m]' (a trailing comma allowed) for its number of items.
+    """
+    outside = F.regexp_replace(text, _JVM_ITEM, "")
+    n = F.size(F.regexp_extract_all(text, F.lit(_JVM_ITEM), 0))
+    skeleton = F.regexp_replace(F.regexp_replace(text, _JVM_ITEM, _MARK), r"\s++", "")
+    items = F.array_join(F.array_repeat(F.lit(_MARK), n), ",")
+    return (outside.rlike(r"^[\s,\[\]]*+$") & ~text.contains(_MARK)
+            & ((skeleton == F.concat(F.lit("["), items, F.lit("]")))
+               | ((n > 0) & (skeleton == F.concat(F.lit("["), items, F.lit(",]"))))))
+
+
 def parse_string_list(col) -> Column:
     """Python list text to ``array<string>``: quoted items in order, escapes
     decoded; ``'[]'`` gives an empty array; anything else gives null."""
     text = _c(col)
     as_json = F.regexp_replace(text, _HEX_ESCAPE, r"$1\\u00$2")
     parsed = F.from_json(as_json, "array<string>", _JSON_OPTIONS)
-    return F.when(text.rlike(STRING_LIST_PATTERN), parsed)
+    return F.when(_is_list_text(text), parsed)
 
 
 def parse_number_list(col) -> Column:

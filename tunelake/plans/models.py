@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tunelake.operators import artists, classify, clustering, features, similarity
 from tunelake.plans.tables import songs_text
+from tunelake.session import run_concurrently
 
 ARTIST_FEATURES = artists.PROFILE_FEATURES
 ARTIST_Z = [f"{c}_z" for c in ARTIST_FEATURES]
@@ -73,14 +74,17 @@ def artist_similarity_sweep(spark: SparkSession, tables_dir: str, ks=(5, 10, 20,
     points = artist_points(songs).persist()
     neighbors = artists.artist_neighbors(songs).persist()
     try:
-        rows = []
-        for k in ks:
+        def one(k: int):
             model = clustering.fit_kmeans(points, ARTIST_Z, k, seed)
             assigned = clustering.assign_clusters(model, points, ARTIST_Z).persist()
-            r = evaluate_artist_clustering(assigned, neighbors).first()
-            rows.append((int(k), float(r["mean_size"]), float(r["silhouette"]),
-                         float(r["mean_overlap"]), float(r["max_overlap"])))
-            assigned.unpersist()
+            try:
+                r = evaluate_artist_clustering(assigned, neighbors).first()
+            finally:
+                assigned.unpersist()
+            return (int(k), float(r["mean_size"]), float(r["silhouette"]),
+                    float(r["mean_overlap"]), float(r["max_overlap"]))
+
+        rows = run_concurrently(one, ks, workers=3)
     finally:
         points.unpersist()
         neighbors.unpersist()
@@ -91,64 +95,79 @@ def artist_similarity_sweep(spark: SparkSession, tables_dir: str, ks=(5, 10, 20,
 # --- features ------------------------------------------------------------
 
 def quantize_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """duration, tempo and loudness + 100 rounded to whole numbers."""
     return features.quantize_features(songs_text(spark, tables_dir))
 
 
 def primary_genre_label(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each song's primary genre: the first main genre in its own term order."""
     return features.primary_genre_label(songs_text(spark, tables_dir))
 
 
 def minmax_scale_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """loudness, tempo and duration scaled to [0, 1] over the complete rows."""
     return features.minmax_scale_features(songs_text(spark, tables_dir))
 
 
 def standard_scale_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five song clustering features standardised over the complete rows."""
     return features.standard_scale_features(songs_text(spark, tables_dir))
 
 
 def label_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Genre labels numbered from 0, most frequent first."""
     return features.label_index(songs_text(spark, tables_dir))
 
 
 def one_hot_genre(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Indicator vector of each labelled song's genre, last category dropped."""
     return features.one_hot_genre(songs_text(spark, tables_dir))
 
 
 def train_test_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train or test side of every song id, from a seeded hash of the id."""
     return features.train_test_split(songs_text(spark, tables_dir))
 
 
 def genre_training_set(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned, rounded, scaled and labelled rows for the genre classifiers."""
     return features.genre_training_set(songs_text(spark, tables_dir))
 
 
 def categorical_feature_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which classifier features are categorical, with their category codes."""
     return features.categorical_feature_index(genre_training_set(spark, tables_dir))
 
 
 # --- classifiers ---------------------------------------------------------
 
 def mlp_genre_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Held-out predictions of the multilayer perceptron."""
     return classify.predictions("perceptron", genre_training_set(spark, tables_dir))
 
 
 def tree_genre_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Held-out predictions of the decision tree."""
     return classify.predictions("decision_tree", genre_training_set(spark, tables_dir))
 
 
 def forest_genre_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Held-out predictions of the random forest."""
     return classify.predictions("random_forest", genre_training_set(spark, tables_dir))
 
 
 def genre_classifier_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Test accuracy of the three classifiers on one shared split."""
     return classify.compare_models(spark, genre_training_set(spark, tables_dir))
 
 
 def forest_cross_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """5-fold accuracy of the forest, then its refit scored on the test rows."""
     return classify.forest_cross_validation(spark, genre_training_set(spark, tables_dir))
 
 
 def forest_grid_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cross-validated accuracy of 27 forest settings, the best one flagged."""
     return classify.forest_grid_search(spark, genre_training_set(spark, tables_dir))
 
 
