@@ -12,12 +12,19 @@ from pyspark.sql import functions as F
 from tunelake.functions.lists import duckdb_normalize_terms, duckdb_string_list
 from tunelake.operators import cleaning, stats, tags
 from tunelake.plans.tables import songs_text, table_path
+from tunelake.session import new_work_dir
 from tunelake.sources import catalog
 
 
-def load_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The catalogue with every list-text column as a real array."""
-    return catalog.load_catalog(spark, table_path(tables_dir, "songs"))
+def load_catalog(spark: SparkSession, tables_dir: str, report_dir: str | None = None) -> DataFrame:
+    """The catalogue with every list-text column as a real array. The count of
+    values per list column that failed to parse is written to
+    ``<report_dir>/parse_failures.parquet`` (one row per column)."""
+    report_dir = report_dir or new_work_dir(spark, "load")
+    path = table_path(tables_dir, "songs")
+    catalog.list_parse_failures(catalog.read_songs_text(spark, path)).write.mode("overwrite").parquet(
+        f"{report_dir}/parse_failures.parquet")
+    return catalog.load_catalog(spark, path)
 
 
 def normalize_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
