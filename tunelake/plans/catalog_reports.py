@@ -1,7 +1,7 @@
 """Jobs over the stored catalogue: cleaning, profiles, counts and terms.
 
 Each job takes the session and the folder holding the tables and returns a
-lazy DataFrame; nothing runs until the caller acts on it.
+lazy DataFrame; only ``load_catalog`` also writes a small parse report.
 """
 
 from __future__ import annotations
