@@ -41,6 +41,7 @@ CASES = {
     "label_index": (M.label_index, features.LABEL_INDEX_SQL),
     "one_hot_genre": (M.one_hot_genre, features.ONE_HOT_GENRE_SQL),
     "train_test_split": (M.train_test_split, features.TRAIN_TEST_SPLIT_SQL),
+    "categorical_feature_index": (M.categorical_feature_index, features.CATEGORICAL_FEATURE_INDEX_SQL),
     "genre_training_set": (M.genre_training_set, features.GENRE_TRAINING_SET_SQL),
     "artist_tags_from_responses": (E.artist_tags_from_responses, responses.ARTIST_TAGS_FROM_RESPONSES_SQL),
     "country_from_responses": (E.country_from_responses, responses.COUNTRY_FROM_RESPONSES_SQL),

@@ -293,3 +293,16 @@ SELECT song_id, loudness, tempo, duration, time_signature, loudness_sc, tempo_sc
        filtered_genre, filtered_genre_index
 FROM s JOIN t USING (filtered_genre)
 """
+
+CATEGORICAL_FEATURE_INDEX_SQL = f"""
+WITH ts AS ({GENRE_TRAINING_SET_SQL}),
+v AS (SELECT 'loudness_sc' AS feature, loudness_sc AS value FROM ts
+      UNION ALL SELECT 'tempo_sc', tempo_sc FROM ts
+      UNION ALL SELECT 'duration_sc', duration_sc FROM ts
+      UNION ALL SELECT 'time_signature', CAST(time_signature AS DOUBLE) FROM ts),
+d AS (SELECT feature, count(DISTINCT value) AS distinct_values, list_sort(list(DISTINCT value)) AS vals
+      FROM v GROUP BY feature)
+SELECT feature, distinct_values, distinct_values <= 20 AS categorical,
+       CASE WHEN distinct_values <= 20 THEN vals END AS categories
+FROM d
+"""
