@@ -32,3 +32,15 @@ def test_parse_failures_are_counted(spark):
             dict(song_id="b", artist_terms="['broken", beats_start="[1. ... 9.]")]
     fails = {r["column_name"]: r["failed"] for r in catalog.list_parse_failures(songs_frame(spark, rows)).collect()}
     assert fails["artist_terms"] == 1 and fails["beats_start"] == 1 and fails["similar_artists"] == 0
+
+
+def test_parse_failures_observed_in_the_load_pass(spark):
+    from tunelake.plans import catalog_reports
+
+    df = catalog_reports.load_catalog(spark, data_dir("sf0.1"))
+    df.write.format("noop").mode("overwrite").save()
+    observed = df.parse_failures.get
+    songs = spark.read.parquet(f"{data_dir('sf0.1')}/songs.parquet")
+    direct = {r["column_name"]: r["failed"] for r in catalog.list_parse_failures(songs).collect()}
+    assert observed == direct
+    assert observed["beats_start"] > 0

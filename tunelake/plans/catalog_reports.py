@@ -1,7 +1,7 @@
 """Jobs over the stored catalogue: cleaning, profiles, counts and terms.
 
 Each job takes the session and the folder holding the tables and returns a
-lazy DataFrame; only ``load_catalog`` also writes a small parse report.
+lazy DataFrame; nothing runs until the caller acts on it.
 """
 
 from __future__ import annotations
@@ -12,19 +12,17 @@ from pyspark.sql import functions as F
 from tunelake.functions.lists import duckdb_normalize_terms, duckdb_string_list
 from tunelake.operators import cleaning, stats, tags
 from tunelake.plans.tables import songs_text, table_path
-from tunelake.session import new_work_dir
 from tunelake.sources import catalog
 
 
-def load_catalog(spark: SparkSession, tables_dir: str, report_dir: str | None = None) -> DataFrame:
+def load_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The catalogue with every list-text column as a real array. The count of
-    values per list column that failed to parse is written to
-    ``<report_dir>/parse_failures.parquet`` (one row per column)."""
-    report_dir = report_dir or new_work_dir(spark, "load")
-    path = table_path(tables_dir, "songs")
-    catalog.list_parse_failures(catalog.read_songs_text(spark, path)).write.mode("overwrite").parquet(
-        f"{report_dir}/parse_failures.parquet")
-    return catalog.load_catalog(spark, path)
+    values per list column that failed to parse is observed in the same pass
+    and is available as ``parse_failures`` (an ``Observation``) on the
+    returned DataFrame once it has been acted on."""
+    typed, observation = catalog.load_catalog_observed(spark, table_path(tables_dir, "songs"))
+    typed.parse_failures = observation
+    return typed
 
 
 def normalize_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
