@@ -82,8 +82,9 @@ def neighbor_overlap(assign: DataFrame, neighbors: DataFrame, key: str = "artist
              .where((F.col("__sc") == F.col("__dc")) & (F.col("__src") != F.col("__dst")))
              .groupBy("__src").agg(F.count(F.lit(1)).alias("found"))
              .withColumnRenamed("__src", key))
-    known = lists.select(key, F.coalesce(F.size("__list"), F.lit(0)).cast("long").alias("known"))
-    known = known.select(key, F.when(F.col("known") < 0, 0).otherwise(F.col("known")).cast("long").alias("known"))
+    # size() of a missing list is null (or -1 under legacy settings): no items.
+    size = F.size("__list")
+    known = lists.select(key, F.when(size > 0, size).otherwise(F.lit(0)).cast("long").alias("known"))
     out = assign.select(key, F.col(cluster).cast("int").alias("cluster")).join(known, key, "left").join(found, key, "left")
     k = F.coalesce(F.col("known"), F.lit(0)).cast("long")
     f = F.coalesce(F.col("found"), F.lit(0)).cast("long")

@@ -1,7 +1,8 @@
 """Jobs over the stored catalogue: cleaning, profiles, counts and terms.
 
 Each job takes the session and the folder holding the tables and returns a
-lazy DataFrame; nothing runs until the caller acts on it.
+DataFrame; jobs that must store their result (repeat removal) write it under
+a fresh folder of the session's checkpoint root and return it read back.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from tunelake.functions.lists import duckdb_normalize_terms, duckdb_string_list
 from tunelake.operators import cleaning, stats, tags
 from tunelake.plans.tables import songs_text, table_path
+from tunelake.session import new_work_dir
 from tunelake.sources import catalog
 
 
@@ -48,11 +50,14 @@ def duration_range_filter(spark: SparkSession, tables_dir: str, lo: float = 30.0
     return kept.select("song_id", "artist_id", "duration")
 
 
-def drop_repeated_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each distinct catalogue row once (all 26 columns compared)."""
-    distinct = cleaning.drop_repeated_rows(songs_text(spark, tables_dir))
-    return distinct.select("artist_id", "song_id", "title", "artist_name", "duration", "loudness",
-                           "tempo", "year", "artist_terms")
+def drop_repeated_rows(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Each distinct catalogue row once (all 26 columns compared), written
+    with all its columns to ``<out_dir>/songs.parquet`` and read back."""
+    out_dir = out_dir or new_work_dir(spark, "dedup")
+    path = f"{out_dir}/songs.parquet"
+    cleaning.drop_repeated_rows(songs_text(spark, tables_dir)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path).select("artist_id", "song_id", "title", "artist_name", "duration",
+                                           "loudness", "tempo", "year", "artist_terms")
 
 
 def duplicate_song_report(spark: SparkSession, tables_dir: str) -> DataFrame:
