@@ -5,6 +5,7 @@ import math
 import pytest
 
 from tests.helpers import songs_frame, terms
+from tunelake.functions import numeric
 from tunelake.operators import artists, features, similarity, stats, tags
 
 NAN = float("nan")
@@ -61,13 +62,13 @@ def test_artist_profile(seven):
 
 def test_rounding_ties_go_away_from_zero(spark):
     df = spark.createDataFrame([(0.5,), (-0.5,), (2.5,), (-2.5,), (NAN,), (None,)], "x double")
-    got = [r[0] for r in df.select(features.round_half_away("x")).collect()]
+    got = [r[0] for r in df.select(numeric.round_half_away("x")).collect()]
     assert got == [1, -1, 3, -3, None, None]
 
 
 def test_ratio_round2_halves_up(spark):
     df = spark.createDataFrame([(57, 200), (1, 3), (0, 7), (7, 7)], "n long, d long")
-    got = [r[0] for r in df.select(features.ratio_round2("n", "d")).collect()]
+    got = [r[0] for r in df.select(numeric.ratio_round2("n", "d")).collect()]
     assert got == [0.29, 0.33, 0.0, 1.0]
 
 

@@ -17,7 +17,7 @@ from tunelake.functions.lists import (
     parse_string_list,
     primary_genre,
 )
-from tunelake.functions.numeric import present, ratio_round2, round_half_away
+from tunelake.functions.numeric import ratio_round2, round_half_away
 from tunelake.operators.cleaning import MODEL_FEATURES, drop_incomplete
 
 CLUSTER_FEATURES = ["duration", "key", "loudness", "tempo", "time_signature"]

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tunelake.functions.lists import parse_number_list, parse_string_list
 from tunelake.schema import (
     NUMBER_LIST_COLUMNS,
-    SONG_COLUMN_NAMES,
     SONGS_SCHEMA,
     SONGS_TEXT_SCHEMA,
     STRING_LIST_COLUMNS,
