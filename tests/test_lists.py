@@ -1,5 +1,5 @@
 """List-text parsing and term cleaning, checked on made-up edge cases and
-against the DuckDB forms used by the reference SQL."""
+against the DuckDB forms used by the expected-result SQL."""
 
 import duckdb
 import pytest

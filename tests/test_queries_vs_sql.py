@@ -1,4 +1,4 @@
-"""Each query with reference SQL returns exactly the rows DuckDB computes
+"""Each query with expected-result SQL returns exactly the rows DuckDB computes
 from the same tables (as multisets, doubles to 6 decimals)."""
 
 import pytest

@@ -96,7 +96,7 @@ def primary_genre(arr, genres=None) -> Column:
     return F.get(F.filter(cleaned, lambda x: x.isin(allowed)), 0)
 
 
-# DuckDB forms of the same parsing, used by the reference SQL that tests each
+# DuckDB forms of the same parsing, used by the expected-result SQL that tests each
 # query against an independent engine. They build SQL text only.
 
 def _sql_literal(text: str) -> str:

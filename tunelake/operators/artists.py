@@ -62,7 +62,7 @@ def similarity_edges(songs: DataFrame) -> DataFrame:
             .select("artist_id", "similar_id", F.coalesce("in_catalogue", F.lit(False)).alias("in_catalogue")))
 
 
-# Reference SQL (DuckDB) over a view "songs".
+# Expected-result SQL (DuckDB) over a view "songs".
 def _nn(c: str) -> str:
     return f"CASE WHEN NOT isnan({c}) THEN {c} END"
 

@@ -75,7 +75,7 @@ def duplicate_song_report(df: DataFrame, key: str = "song_id") -> DataFrame:
             .select(key, "rows", "versions", (F.col("versions") > 1).alias("conflicting")))
 
 
-# Reference SQL (DuckDB) for the queries of this module, over a view "songs".
+# Expected-result SQL (DuckDB) for the queries of this module, over a view "songs".
 DROP_INCOMPLETE_ROWS_SQL = """
 SELECT song_id, artist_id, loudness, tempo, duration, time_signature FROM songs
 WHERE loudness IS NOT NULL AND NOT isnan(loudness) AND tempo IS NOT NULL AND NOT isnan(tempo)

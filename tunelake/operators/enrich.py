@@ -120,7 +120,7 @@ def location_audit(songs: DataFrame, borders: DataFrame) -> DataFrame:
     return per.where(F.col("mismatches") > 0)
 
 
-# Reference SQL (DuckDB) over views "songs" and "country_borders": the same
+# Expected-result SQL (DuckDB) over views "songs" and "country_borders": the same
 # containment rule, tested point by ring without any index.
 def duck_point_countries(points_sql: str) -> str:
     """CTEs ending in ``pc(px, py, country)`` for the distinct points of

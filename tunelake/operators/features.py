@@ -211,7 +211,7 @@ def categorical_feature_index(train: DataFrame, cols: list[str] = CLASSIFIER_FEA
                       F.when(cat, F.col("vals")).alias("categories"))
 
 
-# Reference SQL (DuckDB) over a view "songs".
+# Expected-result SQL (DuckDB) over a view "songs".
 def _present(c: str, double: bool = True) -> str:
     return f"{c} IS NOT NULL" + (f" AND NOT isnan({c})" if double else "")
 

@@ -112,7 +112,7 @@ def approx_tag_counts(songs: DataFrame, support: float = 0.01, counters: int = 5
     return with_n.where(keep).select("term", F.col("cnt").alias("songs_est"))
 
 
-# Reference SQL (DuckDB) over a view "songs".
+# Expected-result SQL (DuckDB) over a view "songs".
 _TERMS = duckdb_normalize_terms(duckdb_string_list("artist_terms"))
 
 NORMALIZE_TERMS_SQL = f"SELECT song_id, artist_id, {_TERMS} AS terms FROM songs"

@@ -116,7 +116,7 @@ def csv_round_trip(spark: SparkSession, tables_dir: str, out_dir: str | None = N
                        "artist_terms", "beats_start", "duration", "tempo", "loudness", "year", "artist_genre")
 
 
-# Reference SQL (DuckDB) over views named after the tables.
+# Expected-result SQL (DuckDB) over views named after the tables.
 def _duck_struct(fields: dict) -> str:
     import json
 

@@ -54,7 +54,7 @@ def country_from_replies(replies: DataFrame) -> DataFrame:
     return latest(replies, ["latitude", "longitude"], F.struct(country.alias("country")))
 
 
-# Reference SQL (DuckDB) over views "tag_responses" and "place_responses".
+# Expected-result SQL (DuckDB) over views "tag_responses" and "place_responses".
 ARTIST_TAGS_FROM_RESPONSES_SQL = """
 WITH u AS (
   SELECT request_id, artist_name, fetched_at, body FROM tag_responses

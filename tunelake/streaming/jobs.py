@@ -167,7 +167,7 @@ def streaming_song_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tables.read_version(spark, f"{work}/catalog")
 
 
-# Reference SQL (DuckDB) over a view "song_files": the final state after all
+# Expected-result SQL (DuckDB) over a view "song_files": the final state after all
 # files, whatever the batching.
 STREAMING_DAILY_ARRIVALS_SQL = """
 WITH d AS (
