@@ -65,3 +65,14 @@ def test_tree_beats_majority_and_repeats(spark):
     assert sorted(first.collect()) == sorted(again.collect())
     train_labels = {r[0] for r in split.where("split = 'train'").select(features.LABEL_INDEX).distinct().collect()}
     assert {r["prediction"] for r in first.collect()} <= train_labels
+
+
+def test_grid_search_flags_one_best_setting(spark):
+    ts = M.genre_training_set(spark, data_dir("sf0.01"))
+    grid = dict(maxDepth=[5, 10], maxBins=[16, 32], numTrees=[20])
+    rows = classify.forest_grid_search(spark, ts, grid=grid).collect()
+    assert len(rows) == 4
+    assert sum(r["best"] for r in rows) == 1
+    assert all(0.0 <= r["cv_accuracy"] <= 1.0 for r in rows)
+    best = [r for r in rows if r["best"]][0]
+    assert best["cv_accuracy"] == max(r["cv_accuracy"] for r in rows)
