@@ -34,13 +34,13 @@ def test_parse_failures_are_counted(spark):
     assert fails["artist_terms"] == 1 and fails["beats_start"] == 1 and fails["similar_artists"] == 0
 
 
-def test_parse_failures_observed_in_the_load_pass(spark):
+def test_load_job_writes_parse_failures(spark, tmp_path):
     from tunelake.plans import catalog_reports
 
-    df = catalog_reports.load_catalog(spark, data_dir("sf0.1"))
-    df.write.format("noop").mode("overwrite").save()
-    observed = df.parse_failures.get
+    df = catalog_reports.load_catalog(spark, data_dir("sf0.1"), report_dir=str(tmp_path))
+    assert df.count() == spark.read.parquet(f"{data_dir('sf0.1')}/songs.parquet").count()
+    written = {r["column_name"]: r["failed"] for r in spark.read.parquet(str(tmp_path / "parse_failures.parquet")).collect()}
     songs = spark.read.parquet(f"{data_dir('sf0.1')}/songs.parquet")
     direct = {r["column_name"]: r["failed"] for r in catalog.list_parse_failures(songs).collect()}
-    assert observed == direct
-    assert observed["beats_start"] > 0
+    assert written == direct
+    assert written["beats_start"] > 0

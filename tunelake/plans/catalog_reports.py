@@ -17,14 +17,15 @@ from tunelake.session import new_work_dir
 from tunelake.sources import catalog
 
 
-def load_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+def load_catalog(spark: SparkSession, tables_dir: str, report_dir: str | None = None) -> DataFrame:
     """The catalogue with every list-text column as a real array. The count of
-    values per list column that failed to parse is observed in the same pass
-    and is available as ``parse_failures`` (an ``Observation``) on the
-    returned DataFrame once it has been acted on."""
-    typed, observation = catalog.load_catalog_observed(spark, table_path(tables_dir, "songs"))
-    typed.parse_failures = observation
-    return typed
+    values per list column that failed to parse is written first, one row per
+    column, to ``<report_dir>/parse_failures.parquet``."""
+    report_dir = report_dir or new_work_dir(spark, "load")
+    path = table_path(tables_dir, "songs")
+    failures = catalog.list_parse_failures(catalog.read_songs_text(spark, path))
+    failures.write.mode("overwrite").parquet(f"{report_dir}/parse_failures.parquet")
+    return catalog.load_catalog(spark, path)
 
 
 def normalize_terms(spark: SparkSession, tables_dir: str) -> DataFrame:

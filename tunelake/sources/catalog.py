@@ -47,26 +47,6 @@ def load_catalog(spark: SparkSession, path: str) -> DataFrame:
     return typed.select(*[F.col(f.name).cast(f.dataType) for f in SONGS_SCHEMA.fields])
 
 
-def load_catalog_observed(spark: SparkSession, path: str, name: str = "list_parse_failures"):
-    """Load the catalogue and count, per list column, the present values that
-    failed to parse, in the same pass: the counts are an ``Observation``
-    filled when the caller's first action on the returned DataFrame runs.
-    Returns (DataFrame, Observation)."""
-    from pyspark.sql import Observation
-
-    text = read_songs_text(spark, path)
-    parsed = {c: parse_string_list(c) for c in STRING_LIST_COLUMNS}
-    parsed.update({c: parse_number_list(c) for c in NUMBER_LIST_COLUMNS})
-    both = text.select("*", *[expr.alias(f"__p_{c}") for c, expr in parsed.items()])
-    observation = Observation(name)
-    observed = both.observe(observation, *[
-        F.count_if(F.col(c).isNotNull() & F.col(f"__p_{c}").isNull()).alias(c) for c in parsed])
-    typed = observed.select(*[
-        (F.col(f"__p_{f.name}") if f.name in parsed else F.col(f.name)).cast(f.dataType).alias(f.name)
-        for f in SONGS_SCHEMA.fields])
-    return typed, observation
-
-
 def list_parse_failures(songs_text: DataFrame) -> DataFrame:
     """Per list column, how many present values failed to parse (one pass)."""
     aggs = []
