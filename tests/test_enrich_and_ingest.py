@@ -155,3 +155,18 @@ def test_decode_binary_columns(spark):
                                "b binary, arr array<binary>, n int")
     row = song_files.decode_binary_columns(df).first()
     assert (row["b"], row["arr"], row["n"]) == ("Øl", ["a", None], 1)
+
+
+def test_merge_by_key_newest_file_wins(spark):
+    from tunelake.plans.ingest import merge_by_key
+
+    # Made-up catalogue rows and delivered versions.
+    current = spark.createDataFrame([("s1", "old", 1), ("s2", "keep", 2), ("s2", "keep", 2)],
+                                    "song_id string, title string, year int")
+    incoming = spark.createDataFrame(
+        [("s1", "new", 3, "2026-02-01 00:00:00", "b.h5"), ("s1", "older", 4, "2026-01-01 00:00:00", "z.h5"),
+         ("s3", "added", 5, "2026-01-01 00:00:00", "a.h5"), ("s3", "added2", 6, "2026-01-01 00:00:00", "c.h5")],
+        "song_id string, title string, year int, modified_at string, path string")
+    incoming = incoming.withColumn("modified_at", incoming.modified_at.cast("timestamp"))
+    got = {r["song_id"]: (r["title"], r["year"], r["source"]) for r in merge_by_key(current, incoming).collect()}
+    assert got == {"s1": ("new", 3, "file"), "s2": ("keep", 2, "catalogue"), "s3": ("added2", 6, "file")}

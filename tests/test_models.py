@@ -76,3 +76,22 @@ def test_grid_search_flags_one_best_setting(spark):
     assert all(0.0 <= r["cv_accuracy"] <= 1.0 for r in rows)
     best = [r for r in rows if r["best"]][0]
     assert best["cv_accuracy"] == max(r["cv_accuracy"] for r in rows)
+
+
+def test_auto_playlists_follow_the_best_fit(spark):
+    from tunelake.operators import clustering
+
+    folder = data_dir("sf0.01")
+    rows = M.auto_playlists(spark, folder).collect()
+    sweep = {r["k"]: r["silhouette"] for r in M.silhouette_sweep(spark, folder).collect()}
+    chosen = {r["chosen_k"] for r in rows}
+    assert len(chosen) == 1
+    k = chosen.pop()
+    assert sweep[k] == max(sweep.values())
+    for c in (0, 2):
+        ids = [r["song_id"] for r in sorted((r for r in rows if r["cluster"] == c), key=lambda r: r["position"])]
+        assert ids == sorted(ids) and len(ids) <= 20
+    points = M.song_points(spark, folder)
+    model = clustering.fit_kmeans(points, M.SONG_Z, k, 1)
+    member = {(r["song_id"], r["cluster"]) for r in clustering.assign_clusters(model, points, M.SONG_Z).collect()}
+    assert all((r["song_id"], r["cluster"]) in member for r in rows)
