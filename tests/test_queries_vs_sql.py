@@ -31,6 +31,7 @@ CASES = {
     "top_tags": (R.top_tags, tags.TOP_TAGS_SQL),
     "tag_tempo_loudness": (R.tag_tempo_loudness, tags.TAG_TEMPO_LOUDNESS_SQL),
     "catalog_overview": (R.catalog_overview, R.CATALOG_OVERVIEW_SQL),
+    "genre_tag_agreement": (R.genre_tag_agreement, tags.GENRE_TAG_AGREEMENT_SQL),
     "artist_profile": (M.artist_profile, artists.ARTIST_PROFILE_SQL),
     "artist_neighbors": (M.artist_neighbors, artists.ARTIST_NEIGHBORS_SQL),
     "similarity_edges": (M.similarity_edges, artists.SIMILARITY_EDGES_SQL),

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tunelake.functions.lists import (
     duckdb_normalize_terms,
+    duckdb_primary_genre,
     duckdb_string_list,
     normalize_terms,
     parse_string_list,
@@ -112,6 +113,23 @@ def approx_tag_counts(songs: DataFrame, support: float = 0.01, counters: int = 5
     return with_n.where(keep).select("term", F.col("cnt").alias("songs_est"))
 
 
+def genre_tag_agreement(songs: DataFrame) -> DataFrame:
+    """Per primary genre of the stored terms: songs, how many of them carry
+    looked-up tags whose own primary genre agrees, how many have no tags, and
+    the agreeing share. One scan and one small aggregation."""
+    from tunelake.functions.lists import primary_genre
+
+    terms_genre = primary_genre(parse_string_list("artist_terms"))
+    tags_genre = primary_genre(parse_string_list("artist_genre"))
+    labelled = songs.select(terms_genre.alias("genre"), tags_genre.alias("tag_genre"),
+                            F.col("artist_genre").isNull().alias("untagged")).where(F.col("genre").isNotNull())
+    per = labelled.groupBy("genre").agg(
+        F.count(F.lit(1)).alias("songs"),
+        F.count_if(F.col("tag_genre") == F.col("genre")).alias("agreeing"),
+        F.count_if("untagged").alias("untagged"))
+    return per.withColumn("agreement", F.col("agreeing") / F.col("songs"))
+
+
 # Expected-result SQL (DuckDB) over a view "songs".
 _TERMS = duckdb_normalize_terms(duckdb_string_list("artist_terms"))
 
@@ -135,3 +153,13 @@ agg AS (SELECT term, count(*) AS songs,
 SELECT row_number() OVER (ORDER BY songs DESC, term)::INT AS rank, term, songs, avg_tempo, avg_loudness
 FROM agg ORDER BY songs DESC, term LIMIT 10
 """
+
+GENRE_TAG_AGREEMENT_SQL = f"""
+WITH l AS (SELECT {duckdb_primary_genre(duckdb_string_list('artist_terms'))} AS genre,
+                  {duckdb_primary_genre(duckdb_string_list('artist_genre'))} AS tag_genre,
+                  artist_genre IS NULL AS untagged FROM songs)
+SELECT genre, count(*) AS songs, count(*) FILTER (WHERE tag_genre = genre) AS agreeing,
+       count(*) FILTER (WHERE untagged) AS untagged,
+       (count(*) FILTER (WHERE tag_genre = genre)) / count(*) AS agreement
+FROM l WHERE genre IS NOT NULL GROUP BY genre
+"""

@@ -132,6 +132,11 @@ def approx_tag_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tags.approx_tag_counts(songs_text(spark, tables_dir))
 
 
+def genre_tag_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per primary genre, how often the artist's looked-up tags agree with it."""
+    return tags.genre_tag_agreement(songs_text(spark, tables_dir))
+
+
 def catalog_overview(spark: SparkSession, tables_dir: str, top: int = 20) -> DataFrame:
     """Top years, countries and terms in one report, from one scan.
 
