@@ -71,3 +71,21 @@ def test_daily_arrivals_count_late_files_on_their_day(spark):
     got = tables.read_version(spark, f"{work}/days")
     want = jobs.arrival_counts(spark.read.parquet(folder))
     assert as_multiset(got.collect()) == as_multiset(want.collect())
+
+
+def test_song_ingest_survives_a_restart(spark):
+    folder = _land_in_pieces("song_files", "modified_at", 4, first=2)
+    work = _work()
+    for _ in range(2):
+        q1, q2 = jobs.run_song_ingest(spark, folder, f"{work}/cat", f"{work}/quar", f"{work}/ckpt",
+                                      max_files_per_trigger=1)
+        q1.awaitTermination()
+        q2.awaitTermination()
+        # The rest of the files (older ones) land while the job is stopped.
+        _land_in_pieces("song_files", "modified_at", 4, folder=folder)
+    got = tables.read_version(spark, f"{work}/cat").select("song_id", "path", "n_versions")
+    rows = song_files.catalogue_rows(spark.read.parquet(folder))
+    want = song_files.latest_version(rows.select("song_id", "path", "modified_at"), keep_order_columns=True)
+    assert as_multiset(got.collect()) == as_multiset(want.select("song_id", "path", "n_versions").collect())
+    quarantined = spark.read.parquet(f"{work}/quar").select("path", "reason")
+    assert quarantined.count() == quarantined.distinct().count()
