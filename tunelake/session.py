@@ -41,15 +41,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     and machine-local folders do not survive that.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if root:
-        return root.rstrip("/")
+    used = spark.sparkContext.getCheckpointDir()
+    if root and not used:
+        spark.sparkContext.setCheckpointDir(root)
+    if root or used:
+        return (root or used).rstrip("/")
     master = spark.sparkContext.master or ""
     if not master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
     root = tempfile.mkdtemp(prefix="tunelake-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", root)
     spark.sparkContext.setCheckpointDir(root)
     return root
 
