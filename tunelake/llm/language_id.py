@@ -113,8 +113,8 @@ def train_language_model(labelled: DataFrame, texts_per_language: int = 400) ->
     rows = sample.groupBy("lang", "hash").agg(F.first("text").alias("text")).orderBy("hash", "lang").collect()
     languages = sorted({r["lang"] for r in rows})
     model = LanguageModel(languages, idf, np.zeros((FEATURES, len(languages))))
-    counted = [(ngram_counts(r["text"]), languages.index(r["lang"])) for r in rows]
-    examples = [(model.example(c), label) for c, label in counted if c is not None]
+    examples = [(model.example(counts), languages.index(r["lang"])) for r in rows
+                if (counts := ngram_counts(r["text"])) is not None]
     fit, held = [e for i, e in enumerate(examples) if i % 5], examples[::5]
     if fit:
         model.weights = fit_ftrl([e for e, _ in fit], np.eye(len(languages))[[y for _, y in fit]], FEATURES,
