@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from tunelake.llm.array_sums import chunked, summed
 from tunelake.llm.components import connected_components
 from tunelake.llm.lineage import broadcast_if_small, durable, stored
-from tunelake.llm.word_hashes import mix, ngram_sets
+from tunelake.llm.word_hashes import mix, ngram_sets, row_slices
 
 #: Counters of the n-gram frequencies that define the global order. Several
 #: n-grams may share a counter: that changes the order, never the result.
@@ -42,7 +42,7 @@ def _describe(batches: Iterator[pa.RecordBatch], ngram: int) -> Iterator[pa.Reco
     """One row per document, then the task's n-gram counters in chunks."""
     counters = np.zeros(ORDER_COUNTERS, np.int64)
     seen: set[bytes] = set()
-    for batch in batches:
+    for batch in row_slices(batches):
         keys, sizes, new = [], [], []
         for grams in ngram_sets(batch.column("text").to_pylist(), ngram):
             key = set_keys(grams) if len(grams) else None
@@ -53,8 +53,7 @@ def _describe(batches: Iterator[pa.RecordBatch], ngram: int) -> Iterator[pa.Reco
                     seen.add(key)
                 new.append(grams)
         if new:
-            slots = (np.concatenate(new) % np.uint64(ORDER_COUNTERS)).astype(np.int64)
-            counters += np.bincount(slots, minlength=ORDER_COUNTERS)
+            np.add.at(counters, (np.concatenate(new) % np.uint64(ORDER_COUNTERS)).astype(np.int64), 1)
         empty = pa.nulls(len(keys))
         yield pa.RecordBatch.from_arrays(
             [batch.column("id"), batch.column("row_hash"), pa.array(keys, pa.binary()), pa.array(sizes, pa.int64()),
@@ -75,7 +74,7 @@ def _prefix_length(n: int, t: Fraction) -> int:
 def _prefixes(batches: Iterator[pa.RecordBatch], ngram: int, t: Fraction, counters) -> Iterator[pa.RecordBatch]:
     """The first n-grams of every set in the global order, with their places."""
     seen: set[bytes] = set()
-    for batch in batches:
+    for batch in row_slices(batches):
         out: list[tuple] = []
         for grams in ngram_sets(batch.column("text").to_pylist(), ngram):
             key = set_keys(grams)
@@ -101,7 +100,7 @@ def _prefixes(batches: Iterator[pa.RecordBatch], ngram: int, t: Fraction, counte
 def _fragments(batches: Iterator[pa.RecordBatch], ngram: int, fragments: int) -> Iterator[pa.RecordBatch]:
     """Every set cut at fixed points of the n-gram hash order."""
     cuts = np.array([(i << 64) // fragments for i in range(1, fragments)], np.uint64)
-    for batch in batches:
+    for batch in row_slices(batches):
         keys, parts, pieces = [], [], []
         for grams in ngram_sets(batch.column("text").to_pylist(), ngram):
             key = set_keys(grams)
@@ -159,7 +158,9 @@ def ngram_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     # One member of each list stands for it: ties near copies together with one pair per set and n-gram.
     stars = lists.where("key <> head.key").where(_may_link(t, "", "head."))
     stars = stars.select(F.least("key", "head.key").alias("a"), F.greatest("key", "head.key").alias("b")).distinct()
-    owners = rows.where("key is not null").groupBy("key").agg(F.min("id").alias("first_id"), F.min("n").alias("n"))
+    stars = durable(stars)
+    owners = rows.where("key is not null").groupBy("key").agg(
+        F.min("id").alias("first_id"), F.min("row_hash").alias("row_hash"), F.min("n").alias("n"))
     links = durable(_similar_pairs(stars, texts, owners, ngram, t, fragments))
     labels = connected_components(links)
 
@@ -169,6 +170,7 @@ def ngram_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     x, y = named.alias("x"), named.alias("y")
     rest = x.join(y, F.expr("x.gram = y.gram and x.key < y.key and x.component <> y.component")
                   & _may_link(t, "x.", "y.")).select(F.col("x.key").alias("a"), F.col("y.key").alias("b")).distinct()
+    rest = durable(rest.join(stars, ["a", "b"], "left_anti"))
     more = durable(_similar_pairs(rest, texts, owners, ngram, t, fragments))
     labels = connected_components(labels.toDF("a", "b").union(more))
 
@@ -182,19 +184,18 @@ def ngram_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 def _similar_pairs(pairs: DataFrame, texts: DataFrame, owners: DataFrame, ngram: int, t: Fraction,
                    fragments: int) -> DataFrame:
-    """The pairs (a, b) of set keys that reach the threshold: overlaps are
-    counted per fragment of the n-gram order and summed per pair."""
-    pairs = durable(pairs)
+    """Those of the durable ``pairs`` (a, b) of set keys that reach the threshold:
+    overlaps are counted per fragment of the n-gram order and summed per pair."""
     wanted = pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct()
-    ids = broadcast_if_small(durable(owners.join(wanted, "key").select(F.col("first_id").alias("id")).distinct()))
-    read = texts.join(ids, texts["id"].eqNullSafe(ids["id"]), "left_semi")
-    sets = read.select("text").mapInArrow(lambda b: _fragments(b, ngram, fragments),
-                                          "key binary, fragment int, grams array<long>")
-    sets = stored(sets.join(wanted, "key", "left_semi").dropDuplicates(["key", "fragment"]), "ngram-fragments")
-    left = pairs.join(sets.toDF("a", "fragment", "left_grams"), "a")
+    read = durable(owners.join(wanted, "key").select("row_hash"))
+    sets = texts.join(broadcast_if_small(read), "row_hash", "left_semi").select("text").mapInArrow(
+        lambda b: _fragments(b, ngram, fragments), "key binary, fragment int, grams array<long>")
+    left = sets.toDF("a", "fragment", "left_grams").join(broadcast_if_small(pairs), "a")
     both = left.join(sets.toDF("b", "fragment", "right_grams"), ["b", "fragment"])
-    overlap = both.select("a", "b", F.size(F.array_intersect("left_grams", "right_grams")).alias("part")).groupBy(
-        "a", "b").agg(F.sum("part").alias("overlap"))
+    # Rows that repeat both id and text deliver a set twice; each fragment counts once.
+    part = F.size(F.array_intersect("left_grams", "right_grams"))
+    parts = both.select("a", "b", "fragment", part.alias("part")).groupBy("a", "b", "fragment").agg(F.max("part").alias("part"))
+    overlap = parts.groupBy("a", "b").agg(F.sum("part").alias("overlap"))
     sizes = durable(owners.join(wanted, "key").select("key", "n"))
     sized = overlap.join(sizes.toDF("a", "n_a"), "a").join(sizes.toDF("b", "n_b"), "b")
     return sized.where(_reachable(t, F.col("overlap"), F.col("n_a") + F.col("n_b"))).select("a", "b")

@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 
 # Odd 64-bit multipliers; the byte table and all hashes derive from them.
 _BASE = 0x9E3779B97F4A7C15
@@ -19,7 +20,7 @@ _INVERSE = pow(_BASE, -1, 1 << 64)
 _MIX = (np.uint64(0xFF51AFD7ED558CCD), np.uint64(0xC4CEB9FE1A85EC53))
 
 #: Bytes hashed at once; a longer single text forms a batch of its own.
-BATCH_BYTES = 1 << 21
+BATCH_BYTES = 1 << 18
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -33,6 +34,8 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[32, 9, 10, 11, 12, 13]] = True
+#: Every ASCII character but letters separates words.
+NOT_LETTERS = np.array([b < 128 and not chr(b).isalpha() for b in range(256)])
 _LOWER = np.arange(256)
 _LOWER[65:91] += 32
 _BYTE_VALUES = mix((_LOWER.astype(np.uint64) + np.uint64(1)) * np.uint64(_BASE))
@@ -55,22 +58,29 @@ class _Powers:
 _POWERS = _Powers()
 
 
-def word_hashes(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-    """(hash of every word of all texts in order, number of words per text)."""
-    data = [(t or "").encode("utf-8", "surrogatepass") for t in texts]
-    raw = np.frombuffer(b"\n".join(data) + b"\n", np.uint8)
-    space = _SPACE[raw]
-    edge = np.flatnonzero(space[1:] != space[:-1]) + 1
-    if not space[0]:
-        edge = np.concatenate(([0], edge))
-    starts, ends = edge[0::2], edge[1::2]
-    up, down = _POWERS.get(len(raw) + 1)
-    sums = np.zeros(len(raw) + 1, np.uint64)
-    np.cumsum(_BYTE_VALUES[raw] * up[: len(raw)], out=sums[1:])
-    hashes = mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
-    text_ends = np.cumsum([len(d) + 1 for d in data])
-    counts = np.diff(np.searchsorted(starts, text_ends), prepend=0)
-    return hashes, counts
+class HashedWords:
+    """The words of a list of texts, ready to be hashed whole or by prefix."""
+
+    def __init__(self, texts: list[str | None], separators: np.ndarray = _SPACE) -> None:
+        data = [(t or "").encode("utf-8", "surrogatepass") for t in texts]
+        raw = np.frombuffer(b"\n".join(data) + b"\n", np.uint8)
+        space = separators[raw]
+        edge = np.flatnonzero(space[1:] != space[:-1]) + 1
+        if not space[0]:
+            edge = np.concatenate(([0], edge))
+        self.starts, self.ends = edge[0::2], edge[1::2]
+        up, self._down = _POWERS.get(len(raw) + 1)
+        self._sums = np.zeros(len(raw) + 1, np.uint64)
+        np.cumsum(_BYTE_VALUES[raw] * up[: len(raw)], out=self._sums[1:])
+        #: Position of the first word of each text, and one more for the end.
+        text_ends = np.cumsum([len(d) + 1 for d in data])
+        self.bounds = np.concatenate(([0], np.searchsorted(self.starts, text_ends)))
+
+    def hashes(self, prefix: int | None = None) -> np.ndarray:
+        """Hash of every word, or of its first ``prefix`` bytes."""
+        ends = self.ends if prefix is None else np.minimum(self.ends, self.starts + prefix)
+        values = (self._sums[ends] - self._sums[self.starts]) * self._down[self.starts]
+        return mix(values + (ends - self.starts).astype(np.uint64))
 
 
 def ngram_hashes(words: np.ndarray, n: int) -> np.ndarray:
@@ -99,8 +109,14 @@ def batches(texts: list[str | None]) -> Iterator[tuple[int, int]]:
 def ngram_sets(texts: list[str | None], n: int) -> Iterator[np.ndarray]:
     """The sorted distinct n-gram hashes of each text."""
     for a, b in batches(texts):
-        words, counts = word_hashes(texts[a:b])
-        at = 0
-        for c in counts:
-            yield np.unique(ngram_hashes(words[at : at + c], n))
-            at += c
+        words = HashedWords(texts[a:b])
+        hashes = words.hashes()
+        for first, end in zip(words.bounds[:-1], words.bounds[1:], strict=True):
+            yield np.unique(ngram_hashes(hashes[first:end], n))
+
+
+def row_slices(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """The same rows in small batches, so that what a task derives from one batch stays small."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
