@@ -5,8 +5,8 @@ label model estimates from all their votes how often each voter is right and
 which voters repeat one another, and turns the votes into a probability per
 text. A sparse linear classifier is then trained on these probabilities.
 
-Lexicons are partly given and partly mined: words and word stems that occur in
-toxic labelled texts far more often than chance allows.
+Lexicons are partly given and partly mined: words and word stems that toxic
+labelled texts hold, or repeat, far more often than chance allows.
 """
 
 from __future__ import annotations
@@ -32,7 +32,11 @@ INSULTS = (
     ("idiota", "imbécil", "estúpido", "dummkopf", "abschaum", "connard", "ordure", "crétin"),
 )
 #: Bytes of the word stems that are mined besides whole words.
-STEMS = (4, 5, 6)
+STEMS = (4, 5, 6, 7, 8)
+#: How often a text may have to hold an entry before it counts.
+REPEATS = (1, 2, 3, 5)
+#: Least share of toxic texts among those that hold a mined entry.
+MIN_PRECISION = 0.85
 _ADDRESSED = re.compile(r"\b(?:you|your|du|ihr|tu|vous|eres)\W+(?:\w+\W+){0,2}(?:%s)\b" % "|".join(
     w for theme in INSULTS for w in theme), re.IGNORECASE)
 _MASKED = re.compile(r"\b[A-Za-z]\*+[A-Za-z]+\b")
@@ -40,11 +44,12 @@ _MASKED = re.compile(r"\b[A-Za-z]\*+[A-Za-z]+\b")
 
 @dataclass
 class Lexicon:
-    """Words and stems, each with the voter it belongs to."""
+    """Words and stems, each with the voter it belongs to and how often a text must hold it."""
 
     hashes: dict[int | None, np.ndarray]
     first: dict[int | None, int] = field(default_factory=dict)
     voter: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int64))
+    least: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int64))
 
     @property
     def voters(self) -> int:
@@ -64,9 +69,10 @@ class Lexicon:
                     at.append(hit)
                     found.append(place[hit] + self.first[kind])
             text = np.searchsorted(words.bounds, np.concatenate(at), side="right") - 1
-            entry = np.concatenate(found)
-            order = np.argsort(text, kind="stable")
-            yield from (np.unique(e) for e in np.split(entry[order], np.searchsorted(text[order], np.arange(1, b - a))))
+            size = max(len(self.voter), 1)
+            held, times = np.unique(text * size + np.concatenate(found), return_counts=True)
+            held = held[times >= self.least[held % size]] if len(held) else held
+            yield from np.split(held % size, np.searchsorted(held // size, np.arange(1, b - a)))
 
     def votes(self, text: str | None, entries: np.ndarray) -> int:
         """Which voters call a text toxic, as bits."""
@@ -83,36 +89,52 @@ class Lexicon:
 def mine_lexicon(texts: list[str], toxic: np.ndarray) -> Lexicon:
     """Given insults plus mined words and stems.
 
-    An entry is mined if at least 70% of its texts are toxic and so many toxic
-    texts among them are unlikely to be chance, given how many words and stems
-    are tried.
+    An entry is mined if nearly all texts that hold it are toxic and so many of
+    them are unlikely to be chance, given how many words and stems are tried. If
+    that is only true of texts that repeat it, it counts from so many times on.
     """
     given = {w: i for i, theme in enumerate(INSULTS) for w in theme}
     given_hashes = HashedWords(list(given)).hashes()
+    themes = {int(h): v for h, v in zip(given_hashes, given.values(), strict=True)}
     base = min(max(toxic.mean() if len(toxic) else 0.0, 1e-3), 0.999)
-    lexicon, voters = Lexicon({}), []
+    lexicon, voters, least = Lexicon({}), [], []
     for number, kind in enumerate((None, *STEMS)):
-        sets = []
-        for a, b in batches(texts):
-            words = HashedWords(texts[a:b], NOT_LETTERS)
-            hashes = words.hashes(kind)
-            sets += [np.unique(hashes[i:j]) for i, j in zip(words.bounds[:-1], words.bounds[1:], strict=True)]
-        mined = np.zeros(0, np.uint64)
-        if sets and toxic.any():
-            entries, where = np.unique(np.concatenate(sets), return_inverse=True)
-            label = np.repeat(toxic, [len(s) for s in sets])
-            n, k = np.bincount(where), np.bincount(where, weights=label)
-            share = np.clip(k / n, 1e-9, 1 - 1e-9)
-            surprise = n * (share * np.log(share / base) + (1 - share) * np.log((1 - share) / (1 - base)))
-            mined = entries[(k / n >= 0.7) & (share > base) & (surprise > np.log(len(entries)) + 2)]
-        known = np.unique(np.concatenate((mined, given_hashes))) if kind is None else mined
+        mined = _mine(texts, toxic, base, kind) if toxic.any() else {}
+        if kind is None:
+            mined |= dict.fromkeys(themes, 1)
+        known = np.array(sorted(mined), np.uint64)
         lexicon.hashes[kind], lexicon.first[kind] = known, len(voters)
-        themes = {int(h): v for h, v in zip(given_hashes, given.values(), strict=True)} if kind is None else {}
-        voters += [themes.get(int(h), len(INSULTS) + number) for h in known]
+        voters += [themes.get(int(h), len(INSULTS) + number) if kind is None else len(INSULTS) + number for h in known]
+        least += [mined[int(h)] for h in known]
+    lexicon.least = np.array(least, np.int64)
     lexicon.voter = np.array(voters, np.int64)
     return lexicon
 
 
+def _mine(texts: list[str], toxic: np.ndarray, base: float, kind: int | None) -> dict[int, int]:
+    """The telling words or stems of one length, with how often a text must hold them."""
+    sets, times = [], []
+    for a, b in batches(texts):
+        words = HashedWords(texts[a:b], NOT_LETTERS)
+        hashes = words.hashes(kind)
+        for i, j in zip(words.bounds[:-1], words.bounds[1:], strict=True):
+            held, count = np.unique(hashes[i:j], return_counts=True)
+            sets.append(held)
+            times.append(count)
+    entries, where = np.unique(np.concatenate(sets), return_inverse=True)
+    label, count = np.repeat(toxic, [len(s) for s in sets]), np.concatenate(times)
+    found: dict[int, int] = {}
+    for repeats in REPEATS:
+        often = count >= repeats
+        n = np.bincount(where[often], minlength=len(entries))
+        k = np.bincount(where[often], weights=label[often], minlength=len(entries))
+        share = np.clip(k / np.maximum(n, 1), 1e-9, 1 - 1e-9)
+        surprise = n * (share * np.log(share / base) + (1 - share) * np.log((1 - share) / (1 - base)))
+        telling = (share >= max(MIN_PRECISION, base)) & (surprise > np.log(len(entries) * len(REPEATS)) + 2)
+        found = dict.fromkeys(entries[telling].tolist(), repeats) | found
+    return found
+
+
 def fit_label_model(patterns: np.ndarray, counts: np.ndarray, known: np.ndarray, rounds: int = 25) -> np.ndarray:
     """P(toxic) for every vote pattern.
 

@@ -53,11 +53,11 @@ def spread_rank(seeds: DataFrame, edges: DataFrame, damping: float = 0.85, toler
                 max_steps: int = 30) -> DataFrame:
     """Personalised PageRank (host, rank) from ``seeds`` (host, mass) over
     ``edges`` (a, b). Walks restart at the seeds; hosts that no walk reaches are
-    left out. Stops when the ranks move by less than ``tolerance`` in total."""
+    left out. Stops when less than ``tolerance`` of the mass still moves."""
     degree = edges.groupBy("a").agg(F.count(F.lit(1)).alias("degree"))
     edges = durable(edges.join(degree, "a"))
-    total = seeds.agg(F.sum("mass")).first()[0] or 1.0
-    restart = durable(seeds.select("host", (F.col("mass") / total).alias("rank")))
+    restart = durable(seeds.select("host", F.col("mass").alias("rank")))
+    tolerance *= restart.agg(F.sum("rank")).first()[0] or 0.0
     ranks = restart
     for _ in range(max_steps):
         flow = edges.join(ranks, edges["a"] == ranks["host"]).groupBy(F.col("b").alias("host")).agg(
@@ -67,17 +67,19 @@ def spread_rank(seeds: DataFrame, edges: DataFrame, damping: float = 0.85, toler
         moved = durable(moved)
         change = moved.union(ranks.withColumn("rank", -F.col("rank"))).groupBy("host").agg(F.abs(F.sum("rank")).alias("d"))
         ranks, step = moved, change.agg(F.sum("d")).first()[0] or 0.0
-        if step < tolerance:
+        if step <= tolerance:
             break
     return ranks
 
 
-def judge_pages(pages: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES) -> DataFrame:
+def judge_pages(pages: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES,
+                min_distrust: float = 0.75) -> DataFrame:
     """page_id, host, path, rule, verdict, trust and distrust for every row of
     ``pages`` (page_id, url, html).
 
-    A URL without a fitting rule is blocked if its host has more distrust than
-    trust. Hosts out of reach of both, like the empty host of null urls, are
+    Seeds weigh as many pages as rules decide on a host. A URL without a fitting
+    rule is blocked if distrust makes up ``min_distrust`` of all that reaches its
+    host. Hosts out of reach of both, like the empty host of null urls, are
     allowed. Null pages have no links. Other columns are ignored.
     """
     spark = pages.sparkSession
@@ -95,7 +97,7 @@ def judge_pages(pages: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES)
     hosts = durable(trust.withColumnRenamed("rank", "trust").join(distrust.withColumnRenamed("rank", "distrust"), "host", "full")
                     .na.fill(0.0, ["trust", "distrust"]))
     judged = urls.join(ruled, ["host", "path"], "left").join(hosts, "host", "left").na.fill(0.0, ["trust", "distrust"])
-    spread = F.when(F.col("distrust") > F.col("trust"), "block").otherwise("allow")
+    spread = F.when((F.col("distrust") > 0) & (F.col("distrust") >= min_distrust * (F.col("trust") + F.col("distrust"))), "block").otherwise("allow")
     return judged.select("page_id", "host", "path", "rule", F.coalesce("ruled", spread).alias("verdict"), "trust", "distrust")
 
 
