@@ -6,7 +6,6 @@ from __future__ import annotations
 import datetime
 import math
 import os
-import tempfile
 
 import duckdb
 import pytest
@@ -23,10 +22,6 @@ def data_dir(scale: str) -> str:
 @pytest.fixture(scope="session")
 def spark():
     session = local_session(cores=8, shuffle_partitions=8, app="tunelake-tests")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        root = tempfile.mkdtemp(prefix="tunelake-tests-")
-        session.conf.set("spark.checkpoint.dir", root)
-        session.sparkContext.setCheckpointDir(root)
     yield session
     session.stop()
 

@@ -24,6 +24,7 @@ STRING_LIST_PATTERN = (
 _MARK = "\u0001"
 # A \xNN escape not itself preceded by an escaping backslash.
 _HEX_ESCAPE = r"(?<!\\)((?:\\\\)*)\\x([0-9a-fA-F]{2})"
+_LONG_ESCAPE = r"(?<!\\)(?:\\\\)*\\U([0-9a-fA-F]{8})"
 _JSON_OPTIONS = {"allowSingleQuotes": "true", "allowBackslashEscapingAnyCharacter": "true"}
 
 NUMBER_LIST_PATTERN = r"^\s*\[[^\[\]]*\]\s*$"
@@ -54,11 +55,19 @@ def _is_list_text(text: Column) -> Column:
                | ((n > 0) & (skeleton == F.concat(F.lit("["), items, F.lit(",]"))))))
 
 
+def _decode_long_escapes(text: Column) -> Column:
+    """Replace every escape of eight hex digits (characters such as emoji) by its character."""
+    codes = F.array_distinct(F.regexp_extract_all(text, F.lit(_LONG_ESCAPE), 1))
+    decoded = F.aggregate(codes, text, lambda done, code: F.replace(
+        done, F.concat(F.lit("\\U"), code), F.decode(F.unhex(code), "UTF-32")))
+    return F.when(text.contains("\\U"), decoded).otherwise(text)
+
+
 def parse_string_list(col) -> Column:
     """Python list text to ``array<string>``: quoted items in order, escapes
     decoded; ``'[]'`` gives an empty array; anything else gives null."""
     text = _c(col)
-    as_json = F.regexp_replace(text, _HEX_ESCAPE, r"$1\\u00$2")
+    as_json = F.regexp_replace(_decode_long_escapes(text), _HEX_ESCAPE, r"$1\\u00$2")
     parsed = F.from_json(as_json, "array<string>", _JSON_OPTIONS)
     return F.when(_is_list_text(text), parsed)
 

@@ -21,7 +21,6 @@ from tunelake.functions.geometry import parse_ring, point_in_ring
 from tunelake.functions.numeric import present
 
 CELL_DEGREES = 10.0
-NULL_KEY_SALT = 64
 
 
 def _valid_point(df: DataFrame, lat: str, lon: str) -> Column:
@@ -58,17 +57,17 @@ def point_countries(points: DataFrame, borders: DataFrame, lat: str = "lat", lon
 def salted_left_join(left: DataFrame, right: DataFrame, keys: list[str], valid: Column,
                      null_safe: bool = False) -> DataFrame:
     """Left join on ``keys``; rows where ``valid`` is false keep nulls and are
-    spread by a salt instead of sharing the null key's partition. With
+    spread by a hash of the row instead of sharing the null key's partition. With
     ``null_safe``, keys compare with ``<=>`` (null matches null)."""
     scalars = [F.col(f.name) for f in left.schema.fields if f.dataType.typeName() not in ("array", "map", "struct")]
-    spread = F.pmod(F.xxhash64(*scalars), F.lit(NULL_KEY_SALT)) + 1
-    salt = F.when(valid, F.lit(0)).otherwise(spread)
+    spread = F.xxhash64(*scalars).bitwiseOR(F.lit(1))
+    salt = F.when(valid, F.lit(0).cast("long")).otherwise(spread)
     l2 = left.withColumn("__salt", salt)
     if not null_safe:
-        r2 = right.withColumn("__salt", F.lit(0))
+        r2 = right.withColumn("__salt", F.lit(0).cast("long"))
         return l2.join(r2, keys + ["__salt"], "left").drop("__salt")
     renamed = {k: f"__r_{k}" for k in keys}
-    r2 = right.withColumnsRenamed(renamed).withColumn("__r_salt", F.lit(0))
+    r2 = right.withColumnsRenamed(renamed).withColumn("__r_salt", F.lit(0).cast("long"))
     cond = F.col("__salt") == F.col("__r_salt")
     for k in keys:
         cond = cond & F.col(k).eqNullSafe(F.col(renamed[k]))

@@ -94,15 +94,14 @@ def merge_by_key(current: DataFrame, incoming: DataFrame, key: str = "song_id",
 
 def catalog_upsert(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the song versions delivered in files into the stored catalogue
-    and write the result as the catalogue's next version under ``out_dir``;
-    songs no file carries are copied unchanged."""
+    and write the result, with all columns, as the catalogue's next version
+    under ``out_dir``; songs no file carries are copied unchanged."""
     out_dir = out_dir or new_work_dir(spark, "upsert")
-    current = songs_text(spark, tables_dir).select(*UPSERT_COLUMNS)
-    incoming = song_files.catalogue_rows(read(spark, tables_dir, "song_files")).select(
-        *UPSERT_COLUMNS, "modified_at", "path")
+    current = catalog.load_catalog(spark, f"{tables_dir.rstrip('/')}/songs.parquet").select(*SONG_COLUMN_NAMES)
+    incoming = song_files.catalogue_rows(read(spark, tables_dir, "song_files"))
     path = f"{out_dir}/songs.parquet"
     merge_by_key(current, incoming).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.parquet(path).select(*UPSERT_COLUMNS, "source")
 
 
 def csv_round_trip(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from tunelake.functions.json import parse_json_object
 
-TAG_BODY_SCHEMA = "struct<artist: struct<name: string, tags: struct<tag: array<struct<name: string>>>>>"
+# The service writes no tags as "" and a single tag as a bare object, so the
+# tags are kept as JSON text at first.
+TAG_BODY_SCHEMA = "struct<artist: struct<name: string, tags: string>>"
 PLACE_BODY_SCHEMA = "struct<address: struct<country: string>>"
 
 
@@ -27,9 +29,13 @@ def latest(df: DataFrame, keys: list[str], value: Column, time: str = "fetched_a
 
 def usable_tag_replies(replies: DataFrame) -> DataFrame:
     """Replies with status 200 whose body is a JSON object holding an 'artist'
-    object; adds ``tags``, the tag names in reply order (nulls skipped)."""
+    object; adds ``tags``, the tag names in reply order (nulls skipped; empty
+    when there are none)."""
     parsed, parses = parse_json_object("body", TAG_BODY_SCHEMA)
-    tag_names = F.transform(F.coalesce(parsed["artist"]["tags"]["tag"], F.array()), lambda t: t["name"])
+    tag = F.get_json_object(parsed["artist"]["tags"], "$.tag")
+    several = F.from_json(F.when(tag.startswith("{"), F.concat(F.lit("["), tag, F.lit("]"))).otherwise(tag),
+                          "array<struct<name: string>>")
+    tag_names = F.transform(F.coalesce(several, F.array()), lambda t: t["name"])
     tags = F.filter(tag_names, lambda x: x.isNotNull())
     ok = (F.col("http_status") == 200) & parses & parsed["artist"].isNotNull()
     return replies.where(ok).select("request_id", "artist_name", "fetched_at",

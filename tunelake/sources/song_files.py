@@ -107,8 +107,7 @@ def _offsets_ok(group: str, idx: str, array: str) -> Column:
     n = F.coalesce(F.size(F.col(f"g_{group}.{array}")), F.lit(0))
     n = F.when(n < 0, 0).otherwise(n)
     in_range = F.forall(offs, lambda o: o.isNotNull() & (o >= 0) & (o <= n))
-    ordered = F.forall(F.sequence(F.lit(1), F.greatest(F.size(offs), F.lit(1))),
-                       lambda i: (i >= F.size(offs)) | (F.get(offs, i) >= F.get(offs, i - 1)))
+    ordered = F.array_sort(offs) == offs
     return in_range & ordered
 
 
@@ -146,72 +145,75 @@ def song_file_quarantine(files: DataFrame) -> DataFrame:
 
 
 def ragged_slice(group: str, idx: str, array: str, i: Column) -> Column:
-    """Song i's slice of a group's flat array."""
-    offs = _offsets(group, idx)
-    values = F.col(f"g_{group}.{array}")
-    start = F.get(offs, i)
-    n = F.coalesce(F.size(values), F.lit(0))
-    stop = F.coalesce(F.get(offs, i + 1), F.when(n < 0, 0).otherwise(n))
-    length = F.greatest(stop - start, F.lit(0))
-    return F.when(values.isNotNull(), F.slice(values, start + 1, length))
+    """Song i's slice of a group's flat array, up to the next song's offset or
+    the array's end."""
+    songs, values = F.col(f"g_{group}.songs"), F.col(f"g_{group}.{array}")
+    start = F.get(songs, i)[idx]
+    stop = F.coalesce(F.get(songs, i + 1)[idx], F.greatest(F.coalesce(F.size(values), F.lit(0)), F.lit(0)))
+    return F.when(values.isNotNull(), F.slice(values, start + 1, F.greatest(stop - start, F.lit(0))))
 
 
-def readable_songs(files: DataFrame) -> DataFrame:
+def readable_songs(files: DataFrame, arrays: dict[str, tuple[str, str, str]] | None = None) -> DataFrame:
     """One row per song of each readable file: path, modified_at, song_index,
-    n_songs and the three groups' records (``m``, ``a``, ``b``), with the
-    decoded groups kept for slicing."""
-    checked = checked_files(files)
-    # Only a readable file's song list is exploded (exploding null emits
-    # nothing), so no filter on ``reason`` is pushed into the decoding.
-    song_list = F.when(F.col("reason").isNull(), F.col("g_metadata.songs"))
-    songs = checked.select("*", F.posexplode(song_list).alias("song_index", "m"))
-    i = F.col("song_index")
-    return songs.select("*",
-                        F.size("g_metadata.songs").alias("n_songs"),
-                        F.get(F.col("g_analysis.songs"), i).alias("a"),
-                        F.get(F.col("g_musicbrainz.songs"), i).alias("b"))
+    n_songs and the three groups' records (``m``, ``a``, ``b``).
+
+    ``arrays`` names the flat arrays to slice, as column: (group, offset field,
+    array). A song carries only its own slices, so a file with many songs costs
+    no more per song than one with few.
+    """
+    n = F.size("g_metadata.songs")
+
+    def song(i: Column) -> Column:
+        return F.struct(i.alias("song_index"), n.alias("n_songs"), F.get("g_metadata.songs", i).alias("m"),
+                        F.get("g_analysis.songs", i).alias("a"), F.get("g_musicbrainz.songs", i).alias("b"),
+                        *[ragged_slice(*source, i).alias(name) for name, source in (arrays or {}).items()])
+
+    # Only a readable file's songs are emitted (a null array emits nothing), so
+    # no filter on ``reason`` is pushed into the decoding.
+    songs = F.when(F.col("reason").isNull() & (n > 0), F.transform(F.sequence(F.lit(0), n - 1), song))
+    return checked_files(files).select("path", "modified_at", F.inline(songs))
 
 
 def song_rows(files: DataFrame) -> DataFrame:
     """Typed song rows (one per song of each readable file) with the file's
     song count."""
-    s = readable_songs(files)
-    i = F.col("song_index")
+    s = readable_songs(files, {
+        "similar_artists": ("metadata", "idx_similar_artists", "similar_artists"),
+        "artist_terms": ("metadata", "idx_artist_terms", "artist_terms"),
+        "beats_start": ("analysis", "idx_beats_start", "beats_start"),
+        "artist_mbtags": ("musicbrainz", "idx_artist_mbtags", "artist_mbtags")})
     return s.select(
         "path", F.col("song_index").cast("int"), F.col("n_songs").cast("int"),
         F.col("m.song_id").alias("song_id"), F.col("a.track_id").alias("track_id"),
         F.col("m.artist_id").alias("artist_id"), F.col("m.artist_name").alias("artist_name"),
         F.col("m.title").alias("title"), F.col("a.duration").alias("duration"),
         F.col("a.tempo").alias("tempo"), F.col("a.loudness").alias("loudness"),
-        F.col("b.year").alias("year"),
-        ragged_slice("metadata", "idx_similar_artists", "similar_artists", i).alias("similar_artists"),
-        ragged_slice("metadata", "idx_artist_terms", "artist_terms", i).alias("artist_terms"),
-        ragged_slice("analysis", "idx_beats_start", "beats_start", i).alias("beats_start"),
-        ragged_slice("musicbrainz", "idx_artist_mbtags", "artist_mbtags", i).alias("artist_mbtags"),
-    )
+        F.col("b.year").alias("year"), "similar_artists", "artist_terms", "beats_start", "artist_mbtags")
 
 
 def ragged_unpack(files: DataFrame) -> DataFrame:
     """One row per item of each song's artist-terms slice: position in the
-    slice, term, and the frequency and weight at the same flat position
-    (null where those arrays are shorter)."""
-    s = readable_songs(files)
-    offs = _offsets("metadata", "idx_artist_terms")
-    start = F.get(offs, F.col("song_index"))
-    terms = ragged_slice("metadata", "idx_artist_terms", "artist_terms", F.col("song_index"))
+    slice, term, and the frequency and weight at the same place (null where
+    those arrays are shorter)."""
+    names = {"artist_terms": "term", "artist_terms_freq": "freq", "artist_terms_weight": "weight"}
+    s = readable_songs(files, {a: ("metadata", "idx_artist_terms", a) for a in names})
     items = s.select("path", F.col("song_index").cast("int"), F.col("m.song_id").alias("song_id"),
-                     start.alias("__start"), "g_metadata", F.posexplode(terms).alias("pos", "term"))
-    flat = F.col("__start") + F.col("pos")
+                     "artist_terms_freq", "artist_terms_weight", F.posexplode("artist_terms").alias("pos", "term"))
     return items.select("path", "song_index", "song_id", F.col("pos").cast("int"), "term",
-                        F.get(F.col("g_metadata.artist_terms_freq"), flat).alias("freq"),
-                        F.get(F.col("g_metadata.artist_terms_weight"), flat).alias("weight"))
+                        F.get("artist_terms_freq", F.col("pos")).alias("freq"),
+                        F.get("artist_terms_weight", F.col("pos")).alias("weight"))
 
 
 def catalogue_rows(files: DataFrame) -> DataFrame:
     """Readable songs in the catalogue's 26-column layout (file values, NaN
     coordinates as null), plus ``path`` and ``modified_at`` of their file."""
-    s = readable_songs(files)
-    i = F.col("song_index")
+    s = readable_songs(files, {
+        "similar_artists": ("metadata", "idx_similar_artists", "similar_artists"),
+        "artist_terms": ("metadata", "idx_artist_terms", "artist_terms"),
+        "artist_terms_freq": ("metadata", "idx_artist_terms", "artist_terms_freq"),
+        "artist_terms_weight": ("metadata", "idx_artist_terms", "artist_terms_weight"),
+        "beats_start": ("analysis", "idx_beats_start", "beats_start"),
+        "beats_confidence": ("analysis", "idx_beats_confidence", "beats_confidence")})
 
     def nan_null(c: Column) -> Column:
         return F.when(~F.isnan(c), c)
@@ -223,14 +225,14 @@ def catalogue_rows(files: DataFrame) -> DataFrame:
         nan_null(F.col("m.artist_longitude")).alias("artist_longitude"),
         F.col("m.song_id").alias("song_id"), F.col("m.title").alias("title"),
         F.col("m.song_hotttnesss").alias("song_hotttnesss"),
-        ragged_slice("metadata", "idx_similar_artists", "similar_artists", i).alias("similar_artists"),
-        ragged_slice("metadata", "idx_artist_terms", "artist_terms", i).alias("artist_terms"),
-        ragged_slice("metadata", "idx_artist_terms", "artist_terms_freq", i).alias("artist_terms_freq"),
-        ragged_slice("metadata", "idx_artist_terms", "artist_terms_weight", i).alias("artist_terms_weight"),
+        "similar_artists",
+        "artist_terms",
+        "artist_terms_freq",
+        "artist_terms_weight",
         F.col("a.duration").alias("duration"), F.col("a.time_signature").alias("time_signature"),
         F.col("a.time_signature_confidence").alias("time_signature_confidence"),
-        ragged_slice("analysis", "idx_beats_start", "beats_start", i).alias("beats_start"),
-        ragged_slice("analysis", "idx_beats_confidence", "beats_confidence", i).alias("beats_confidence"),
+        "beats_start",
+        "beats_confidence",
         F.col("a.key").alias("key"), F.col("a.key_confidence").alias("key_confidence"),
         F.col("a.loudness").alias("loudness"), F.col("a.energy").alias("energy"),
         F.col("a.mode").alias("mode"), F.col("a.mode_confidence").alias("mode_confidence"),

@@ -137,14 +137,18 @@ def run_song_ingest(spark: SparkSession, folder: str, table: str, quarantine: st
 
 # --- one-shot runs over a folder of tables ---------------------------------
 
-def _table_glob(name: str) -> str:
-    return f"{name}.parquet"
+def _table_files(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, str]:
+    """(folder, glob) of a table's files, be it one file or a folder of part files."""
+    path = f"{tables_dir.rstrip('/')}/{name}.parquet"
+    fs, p = tables.file_system(spark, path)
+    return (path, "*.parquet") if fs.getFileStatus(p).isDirectory() else (tables_dir, f"{name}.parquet")
 
 
 def streaming_tag_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the tag refresh over the saved replies and return the dimension."""
     work = new_work_dir(spark, "tag-refresh")
-    q = run_tag_refresh(spark, tables_dir, f"{work}/dimension", f"{work}/checkpoint", _table_glob("tag_responses"))
+    folder, glob = _table_files(spark, tables_dir, "tag_responses")
+    q = run_tag_refresh(spark, folder, f"{work}/dimension", f"{work}/checkpoint", glob)
     q.awaitTermination()
     return tables.read_version(spark, f"{work}/dimension")
 
@@ -152,7 +156,8 @@ def streaming_tag_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
 def streaming_daily_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the daily arrival counts over the inbox table and return them."""
     work = new_work_dir(spark, "arrivals")
-    q = run_daily_arrivals(spark, tables_dir, f"{work}/days", f"{work}/checkpoint", _table_glob("song_files"))
+    folder, glob = _table_files(spark, tables_dir, "song_files")
+    q = run_daily_arrivals(spark, folder, f"{work}/days", f"{work}/checkpoint", glob)
     q.awaitTermination()
     return tables.read_version(spark, f"{work}/days")
 
@@ -160,8 +165,8 @@ def streaming_daily_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
 def streaming_song_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the song ingest over the inbox table and return the catalogue."""
     work = new_work_dir(spark, "ingest")
-    q1, q2 = run_song_ingest(spark, tables_dir, f"{work}/catalog", f"{work}/quarantine", f"{work}/checkpoint",
-                             _table_glob("song_files"))
+    folder, glob = _table_files(spark, tables_dir, "song_files")
+    q1, q2 = run_song_ingest(spark, folder, f"{work}/catalog", f"{work}/quarantine", f"{work}/checkpoint", glob)
     q1.awaitTermination()
     q2.awaitTermination()
     return tables.read_version(spark, f"{work}/catalog")
