@@ -80,8 +80,10 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.98, sample:
     chosen = rows.where("embedding is not null").select("embedding").orderBy(F.xxhash64("embedding")).limit(sample).toPandas()
     sizes = chosen["embedding"].map(len)
     size = int(sizes.mode().iloc[0]) if len(sizes) else 0
-    _, unit = _unit_vectors(pa.array(list(chosen["embedding"][sizes == size]), pa.list_(pa.float64())), size)
     alone = rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
+    if not size:
+        return alone
+    _, unit = _unit_vectors(pa.array(list(chosen["embedding"][sizes == size]), pa.list_(pa.float64())), size)
     if len(unit) < 2:
         return alone
     model = rows.sparkSession.sparkContext.broadcast(fit_quantiser(unit))
