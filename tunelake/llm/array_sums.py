@@ -9,11 +9,12 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-CHUNKS = 16
+#: Rows per array: small rows keep the groups that are summed in one task small.
+CHUNKS = 256
 
 
 def chunked(counts: np.ndarray) -> Iterator[tuple[int, bytes]]:
-    """Cut a task's counters (a multiple of 16 long) into rows (chunk, counts)."""
+    """Cut a task's counters (a multiple of 256 long) into rows (chunk, counts)."""
     for i, part in enumerate(np.split(counts.astype(np.int64), CHUNKS)):
         yield i, part.tobytes()
 

@@ -14,12 +14,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from tunelake.llm.array_sums import chunked, summed
 from tunelake.llm.ftrl import Example, fit_ftrl, fit_temperature, softmax
+from tunelake.llm.sampling import smallest_hashes
 from tunelake.llm.word_hashes import mix
 
 FEATURES = 1 << 15
@@ -106,9 +107,7 @@ def train_language_model(labelled: DataFrame, texts_per_language: int = 400) ->
     labelled = labelled.select("text", "lang").where("text is not null and lang is not null")
     both = summed(labelled.select("text").mapInArrow(_document_frequencies, "chunk int, counts binary"), 2 * FEATURES)
     idf = np.log((1 + both[FEATURES]) / (1 + both[:FEATURES])) + 1
-    order = Window.partitionBy("lang").orderBy("hash")
-    chosen = labelled.select("lang", F.xxhash64("text").alias("hash")).distinct().withColumn(
-        "rank", F.row_number().over(order)).where(F.col("rank") <= texts_per_language).drop("rank")
+    chosen = smallest_hashes(labelled, "lang", texts_per_language)
     sample = labelled.withColumn("hash", F.xxhash64("text")).join(F.broadcast(chosen), ["lang", "hash"])
     rows = sample.groupBy("lang", "hash").agg(F.first("text").alias("text")).orderBy("hash", "lang").collect()
     languages = sorted({r["lang"] for r in rows})

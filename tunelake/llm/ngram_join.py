@@ -59,11 +59,12 @@ def _describe(batches: Iterator[pa.RecordBatch], ngram: int) -> Iterator[pa.Reco
             [batch.column("id"), batch.column("row_hash"), pa.array(keys, pa.binary()), pa.array(sizes, pa.int64()),
              empty.cast(pa.int32()), empty.cast(pa.binary())],
             ["id", "row_hash", "key", "n", "chunk", "counts"])
-    for i, part in chunked(counters):
-        yield pa.RecordBatch.from_arrays(
-            [pa.nulls(1).cast(pa.int64()), pa.nulls(1).cast(pa.int64()), pa.nulls(1).cast(pa.binary()),
-             pa.nulls(1).cast(pa.int64()), pa.array([i], pa.int32()), pa.array([part])],
-            ["id", "row_hash", "key", "n", "chunk", "counts"])
+    chunks, parts = zip(*chunked(counters), strict=True)
+    none = pa.nulls(len(chunks))
+    yield pa.RecordBatch.from_arrays(
+        [none.cast(pa.int64()), none.cast(pa.int64()), none.cast(pa.binary()), none.cast(pa.int64()),
+         pa.array(chunks, pa.int32()), pa.array(parts, pa.binary())],
+        ["id", "row_hash", "key", "n", "chunk", "counts"])
 
 
 def _prefix_length(n: int, t: Fraction) -> int:
@@ -145,7 +146,7 @@ def ngram_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
                                         "id long, row_hash long, key binary, n long, chunk int, counts binary"), "ngram-sets")
     rows = described.where("chunk is null").select("id", "row_hash", "key", "n")
     counts = summed(described.where("chunk is not null").select("chunk", "counts"), ORDER_COUNTERS)
-    counters = spark.sparkContext.broadcast(counts)
+    counters = spark.sparkContext.broadcast(np.minimum(counts, 2**32 - 1).astype(np.uint32))
 
     postings = texts.select("text").mapInArrow(lambda b: _prefixes(b, ngram, t, counters),
                                                "gram long, key binary, place int, n long")

@@ -17,11 +17,12 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from tunelake.llm.ftrl import fit_ftrl, softmax
+from tunelake.llm.sampling import smallest_hashes
 from tunelake.llm.word_hashes import NOT_LETTERS, HashedWords, batches, row_slices
 
 # Insults by theme; each line is a voter of its own.
@@ -181,9 +182,7 @@ def train_toxicity_model(texts: DataFrame, labelled: DataFrame, texts_per_label:
     """
     labelled = labelled.select("text", F.col("toxic").cast("int").alias("toxic")).where(
         "text is not null and toxic in (0, 1)").withColumn("hash", F.xxhash64("text"))
-    order = Window.partitionBy("toxic").orderBy("hash")
-    chosen = labelled.select("toxic", "hash").distinct().withColumn("rank", F.row_number().over(order)).where(
-        F.col("rank") <= texts_per_label).drop("rank")
+    chosen = smallest_hashes(labelled, "toxic", texts_per_label)
     rows = labelled.join(F.broadcast(chosen), ["toxic", "hash"]).groupBy("toxic", "hash").agg(
         F.first("text").alias("text")).orderBy("hash", "toxic").collect()
     sample, toxic = [r["text"] for r in rows], np.array([r["toxic"] for r in rows], np.int64)
