@@ -44,6 +44,10 @@ CASES = {
     "train_test_split": (M.train_test_split, features.TRAIN_TEST_SPLIT_SQL),
     "categorical_feature_index": (M.categorical_feature_index, features.CATEGORICAL_FEATURE_INDEX_SQL),
     "genre_training_set": (M.genre_training_set, features.GENRE_TRAINING_SET_SQL),
+    "genre_feature_ranking": (M.genre_feature_ranking, features.GENRE_FEATURE_RANKING_SQL),
+    "lookup_worklist": (E.lookup_worklist, responses.LOOKUP_WORKLIST_SQL),
+    "song_file_fields": (I.song_file_fields, I.SONG_FILE_FIELDS_SQL),
+    "catalog_freshness": (I.catalog_freshness, I.CATALOG_FRESHNESS_SQL),
     "artist_tags_from_responses": (E.artist_tags_from_responses, responses.ARTIST_TAGS_FROM_RESPONSES_SQL),
     "country_from_responses": (E.country_from_responses, responses.COUNTRY_FROM_RESPONSES_SQL),
     "country_enrich": (E.country_enrich, enrich.COUNTRY_ENRICH_SQL),

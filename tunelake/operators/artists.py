@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tunelake.functions.lists import duckdb_string_list, parse_string_list
 from tunelake.functions.numeric import nan_to_null
+from tunelake.session import checkpoint_root
 
 PROFILE_FEATURES = ["avg_duration", "avg_loudness", "avg_tempo", "avg_energy"]
 
@@ -62,6 +63,48 @@ def similarity_edges(songs: DataFrame) -> DataFrame:
             .select("artist_id", "similar_id", F.coalesce("in_catalogue", F.lit(False)).alias("in_catalogue")))
 
 
+def link_rank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) -> DataFrame:
+    """PageRank (id, linked_by, score) of ``nodes`` (id) over the distinct links ``edges`` (a, b).
+
+    Scores sum to 1; nodes without links of their own pass their score to all
+    nodes alike. That part only scales all scores, so it is left out until the
+    end, and only links that lead to nodes with links of their own take part in
+    the repeated steps. Each step adds the walks that are one link longer, until
+    they change no score by more than ``tolerance`` of it.
+    """
+    checkpoint_root(edges.sparkSession)
+    degree = edges.groupBy("a").agg(F.count(F.lit(1)).alias("degree"))
+    edges = edges.join(degree, "a").select("a", "b", (damping / F.col("degree")).alias("share")).checkpoint()
+    state = degree.select(F.col("a").alias("id"), F.lit(1.0).alias("step"), F.lit(1.0).alias("total")).checkpoint()
+    inner = edges.join(degree.select(F.col("a").alias("b")), "b", "left_semi").checkpoint()
+    while True:
+        walked = inner.join(state, inner["a"] == state["id"]).groupBy("b").agg(F.sum(F.col("share") * F.col("step")).alias("next"))
+        step = F.coalesce("next", F.lit(0.0))
+        state = state.join(walked, state["id"] == walked["b"], "left").select(
+            "id", step.alias("step"), (F.col("total") + step).alias("total")).checkpoint()
+        if (state.agg(F.max(F.col("step") / F.col("total"))).first()[0] or 0.0) <= tolerance:
+            break
+    received = edges.join(state, edges["a"] == state["id"]).groupBy("b").agg(
+        F.count(F.lit(1)).alias("linked_by"), F.sum(F.col("share") * F.col("total")).alias("received"))
+    raw = nodes.join(received, nodes["id"] == received["b"], "left").select(
+        nodes["id"], F.coalesce("linked_by", F.lit(0)).alias("linked_by"), (1 + F.coalesce("received", F.lit(0.0))).alias("raw"))
+    return raw.crossJoin(F.broadcast(raw.agg(F.sum("raw").alias("all")))).select("id", "linked_by", (F.col("raw") / F.col("all")).alias("score"))
+
+
+def artist_rank(songs: DataFrame) -> DataFrame:
+    """How central each artist is in the web of known similar-artist lists.
+
+    One row per artist of the catalogue or of a list. Links from an artist to
+    itself do not count.
+    """
+    links = similarity_edges(songs).select(F.col("artist_id").alias("a"), F.col("similar_id").alias("b")).where("a is not null")
+    catalogue = songs.select(F.col("artist_id").alias("id")).where("id is not null").distinct().withColumn("in_catalogue", F.lit(True))
+    listed = links.select(F.col("b").alias("id"), F.lit(False))
+    nodes = catalogue.union(listed).groupBy("id").agg(F.max("in_catalogue").alias("in_catalogue"))
+    ranked = link_rank(links.where("a <> b"), nodes.select("id"))
+    return nodes.join(ranked, "id").select(F.col("id").alias("artist_id"), "in_catalogue", "linked_by", "score")
+
+
 # Expected-result SQL (DuckDB) over a view "songs".
 def _nn(c: str) -> str:
     return f"CASE WHEN NOT isnan({c}) THEN {c} END"

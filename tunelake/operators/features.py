@@ -17,13 +17,15 @@ from tunelake.functions.lists import (
     parse_string_list,
     primary_genre,
 )
-from tunelake.functions.numeric import ratio_round2, round_half_away
+from tunelake.functions.numeric import nan_to_null, ratio_round2, round_half_away
 from tunelake.operators.cleaning import MODEL_FEATURES, drop_incomplete
 
 CLUSTER_FEATURES = ["duration", "key", "loudness", "tempo", "time_signature"]
 SCALED_FEATURES = ["loudness", "tempo", "duration"]
 CLASSIFIER_FEATURES = ["loudness_sc", "tempo_sc", "duration_sc", "time_signature"]
 LABEL, LABEL_INDEX = "filtered_genre", "filtered_genre_index"
+RANKED_FEATURES = ["duration", "tempo", "loudness", "energy", "key", "mode", "time_signature", "song_hotttnesss",
+                   "key_confidence", "mode_confidence", "time_signature_confidence"]
 
 
 # --- scalers -------------------------------------------------------------
@@ -156,6 +158,15 @@ def genre_training_set(songs: DataFrame, fit_on: DataFrame | None = None,
     min-max scale the rounded values over all kept rows (or over ``fit_on``'s
     kept rows), 2 decimals halves up; label; drop unlabelled; index labels.
     ``carry`` names extra input columns to keep beside each row."""
+    labelled = scaled_rows(songs, fit_on, carry).where(F.col(LABEL).isNotNull())
+    table = index_labels(labelled, LABEL).select(LABEL, F.col("label_index").alias(LABEL_INDEX))
+    return labelled.join(F.broadcast(table), LABEL).select(
+        "song_id", "loudness", "tempo", "duration", "time_signature",
+        "loudness_sc", "tempo_sc", "duration_sc", LABEL, LABEL_INDEX, *(carry or []))
+
+
+def scaled_rows(songs: DataFrame, fit_on: DataFrame | None = None, carry: list[str] | None = None) -> DataFrame:
+    """The kept rows of the training set, rounded and scaled, with or without a label."""
     kept = kept_rows(songs)
     rounded = kept.select(
         "song_id",
@@ -176,11 +187,7 @@ def genre_training_set(songs: DataFrame, fit_on: DataFrame | None = None,
         else:
             clipped = F.greatest(F.least(F.col(c), F.lit(hi)), F.lit(lo))
             scaled.append(ratio_round2(clipped - F.lit(lo), F.lit(hi - lo)).alias(f"{c}_sc"))
-    labelled = rounded.select("*", *scaled).where(F.col(LABEL).isNotNull())
-    table = index_labels(labelled, LABEL).select(LABEL, F.col("label_index").alias(LABEL_INDEX))
-    return labelled.join(F.broadcast(table), LABEL).select(
-        "song_id", "loudness", "tempo", "duration", "time_signature",
-        "loudness_sc", "tempo_sc", "duration_sc", LABEL, LABEL_INDEX, *(carry or []))
+    return rounded.select("*", *scaled)
 
 
 def genre_training_set_basis(songs: DataFrame) -> DataFrame:
@@ -211,6 +218,30 @@ def categorical_feature_index(train: DataFrame, cols: list[str] = CLASSIFIER_FEA
                       F.when(cat, F.col("vals")).alias("categories"))
 
 
+def genre_feature_ranking(songs: DataFrame, cols: list[str] = RANKED_FEATURES) -> DataFrame:
+    """Numeric features by how well they tell the primary genres apart.
+
+    ``explained`` is the share of a feature's variance that lies between
+    genres: null for a constant feature or with fewer than two genres. Null and
+    NaN values are skipped. The songs are aggregated once, to a row per genre;
+    everything else works on those few rows.
+    """
+    labelled = songs.select(label_column(songs).alias("label"), *[nan_to_null(F.col(c).cast("double")).alias(c) for c in cols])
+    stats = {"n": F.count, "mean": F.avg, "within": lambda c: F.var_pop(c) * F.count(c), "low": F.min, "high": F.max}
+    per_genre = labelled.where(F.col("label").isNotNull()).groupBy("label").agg(
+        *[F.struct(F.lit(c).alias("feature"), *[f(c).alias(name) for name, f in stats.items()]).alias(c) for c in cols])
+    rows = per_genre.select(F.inline(F.array(*cols))).where("n > 0")
+    feature = Window.partitionBy("feature")
+    rows = rows.withColumn("overall", F.sum(F.col("n") * F.col("mean")).over(feature) / F.sum("n").over(feature))
+    between = F.sum(F.col("n") * (F.col("mean") - F.col("overall")) ** 2)
+    varied = (F.count(F.lit(1)) > 1) & (F.min("low") < F.max("high"))
+    found = rows.groupBy("feature").agg(F.sum("n").alias("songs"),
+                                        F.when(varied, between / (between + F.sum("within"))).alias("explained"))
+    every = songs.sparkSession.createDataFrame([(c,) for c in cols], "feature string").join(found, "feature", "left")
+    rank = F.row_number().over(Window.orderBy(F.desc_nulls_last("explained"), "feature"))
+    return every.select("feature", F.coalesce("songs", F.lit(0)).alias("songs"), "explained", rank.alias("rank"))
+
+
 # Expected-result SQL (DuckDB) over a view "songs".
 def _present(c: str, double: bool = True) -> str:
     return f"{c} IS NOT NULL" + (f" AND NOT isnan({c})" if double else "")
@@ -306,3 +337,15 @@ SELECT feature, distinct_values, distinct_values <= 20 AS categorical,
        CASE WHEN distinct_values <= 20 THEN vals END AS categories
 FROM d
 """
+
+GENRE_FEATURE_RANKING_SQL = f"""
+WITH l AS (SELECT *, {_LABEL} AS label FROM songs),
+v AS ({" UNION ALL ".join(f"SELECT '{c}' AS feature, label, {c}::DOUBLE AS x FROM l WHERE label IS NOT NULL AND {c} IS NOT NULL AND NOT isnan({c}::DOUBLE)" for c in RANKED_FEATURES)}),
+w AS (SELECT *, avg(x) OVER (PARTITION BY feature) AS m, avg(x) OVER (PARTITION BY feature, label) AS g FROM v),
+e AS (SELECT feature, count(*) AS songs, CASE WHEN count(DISTINCT label) > 1 AND min(x) < max(x)
+        THEN sum((g - m) ** 2) / sum((x - m) ** 2) END AS explained FROM w GROUP BY feature),
+f AS (SELECT unnest({RANKED_FEATURES}) AS feature)
+SELECT feature, coalesce(songs, 0) AS songs, explained,
+  row_number() OVER (ORDER BY explained DESC NULLS LAST, feature)::INT AS rank
+FROM f LEFT JOIN e USING (feature)
+"""

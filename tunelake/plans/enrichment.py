@@ -38,6 +38,12 @@ def location_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return enrich.location_audit(songs_text(spark, tables_dir), read(spark, tables_dir, "country_borders"))
 
 
+def lookup_worklist(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The tag and place lookups the catalogue still needs."""
+    return responses.lookup_worklist(songs_text(spark, tables_dir), read(spark, tables_dir, "tag_responses"),
+                                     read(spark, tables_dir, "place_responses"))
+
+
 TAG_ENRICH_SQL = f"""
 WITH d AS ({responses.ARTIST_TAGS_FROM_RESPONSES_SQL})
 SELECT s.song_id, s.artist_id, s.artist_name, d.tags AS artist_genre

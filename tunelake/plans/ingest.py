@@ -8,6 +8,8 @@ versions into an existing catalogue by song id.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,6 +41,21 @@ def ragged_unpack(spark: SparkSession, tables_dir: str) -> DataFrame:
     return song_files.ragged_unpack(read(spark, tables_dir, "song_files"))
 
 
+#: Song file fields that the catalogue itself does not hold.
+EXTRA_FIELDS = ("release", "danceability", "artist_familiarity", "end_of_fade_in", "start_of_fade_out", "sections_start",
+                "sections_confidence", "artist_terms_weight", "artist_mbtags_count")
+
+
+def song_file_fields(spark: SparkSession, tables_dir: str, fields: Sequence[str] = EXTRA_FIELDS) -> DataFrame:
+    """Any chosen fields of the song files by name, one row per song."""
+    return song_files.song_file_fields(read(spark, tables_dir, "song_files"), fields)
+
+
+def catalog_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Catalogue songs replaced by newer file versions, per arrival day."""
+    return song_files.catalog_freshness(read(spark, tables_dir, "song_files"), songs_text(spark, tables_dir))
+
+
 def write_quarantine(rejected: DataFrame, path: str) -> None:
     rejected.write.mode("append").parquet(path)
 
@@ -209,6 +226,28 @@ SELECT path, song_index::INT AS song_index, song_id, (p - 1)::INT AS pos, terms[
 FROM t, range(1, len(terms) + 1) r(p)
 """
 
+SONG_FILE_FIELDS_SQL = f"""
+WITH {_DECODED}
+SELECT path, song_index::INT AS song_index, ms.song_id,
+  json_extract_string(metadata, '$.songs[' || song_index || '].release') AS release,
+  json_extract_string(analysis, '$.songs[' || song_index || '].danceability')::DOUBLE AS danceability,
+  json_extract_string(metadata, '$.songs[' || song_index || '].artist_familiarity')::DOUBLE AS artist_familiarity,
+  json_extract_string(analysis, '$.songs[' || song_index || '].end_of_fade_in')::DOUBLE AS end_of_fade_in,
+  json_extract_string(analysis, '$.songs[' || song_index || '].start_of_fade_out')::DOUBLE AS start_of_fade_out,
+  {_slice_sql('a', 'an', 'idx_sections_start', 'sections_start')} AS sections_start,
+  {_slice_sql('a', 'an', 'idx_sections_confidence', 'sections_confidence')} AS sections_confidence,
+  {_slice_sql('m', 'ms', 'idx_artist_terms', 'artist_terms_weight')} AS artist_terms_weight,
+  {_slice_sql('b', 'mb', 'idx_artist_mbtags', 'artist_mbtags_count')} AS artist_mbtags_count
+FROM (SELECT sng.*, f.metadata, f.analysis FROM sng JOIN song_files f USING (path))
+"""
+
+CATALOG_FRESHNESS_SQL = f"""
+WITH {_DECODED},
+n AS (SELECT ms.song_id AS song_id, arg_max(path, (modified_at, path)) AS path FROM sng GROUP BY ms.song_id)
+SELECT try_cast(nullif(regexp_extract(path, 'inbox/([0-9-]{{10}})/', 1), '') AS DATE) AS arrival_day, count(*) AS replaced
+FROM n WHERE song_id IN (SELECT song_id FROM songs) GROUP BY 1
+"""
+
 STREAMING_SONG_INGEST_SQL = f"""
 WITH {_DECODED},
 v AS (SELECT ms.song_id, path, modified_at, ms.artist_id, ms.title, an.duration, an.tempo, an.loudness, mb.year FROM sng)

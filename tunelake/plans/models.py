@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tunelake.operators import artists, classify, clustering, features, similarity
 from tunelake.plans.tables import songs_text
-from tunelake.session import run_concurrently
+from tunelake.session import new_work_dir, run_concurrently
 
 ARTIST_FEATURES = artists.PROFILE_FEATURES
 ARTIST_Z = [f"{c}_z" for c in ARTIST_FEATURES]
@@ -36,6 +36,11 @@ def similarity_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
     return artists.similarity_edges(songs_text(spark, tables_dir))
 
 
+def artist_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How central each artist is in the web of known similar-artist lists."""
+    return artists.artist_rank(songs_text(spark, tables_dir))
+
+
 def artist_points(songs: DataFrame) -> DataFrame:
     """Artists of the profile with their four means standardised over artists."""
     prof = artists.artist_profile(songs).select("artist_id", "artist_name", *ARTIST_FEATURES)
@@ -139,6 +144,20 @@ def categorical_feature_index(spark: SparkSession, tables_dir: str) -> DataFrame
     return features.categorical_feature_index(genre_training_set(spark, tables_dir))
 
 
+def genre_feature_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Song features ranked by how well they tell the primary genres apart."""
+    return features.genre_feature_ranking(songs_text(spark, tables_dir))
+
+
+def genre_backfill(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
+    """A primary genre for every complete song: its own, or one predicted by a
+    forest that is stored under ``model_dir`` and read back to score the catalogue."""
+    songs = songs_text(spark, tables_dir)
+    path = f"{model_dir or new_work_dir(spark, 'genre-model')}/forest"
+    classify.store_genre_model(features.genre_training_set(songs), path)
+    return classify.backfill_genres(features.scaled_rows(songs), path)
+
+
 # --- classifiers ---------------------------------------------------------
 
 def mlp_genre_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:

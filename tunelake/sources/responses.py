@@ -42,6 +42,33 @@ def usable_tag_replies(replies: DataFrame) -> DataFrame:
                                     tags.cast("array<string>").alias("tags"))
 
 
+def lookup_worklist(songs: DataFrame, tag_replies: DataFrame, place_replies: DataFrame) -> DataFrame:
+    """Artist names without usable tags and points without an address, with the
+    songs that wait for each and the replies that failed so far.
+
+    Songs and replies are both counted per key before they are joined, so a
+    name that many songs share is one row of the join.
+    """
+    tag_body, parses = parse_json_object("body", TAG_BODY_SCHEMA)
+    tags_ok = (F.col("http_status") == 200) & parses & tag_body["artist"].isNotNull()
+    place_body, parses = parse_json_object("body", PLACE_BODY_SCHEMA)
+    place_ok = parses & place_body["address"].isNotNull()
+
+    def waiting(keys: list[str], wanted: DataFrame, replies: DataFrame, ok: Column) -> DataFrame:
+        asked = replies.groupBy(*keys).agg(F.count(F.lit(1)).alias("failed"), F.max(F.coalesce(ok, F.lit(False))).alias("answered"))
+        counted = wanted.groupBy(*keys).agg(F.count(F.lit(1)).alias("songs")).join(asked, keys, "left")
+        return counted.where(~F.coalesce("answered", F.lit(False))).withColumn("failed", F.coalesce("failed", F.lit(0)))
+
+    names = waiting(["artist_name"], songs.where("artist_name is not null"), tag_replies, tags_ok)
+    points = songs.select(F.col("artist_latitude").alias("latitude"), F.col("artist_longitude").alias("longitude"))
+    points = points.where("latitude is not null and longitude is not null and not isnan(latitude) and not isnan(longitude)")
+    places = waiting(["latitude", "longitude"], points, place_replies, place_ok)
+    nothing = F.lit(None)
+    return names.select(F.lit("tags").alias("kind"), "artist_name", nothing.cast("double").alias("latitude"),
+                        nothing.cast("double").alias("longitude"), "songs", "failed").union(
+        places.select(F.lit("place"), nothing.cast("string"), "latitude", "longitude", "songs", "failed"))
+
+
 def artist_tags(replies: DataFrame) -> DataFrame:
     """The artist-to-tags dimension: per exact artist_name with a usable reply,
     the tags and fetch time of its latest usable reply."""
@@ -87,3 +114,23 @@ SELECT latitude, longitude,
        ELSE json_extract_string(b, '$.address.country') END AS country
 FROM t
 """
+
+LOOKUP_WORKLIST_SQL = """
+WITH t AS (
+  SELECT artist_name, count(*) AS failed, bool_or(CASE WHEN http_status = 200 AND json_valid(body)
+    THEN coalesce(json_type(body, '$.artist') = 'OBJECT', false) ELSE false END) AS answered
+  FROM tag_responses GROUP BY artist_name),
+p AS (
+  SELECT latitude, longitude, count(*) AS failed, bool_or(CASE WHEN json_valid(body)
+    THEN coalesce(json_type(body, '$.address') = 'OBJECT', false) ELSE false END) AS answered
+  FROM place_responses GROUP BY latitude, longitude)
+SELECT 'tags' AS kind, s.artist_name, NULL::DOUBLE AS latitude, NULL::DOUBLE AS longitude, count(*) AS songs,
+  coalesce(any_value(t.failed), 0) AS failed
+FROM songs s LEFT JOIN t ON s.artist_name = t.artist_name
+WHERE s.artist_name IS NOT NULL AND NOT coalesce(t.answered, false) GROUP BY s.artist_name
+UNION ALL
+SELECT 'place', NULL, s.artist_latitude, s.artist_longitude, count(*), coalesce(any_value(p.failed), 0)
+FROM songs s LEFT JOIN p ON s.artist_latitude = p.latitude AND s.artist_longitude = p.longitude
+WHERE NOT isnan(s.artist_latitude) AND NOT isnan(s.artist_longitude) AND NOT coalesce(p.answered, false)
+GROUP BY s.artist_latitude, s.artist_longitude
+"""

@@ -15,6 +15,8 @@ all tasks without a shuffle until songs are grouped by id.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -191,6 +193,33 @@ def song_rows(files: DataFrame) -> DataFrame:
         F.col("b.year").alias("year"), "similar_artists", "artist_terms", "beats_start", "artist_mbtags")
 
 
+def song_file_fields(files: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """path, song_index, song_id and the named fields, one row per song of each
+    readable file. A field is a single value of a song's record in any of the
+    groups, or a flat array, of which the song gets its own slice."""
+    arrays = {a: (group, idx, a) for group, idx, names in RAGGED_FIELDS for a in names}
+    records = {"m": "metadata", "a": "analysis", "b": "musicbrainz"}
+    values = {name: f"{record}.{name}" for record, group in records.items()
+              for name in GROUP_SCHEMAS[group]["songs"].dataType.elementType.names}
+    unknown = [f for f in fields if f not in arrays and f not in values]
+    if unknown:
+        raise ValueError(f"song files have no field {', '.join(unknown)}")
+    s = readable_songs(files, {f: arrays[f] for f in fields if f in arrays})
+    return s.select("path", F.col("song_index").cast("int"), F.col("m.song_id").alias("song_id"),
+                    *[F.col(f if f in arrays else values[f]).alias(f) for f in fields if f != "song_id"])
+
+
+def catalog_freshness(files: DataFrame, songs: DataFrame) -> DataFrame:
+    """Per arrival day, the songs of the catalogue whose newest file version
+    arrived that day. The day comes from the file's path; without one it is null."""
+    versions = readable_songs(files).select("path", "modified_at", F.col("m.song_id").alias("song_id"))
+    newest = versions.groupBy("song_id").agg(F.max(F.struct("modified_at", "path")).alias("file"))
+    replaced = newest.join(songs.select("song_id"), "song_id", "left_semi")
+    day = F.regexp_extract("file.path", r"(?:^|/)inbox/(\d{4}-\d{2}-\d{2})(?:/|$)", 1)
+    return replaced.groupBy(day.try_cast("date").alias("arrival_day")).agg(
+        F.count(F.lit(1)).alias("replaced"))
+
+
 def ragged_unpack(files: DataFrame) -> DataFrame:
     """One row per item of each song's artist-terms slice: position in the
     slice, term, and the frequency and weight at the same place (null where
