@@ -88,7 +88,9 @@ def link_rank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85, toleran
         F.count(F.lit(1)).alias("linked_by"), F.sum(F.col("share") * F.col("total")).alias("received"))
     raw = nodes.join(received, nodes["id"] == received["b"], "left").select(
         nodes["id"], F.coalesce("linked_by", F.lit(0)).alias("linked_by"), (1 + F.coalesce("received", F.lit(0.0))).alias("raw"))
-    return raw.crossJoin(F.broadcast(raw.agg(F.sum("raw").alias("all")))).select("id", "linked_by", (F.col("raw") / F.col("all")).alias("score"))
+    raw = raw.checkpoint()
+    everything = raw.agg(F.sum("raw")).first()[0] or 1.0
+    return raw.select("id", "linked_by", (F.col("raw") / F.lit(everything)).alias("score"))
 
 
 def artist_rank(songs: DataFrame) -> DataFrame:
