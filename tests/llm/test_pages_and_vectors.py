@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import functions as F
 
-from tunelake.llm.components import connected_components
+from tunelake.llm.components import connected_components, smallest_in_component
 from tunelake.llm.embedding_dedup import near_duplicate_vectors
 from tunelake.llm.html_text import extract_main_text, page_blocks
 from tunelake.llm.url_filter import judge_pages
@@ -69,3 +69,12 @@ def test_components_of_long_paths_and_stars(spark):
     edges = [(i, i + 1) for i in range(100, 160)] + [(7, i) for i in range(200, 260)] + [(5, 5), (3, 2), (2, 3)]
     found = {r["node"]: r["component"] for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
     assert found == {**{i: 100 for i in range(100, 161)}, **{i: 7 for i in [7, *range(200, 260)]}, 2: 2, 3: 2}
+
+
+def test_smallest_value_of_large_and_small_components(spark, monkeypatch):
+    monkeypatch.setattr("tunelake.llm.components.BROADCAST_COMPONENTS", 4)
+    nodes = [(i, 0, 500 - i) for i in range(50)] + [(i, i - i % 2, i) for i in range(100, 140)] + [(200, 200, None)]
+    frame = spark.createDataFrame(nodes, "node long, component long, value long")
+    found = {r["node"]: r["smallest"] for r in smallest_in_component(frame, "value").collect()}
+    assert found == {**dict.fromkeys(range(50), 451), **{i: i - i % 2 for i in range(100, 140)}, 200: None}
+    assert smallest_in_component(frame.where("false"), "value").count() == 0

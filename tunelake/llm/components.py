@@ -7,6 +7,10 @@ from pyspark.sql import functions as F
 
 from tunelake.llm.lineage import durable
 
+#: A component that holds more than one in so many nodes is looked up by
+#: broadcasting; there are at most so many of them.
+BROADCAST_COMPONENTS = 10_000
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component) for every node of ``edges`` (columns a, b of one
@@ -33,3 +37,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
         before = now
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
         edges.select("b", "b").distinct())
+
+
+def smallest_in_component(nodes: DataFrame, value: str) -> DataFrame:
+    """Add ``smallest``, the least ``value`` of each component, to a table with one row per ``node``.
+
+    Nodes of a large component never meet in one task: their component is
+    broadcast, and in the join of all others each of them stands for itself.
+    """
+    groups = durable(nodes.groupBy("component").agg(F.min(value).alias("least"), F.count(F.lit(1)).alias("held")))
+    total = groups.agg(F.sum("held")).first()[0] or 0
+    large = groups.where(F.col("held") * BROADCAST_COMPONENTS > total).where("held > 1").select(
+        "component", F.col("least").alias("_large"), F.lit(True).alias("_found"))
+    found = nodes.join(F.broadcast(large), "component", "left").withColumn(
+        "_lookup", F.when(F.col("_found"), F.col("node")).otherwise(F.col("component")))
+    found = found.join(groups.select(F.col("component").alias("_lookup"), "least"), "_lookup", "left")
+    return found.withColumn("smallest", F.when(F.col("_found"), F.col("_large")).otherwise(F.col("least"))).drop(
+        "_lookup", "_large", "_found", "least")

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunelake.llm.components import connected_components
+from tunelake.llm.components import connected_components, smallest_in_component
 from tunelake.llm.lineage import stored
 from tunelake.llm.word_hashes import mix
 
@@ -151,9 +151,8 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.98, sample:
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
     full = nodes.select("node", "first_id", "copies").join(links, "node", "left").join(groups, "node", "left").withColumn(
         "component", F.coalesce("component", "node"))
-    least = full.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    full = full.join(least, "component").select(
-        "node", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), "component_id")
+    full = smallest_in_component(full, "first_id").select(
+        "node", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.col("smallest").alias("component_id"))
     linked = coded.where("node is not null").select("vec_id", "node").join(full, "node").select(
         "vec_id", "n_links", "component_id", F.col("vec_id").eqNullSafe(F.col("component_id")).alias("kept"))
     rest = coded.where("node is null").select("vec_id", F.lit(0).cast("long"), "vec_id", F.lit(True))

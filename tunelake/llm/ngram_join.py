@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tunelake.llm.array_sums import chunked, summed
-from tunelake.llm.components import connected_components
+from tunelake.llm.components import connected_components, smallest_in_component
 from tunelake.llm.lineage import broadcast_if_small, durable, stored
 from tunelake.llm.word_hashes import mix, ngram_sets, row_slices
 
@@ -175,10 +175,9 @@ def ngram_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     more = durable(_similar_pairs(rest, texts, owners, ngram, t, fragments))
     labels = connected_components(labels.toDF("a", "b").union(more))
 
-    grouped = owners.join(labels, owners.key == labels.node, "left").select(
-        "key", "first_id", F.coalesce("component", "key").alias("label"))
-    smallest = grouped.groupBy("label").agg(F.min("first_id").alias("component"))
-    per_key = grouped.join(smallest, "label").select("key", "component")
+    grouped = owners.select(F.col("key").alias("node"), "first_id").join(labels, "node", "left").withColumn(
+        "component", F.coalesce("component", "node"))
+    per_key = smallest_in_component(grouped, "first_id").select(F.col("node").alias("key"), F.col("smallest").alias("component"))
     full = rows.where("key is not null").join(per_key, "key").select("id", "row_hash", "n", "component")
     return full.union(rows.where("key is null").select("id", "row_hash", "n", F.col("id").alias("component")))
 
