@@ -38,6 +38,10 @@ def test_filters_and_columns_reach_the_scan(spark):
 
 def test_top_k_per_cluster_is_limited_before_the_shuffle(spark):
     assign = spark.createDataFrame([(f"A{i}", i % 3) for i in range(30)], "artist_id string, cluster int")
-    plan = _plan(similarity.cluster_peers(assign, cap=5, max_clusters=3))
+    peers = similarity.cluster_peers(assign, cap=5)
+    plan = _plan(peers)
     assert plan.count("WindowGroupLimit") >= 2  # partial, before the exchange, and final
-    assert "BroadcastExchange" in plan
+    peers.collect()
+    ran = peers._jdf.queryExecution().executedPlan().toString()
+    final = ran[: ran.index("Initial Plan")]
+    assert "BroadcastHashJoin" in final and "SortMergeJoin" not in final  # both joins, once the sizes were measured

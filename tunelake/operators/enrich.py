@@ -27,18 +27,24 @@ def _valid_point(df: DataFrame, lat: str, lon: str) -> Column:
     return present(df, lat) & present(df, lon)
 
 
-def ring_cells(borders: DataFrame, cell: float = CELL_DEGREES) -> DataFrame:
-    """One row per (grid cell, ring) for every cell a ring's bounding box
-    touches. The border table is a fixed-size dimension (one row per ring of
-    the world's countries), so this table is small and broadcast."""
-    rings = borders.select("country", parse_ring("ring").alias("ring")).where(F.size("ring") > 0)
+def border_rings(borders: DataFrame) -> DataFrame:
+    """Each ring once: ring_id, country and its vertices. The border table is a
+    fixed-size dimension (the rings of the world's countries)."""
+    rings = borders.select("country", "ring").distinct()
+    return rings.select(F.xxhash64("country", "ring").alias("ring_id"), "country", parse_ring("ring").alias("ring")).where(
+        F.size("ring") > 0)
+
+
+def ring_cells(rings: DataFrame, cell: float = CELL_DEGREES) -> DataFrame:
+    """(ring_id, cx, cy) for every grid cell that a ring's bounding box touches;
+    the vertices stay behind, so fine grids and detailed borders stay small."""
     lons = F.transform("ring", lambda v: v["lon"])
     lats = F.transform("ring", lambda v: v["lat"])
-    boxed = rings.select("country", "ring",
+    boxed = rings.select("ring_id",
                          F.floor(F.array_min(lons) / cell).alias("x0"), F.floor(F.array_max(lons) / cell).alias("x1"),
                          F.floor(F.array_min(lats) / cell).alias("y0"), F.floor(F.array_max(lats) / cell).alias("y1"))
-    return (boxed.select("country", "ring", F.explode(F.sequence("x0", "x1")).alias("cx"), "y0", "y1")
-            .select("country", "ring", "cx", F.explode(F.sequence("y0", "y1")).alias("cy")))
+    return (boxed.select("ring_id", F.explode(F.sequence("x0", "x1")).alias("cx"), "y0", "y1")
+            .select("ring_id", "cx", F.explode(F.sequence("y0", "y1")).alias("cy")))
 
 
 def point_countries(points: DataFrame, borders: DataFrame, lat: str = "lat", lon: str = "lon",
@@ -48,7 +54,8 @@ def point_countries(points: DataFrame, borders: DataFrame, lat: str = "lat", lon
     pts = (points.select(F.col(lat).alias("lat"), F.col(lon).alias("lon"))
            .where(_valid_point(points, lat, lon)).distinct())
     keyed = pts.withColumns({"cx": F.floor(F.col("lon") / cell), "cy": F.floor(F.col("lat") / cell)})
-    cand = keyed.join(F.broadcast(ring_cells(borders, cell)), ["cx", "cy"])
+    rings = border_rings(borders)
+    cand = keyed.join(F.broadcast(ring_cells(rings, cell)), ["cx", "cy"]).join(F.broadcast(rings), "ring_id")
     hits = cand.where(point_in_ring("ring", "lat", "lon"))
     found = hits.groupBy("lat", "lon").agg(F.min("country").alias("country"))
     return pts.join(found, ["lat", "lon"], "left")

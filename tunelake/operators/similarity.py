@@ -6,9 +6,8 @@ the artist profile (names) and the parsed known lists. Cluster-level tables
 hold at most ``cap + 1`` ids per cluster: a ``row_number`` filter that Spark
 plans as a per-task group limit before the shuffle, so even a cluster holding
 a third of all artists never gathers more than ``cap + 1`` ids per task. Those
-tables have one row per cluster; when the caller states a bound on the
-number of clusters (a clustering's k) they are broadcast to the artists,
-otherwise adaptive execution picks the join and splits hot clusters. Overlap
+tables have one row per cluster; adaptive execution measures them, broadcasts
+them to the artists if they are small and otherwise splits hot clusters. Overlap
 uses an edge join, linear in the known pairs; it never builds peer lists.
 """
 
@@ -37,17 +36,6 @@ def cluster_size_mean(assign: DataFrame, cluster: str = "cluster") -> DataFrame:
                      (F.sum("n") / F.count(F.lit(1))).alias("mean_size"))
 
 
-BROADCAST_CLUSTERS = 100_000
-
-
-def _to_artists(assign: DataFrame, per_cluster: DataFrame, cluster: str, max_clusters: int | None,
-                how: str = "inner") -> DataFrame:
-    """Join per-cluster rows (at most cap + 1 ids each) to the artists; a
-    broadcast when the number of clusters is known to be small."""
-    small = max_clusters is not None and max_clusters <= BROADCAST_CLUSTERS
-    return assign.join(F.broadcast(per_cluster) if small else per_cluster, cluster, how)
-
-
 def _smallest_per_cluster(df: DataFrame, value: str, n: int, cluster: str = "cluster") -> DataFrame:
     """The n smallest values per cluster as an ascending array (bounded)."""
     w = Window.partitionBy(cluster).orderBy(F.col(value).asc())
@@ -55,27 +43,24 @@ def _smallest_per_cluster(df: DataFrame, value: str, n: int, cluster: str = "clu
     return top.groupBy(cluster).agg(F.array_sort(F.collect_list(value)).alias("__top"))
 
 
-def cluster_peers(assign: DataFrame, cap: int = 100, key: str = "artist_id", cluster: str = "cluster",
-                  max_clusters: int | None = None) -> DataFrame:
+def cluster_peers(assign: DataFrame, cap: int = 100, key: str = "artist_id", cluster: str = "cluster") -> DataFrame:
     """Per artist: its cluster, the cluster's size and up to ``cap`` peers, the
-    smallest ids of the cluster other than itself. ``max_clusters`` is a
-    known bound on the number of clusters (e.g. k)."""
+    smallest ids of the cluster other than itself."""
     tops = _smallest_per_cluster(assign, key, cap + 1, cluster)
     sizes = assign.groupBy(cluster).agg(F.count(F.lit(1)).alias("cluster_size"))
     per_cluster = tops.join(sizes, cluster)
-    joined = _to_artists(assign, per_cluster, cluster, max_clusters)
+    joined = assign.join(per_cluster, cluster)
     peers = F.slice(F.array_remove(F.col("__top"), F.col(key)), 1, cap)
     return joined.select(key, F.col(cluster).cast("int").alias("cluster"), "cluster_size", peers.alias("peers"))
 
 
 def cluster_peer_names(assign: DataFrame, names: DataFrame, cap: int = 100, key: str = "artist_id",
-                       cluster: str = "cluster", name: str = "artist_name",
-                       max_clusters: int | None = None) -> DataFrame:
+                       cluster: str = "cluster", name: str = "artist_name") -> DataFrame:
     """Per artist: the ``cap`` smallest non-null names of its cluster, its own
     included, ascending; equal names all stay."""
     named = assign.join(names.select(key, name), key)
     tops = _smallest_per_cluster(named.where(F.col(name).isNotNull()), name, cap, cluster)
-    joined = _to_artists(assign, tops, cluster, max_clusters, "left")
+    joined = assign.join(tops, cluster, "left")
     empty = F.array().cast("array<string>")
     return joined.select(key, F.coalesce(F.col("__top"), empty).alias("names"))
 

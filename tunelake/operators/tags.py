@@ -18,6 +18,7 @@ from tunelake.functions.lists import (
     parse_string_list,
 )
 from tunelake.functions.numeric import nan_to_null
+from tunelake.session import checkpoint_root
 
 
 def terms_column(songs: DataFrame, column: str = "artist_terms"):
@@ -103,14 +104,13 @@ def approx_tag_counts(songs: DataFrame, support: float = 0.01, counters: int = 5
                         ignore_index=True)
 
     summaries = term_lists.mapInPandas(summarize, "term string, cnt long, rows long, err long")
-    totals = summaries.groupBy("term").agg(F.sum("cnt").alias("cnt"), F.sum("rows").alias("rows"),
-                                           F.sum("err").alias("err"))
-    # n and E ride on the null-term row; this window spans the summed
-    # summaries only, which are bounded by the counters kept.
-    whole = Window.partitionBy()
-    with_n = totals.withColumns({"n": F.sum("rows").over(whole), "e": F.sum("err").over(whole)})
-    keep = F.col("term").isNotNull() & (F.col("cnt") >= F.col("n") * support - F.col("e"))
-    return with_n.where(keep).select("term", F.col("cnt").alias("songs_est"))
+    checkpoint_root(songs.sparkSession)
+    summaries = summaries.checkpoint()
+    # n and E ride on the rows without a term, one per task.
+    seen = summaries.where("term is null").agg(F.sum("rows").alias("n"), F.sum("err").alias("e")).first()
+    least = (seen["n"] or 0) * support - (seen["e"] or 0)
+    totals = summaries.where("term is not null").groupBy("term").agg(F.sum("cnt").alias("songs_est"))
+    return totals.where(F.col("songs_est") >= least)
 
 
 def genre_tag_agreement(songs: DataFrame) -> DataFrame:
