@@ -9,6 +9,7 @@ import tempfile
 import pytest
 
 from tunelake.operators import enrich
+from tunelake.plans import ingest
 from tunelake.sources import responses, song_files
 
 NAN = float("nan")
@@ -150,6 +151,32 @@ def test_read_inbox_and_archives(spark):
     assert members == {"m/d.h5": ("shard-1.tar.gz", 5), "m/e.h5.tmp": ("shard-1.tar.gz", 4)}
 
 
+def test_catalogue_from_raw_files_with_a_decoder(spark, inbox, tmp_path):
+    # Made-up raw files: the groups as JSON in hexadecimal digits, which only the caller's decoder reads.
+    pack = lambda groups: json.dumps(groups).encode().hex().encode()
+    unpack = lambda content: json.loads(bytes.fromhex(content.decode()))
+    rows = {r["path"]: {g: r[g] for g in song_files.GROUPS} for r in inbox.collect()}
+    files = {"a/1.h5": pack({**rows["in/a/1.h5"], "modified_at": "2026-03-01T00:00:00+00:00"}), "a/broken.h5": b"no digits"}
+    newer = pack({**rows["in/a/1.h5"], "modified_at": "2026-04-01T00:00:00.000001+00:00"})
+    os.makedirs(tmp_path / "in/a")
+    for name, content in files.items():
+        (tmp_path / "in" / name).write_bytes(content)
+    with tarfile.open(tmp_path / "in/shard.tar.gz", "w:gz") as tar:
+        for name, content in (("z/1.h5", newer), ("z/2.h5", b"")):
+            info = tarfile.TarInfo(name)
+            info.size = len(content)
+            tar.addfile(info, io.BytesIO(content))
+    (tmp_path / "in/torn.tar.gz").write_bytes((tmp_path / "in/shard.tar.gz").read_bytes()[:40])
+    borders = spark.createDataFrame(BORDERS, "country string, ring string")
+    replies = spark.createDataFrame([], "request_id long, artist_name string, fetched_at timestamp, http_status int, body string")
+    for _ in range(2):  # the second build replaces the first
+        built = ingest.build_catalog_from_inbox(str(tmp_path / "in"), borders, replies, str(tmp_path / "out"), unpack)
+    assert {(r["song_id"], r["path"], r["archive"]) for r in built.collect()} == {(s, "z/1.h5", "shard.tar.gz") for s in ("S1", "S2", "S3")}
+    assert built.count() == 3
+    rejected = {r["path"]: r["reason"] for r in spark.read.parquet(f"{tmp_path}/out/quarantine.parquet").collect()}
+    assert rejected == {"a/broken.h5": "unreadable", "z/2.h5": "unreadable", "torn.tar.gz": "extension"}
+
+
 def test_decode_binary_columns(spark):
     df = spark.createDataFrame([(bytearray("Øl".encode()), [bytearray(b"a"), None], 1)],
                                "b binary, arr array<binary>, n int")

@@ -8,9 +8,9 @@ versions into an existing catalogue by song id.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tunelake.operators import enrich
@@ -56,10 +56,6 @@ def catalog_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
     return song_files.catalog_freshness(read(spark, tables_dir, "song_files"), songs_text(spark, tables_dir))
 
 
-def write_quarantine(rejected: DataFrame, path: str) -> None:
-    rejected.write.mode("append").parquet(path)
-
-
 def song_file_quarantine(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Files that cannot be ingested, with the first failing check; written to
     a quarantine table under ``out_dir`` and read back."""
@@ -70,27 +66,50 @@ def song_file_quarantine(spark: SparkSession, tables_dir: str, out_dir: str | No
     return spark.read.parquet(path)
 
 
-def build_catalog_frame(files: DataFrame, borders: DataFrame, tag_replies: DataFrame) -> DataFrame:
-    """The enriched catalogue (lazy): newest version of every song from the
-    readable files, country from the border rings, tags from the replies."""
-    rows = song_files.catalogue_rows(files)
-    newest = song_files.latest_version(rows).drop("n_versions")
-    enriched = enrich.enrich_artist_keys(newest.drop("artist_genre"), borders, responses.artist_tags(tag_replies))
-    return enriched.withColumn("artist_location", F.col("country")).select(*SONG_COLUMN_NAMES)
+def store_catalog(files: DataFrame, borders: DataFrame, tag_replies: DataFrame, out_dir: str,
+                  keep: Sequence[str] = ()) -> DataFrame:
+    """Build the catalogue from decoded song files and write it as Parquet under
+    ``out_dir``, replacing any previous version there: the newest version of every
+    song, country from the border rings, tags from the replies. Rejected files
+    go to a quarantine table beside it. ``keep`` names columns of the winning
+    file that the catalogue holds as well.
+
+    Every file is decoded once, into a staged table. Superseded versions are
+    then found on ids and times alone, so wide rows are never sorted.
+    """
+    spark = files.sparkSession
+    own = [c for c in keep if c not in ("path", "modified_at")]
+    rows = song_files.catalogue_rows(files, own, rejected=True).withColumn("row", F.monotonically_increasing_id())
+    staged = f"{new_work_dir(spark, 'decoded-songs')}/rows"
+    rows.write.parquet(staged)
+    staged = spark.read.schema(rows.schema).parquet(staged)
+    staged.where("reason is not null").select("path", "reason", "modified_at").write.mode("overwrite").parquet(
+        f"{out_dir}/quarantine.parquet")
+
+    songs = staged.where("reason is null").drop("reason", "artist_genre")
+    newest_first = Window.partitionBy("song_id").orderBy(F.desc("modified_at"), F.desc("path"), "row")
+    versions = songs.select("song_id", "modified_at", "path", "row").withColumn("version", F.row_number().over(newest_first))
+    newest = songs.join(versions.where("version > 1").select("row"), "row", "left_anti")
+    enriched = enrich.enrich_artist_keys(newest, borders, responses.artist_tags(tag_replies))
+    path = f"{out_dir}/songs.parquet"
+    catalog.write_catalog(enriched.withColumn("artist_location", F.col("country")).select(*SONG_COLUMN_NAMES, *keep), path)
+    return spark.read.parquet(path)
 
 
 def build_catalog(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Build the catalogue from the inbox and write it as Parquet, replacing
-    any previous version at that place; rejected files go to a quarantine
-    table beside it."""
-    out_dir = out_dir or new_work_dir(spark, "catalog")
-    files = read(spark, tables_dir, "song_files")
-    song_files.song_file_quarantine(files).write.mode("overwrite").parquet(f"{out_dir}/quarantine.parquet")
-    cat = build_catalog_frame(files, read(spark, tables_dir, "country_borders"),
-                              read(spark, tables_dir, "tag_responses"))
-    path = f"{out_dir}/songs.parquet"
-    catalog.write_catalog(cat, path)
-    return spark.read.parquet(path)
+    """Build the catalogue from the inbox table (see ``store_catalog``)."""
+    return store_catalog(read(spark, tables_dir, "song_files"), read(spark, tables_dir, "country_borders"),
+                         read(spark, tables_dir, "tag_responses"), out_dir or new_work_dir(spark, "catalog"))
+
+
+def build_catalog_from_inbox(inbox: str, borders: DataFrame, tag_replies: DataFrame, out_dir: str,
+                             decoder: Callable[[bytes], dict] = song_files.json_groups) -> DataFrame:
+    """Build the catalogue straight from a folder of raw files: loose song files
+    and tar.gz shards at any depth, decoded by ``decoder``. The catalogue also
+    holds the path and archive each song came from."""
+    spark = borders.sparkSession
+    raw = song_files.read_inbox(spark, inbox).union(song_files.read_archives(spark, inbox))
+    return store_catalog(song_files.decode_files(raw, decoder), borders, tag_replies, out_dir, keep=("path", "archive"))
 
 
 UPSERT_COLUMNS = ["song_id", "artist_id", "title", "duration", "tempo", "loudness", "year"]

@@ -63,6 +63,12 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return path
 
 
+def file_system(spark: SparkSession, path: str):
+    """(Hadoop file system, path object) of a path in any store Spark can read."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), found
+
+
 def run_concurrently(fn, items, workers: int = 4) -> list:
     """Run independent Spark jobs (model fits, scores) from a few driver
     threads, so small jobs overlap on the cluster; results keep the order of

@@ -4,8 +4,9 @@ A song file holds three groups (metadata, analysis, musicbrainz). Each group
 has a list of per-song records and flat arrays shared by its songs; song i
 owns a flat array from its offset up to song i+1's offset (the last song
 takes the rest). Files arrive as rows of a table with each group's decoded
-content as JSON text; ``read_inbox`` and ``read_archives`` produce such rows
-from a folder of files or tar.gz shards.
+content as JSON text; ``read_inbox`` and ``read_archives`` read a folder of
+files or tar.gz shards, and ``decode_files`` turns their content into such rows
+with any decoder.
 
 Everything here is column expressions over one row per file: ``from_json``
 with the declared group schemas, checks with higher-order functions, and
@@ -15,13 +16,19 @@ all tasks without a shuffle until songs are grouped by id.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
+import tarfile
+import zlib
+from collections.abc import Callable, Iterator, Sequence
+from datetime import datetime, timedelta, timezone
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunelake.functions.json import parse_json_object
 from tunelake.schema import GROUP_SCHEMAS, RAGGED_FIELDS
+from tunelake.session import file_system
 
 SONG_EXTENSION = ".h5"
 GROUPS = ["metadata", "analysis", "musicbrainz"]
@@ -48,44 +55,108 @@ def archive_member_listing(files: DataFrame, extension: str = SONG_EXTENSION) ->
 
 def read_inbox(spark: SparkSession, root: str, extension: str = SONG_EXTENSION) -> DataFrame:
     """Every file under ``root`` at any depth whose name ends in the extension,
-    as (path, archive, modified_at, size_bytes, content). Spark's binary file
-    source packs many small files into each task."""
+    as (path below root, archive, modified_at, size_bytes, content). Spark's
+    binary file source packs many small files into each task."""
     raw = (spark.read.format("binaryFile")
            .option("recursiveFileLookup", "true")
            .option("pathGlobFilter", f"*{extension}")
            .load(root))
-    return raw.select(F.col("path"), F.lit(None).cast("string").alias("archive"),
+    fs, folder = file_system(spark, root)
+    above = f"{fs.makeQualified(folder).toString().rstrip('/')}/"
+    below = F.when(F.startswith("path", F.lit(above)), F.substr("path", F.lit(len(above) + 1))).otherwise(F.col("path"))
+    return raw.select(below.alias("path"), F.lit(None).cast("string").alias("archive"),
                       F.col("modificationTime").alias("modified_at"), F.col("length").alias("size_bytes"),
                       F.col("content"))
 
 
+#: Bytes of unpacked members that a task gathers before it hands them on.
+MEMBER_BYTES = 16 << 20
+
+
 def read_archives(spark: SparkSession, root: str) -> DataFrame:
     """Members of the tar.gz shards under ``root`` as rows of (path, archive,
-    modified_at, size_bytes, content); shards are expanded in parallel,
-    one task per shard file, without extracting anything to disk."""
-    import io
-    import tarfile
-
-    import pandas as pd
+    modified_at, size_bytes, content).
 
+    Shards are expanded in parallel, member by member, without extracting
+    anything to disk. A shard that breaks off gives the members before the
+    break and one row without content that is named like the shard.
+    """
     shards = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
               .option("pathGlobFilter", "*.tar.gz").load(root).select("path", "content"))
-
-    def expand(batches):
-        for pdf in batches:
-            rows = []
-            for shard, blob in zip(pdf["path"], pdf["content"]):
-                with tarfile.open(fileobj=io.BytesIO(blob), mode="r:gz") as tar:
-                    for member in tar.getmembers():
-                        if not member.isfile():
-                            continue
-                        data = tar.extractfile(member).read()
-                        rows.append((member.name, shard.rsplit("/", 1)[-1],
-                                     pd.Timestamp(member.mtime, unit="s", tz="UTC"), len(data), data))
-            yield pd.DataFrame(rows, columns=["path", "archive", "modified_at", "size_bytes", "content"])
-
-    return shards.mapInPandas(expand, "path string, archive string, modified_at timestamp, "
-                                      "size_bytes long, content binary")
+    names = ["path", "archive", "modified_us", "size_bytes", "content"]
+    types = [pa.string(), pa.string(), pa.int64(), pa.int64(), pa.binary()]
+
+    def members(shard: str, packed: pa.Buffer) -> Iterator[tuple]:
+        try:
+            with tarfile.open(fileobj=pa.BufferReader(packed), mode="r|gz") as tar:
+                for member in tar:
+                    if member.isfile():
+                        yield member.name, shard, int(member.mtime * 1_000_000), member.size, tar.extractfile(member).read()
+        except (tarfile.TarError, EOFError, OSError, zlib.error):
+            yield shard, shard, None, None, None
+
+    def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for path, content in zip(batch.column("path"), batch.column("content"), strict=True):
+                rows, held = [], 0
+                for row in members(path.as_py().rsplit("/", 1)[-1], content.as_buffer()):
+                    rows.append(row)
+                    held += row[3] or 0
+                    if held >= MEMBER_BYTES:
+                        yield _record_batch(rows, names, types)
+                        rows, held = [], 0
+                if rows:
+                    yield _record_batch(rows, names, types)
+
+    found = shards.mapInArrow(expand, "path string, archive string, modified_us long, size_bytes long, content binary")
+    return found.select("path", "archive", F.timestamp_micros("modified_us").alias("modified_at"), "size_bytes", "content")
+
+
+def _record_batch(rows: list[tuple], names: list[str], types: list[pa.DataType]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)], names)
+
+
+def json_groups(content: bytes) -> dict:
+    """Decoder of song files that are JSON objects holding the three groups."""
+    return json.loads(content)
+
+
+def decode_files(raw: DataFrame, decoder: Callable[[bytes], dict] = json_groups) -> DataFrame:
+    """Turn raw files (as of ``read_inbox`` and ``read_archives``) into rows with
+    the three groups as JSON text.
+
+    ``decoder`` gets a file's bytes and returns its groups by name, each as JSON
+    text or as lists and dicts. It may add ``modified_at`` (ISO text with an
+    offset), which then counts instead of the file's own time. Files that it
+    cannot read have no groups, so the checks put them into quarantine.
+    """
+    names = ["path", "archive", "modified_us", "size_bytes", *GROUPS]
+    types = [pa.string(), pa.string(), pa.int64(), pa.int64(), *[pa.string()] * len(GROUPS)]
+
+    def decode(content: pa.Scalar) -> tuple:
+        try:
+            found = decoder(content.as_py()) if content.is_valid else {}
+            time = found.get("modified_at")
+            micros = time and (datetime.fromisoformat(time) - datetime.fromtimestamp(0, timezone.utc)) // timedelta(microseconds=1)
+            return micros, *[g if g is None or isinstance(g, str) else json.dumps(g) for g in map(found.get, GROUPS)]
+        except Exception:  # whatever a caller's decoder raises concerns this file alone
+            return None, *[None] * len(GROUPS)
+
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, 100):
+                part = batch.slice(start, 100)
+                own = [part.column(n).to_pylist() for n in names[:4]]
+                rows = []
+                for path, archive, micros, size, content in zip(*own, part.column("content"), strict=True):
+                    time, *groups = decode(content)
+                    rows.append((path, archive, micros if time is None else time, size, *groups))
+                yield _record_batch(rows, names, types)
+
+    timed = raw.select("path", "archive", F.unix_micros("modified_at").alias("modified_us"), "size_bytes", "content")
+    found = timed.mapInArrow(fill, "path string, archive string, modified_us long, size_bytes long, "
+                                   + ", ".join(f"{g} string" for g in GROUPS))
+    return found.withColumn("modified_us", F.timestamp_micros("modified_us")).withColumnRenamed("modified_us", "modified_at")
 
 
 # --- decoding and checks -------------------------------------------------
@@ -155,13 +226,16 @@ def ragged_slice(group: str, idx: str, array: str, i: Column) -> Column:
     return F.when(values.isNotNull(), F.slice(values, start + 1, F.greatest(stop - start, F.lit(0))))
 
 
-def readable_songs(files: DataFrame, arrays: dict[str, tuple[str, str, str]] | None = None) -> DataFrame:
+def readable_songs(files: DataFrame, arrays: dict[str, tuple[str, str, str]] | None = None,
+                   keep: Sequence[str] = (), rejected: bool = False) -> DataFrame:
     """One row per song of each readable file: path, modified_at, song_index,
     n_songs and the three groups' records (``m``, ``a``, ``b``).
 
     ``arrays`` names the flat arrays to slice, as column: (group, offset field,
     array). A song carries only its own slices, so a file with many songs costs
-    no more per song than one with few.
+    no more per song than one with few. ``keep`` names further columns of the
+    file. With ``rejected``, a file that fails the checks gives one row without
+    a song, and ``reason`` says why; a job then decodes each file only once.
     """
     n = F.size("g_metadata.songs")
 
@@ -172,8 +246,11 @@ def readable_songs(files: DataFrame, arrays: dict[str, tuple[str, str, str]] | N
 
     # Only a readable file's songs are emitted (a null array emits nothing), so
     # no filter on ``reason`` is pushed into the decoding.
-    songs = F.when(F.col("reason").isNull() & (n > 0), F.transform(F.sequence(F.lit(0), n - 1), song))
-    return checked_files(files).select("path", "modified_at", F.inline(songs))
+    places = F.when(F.col("reason").isNull() & (n > 0), F.sequence(F.lit(0), n - 1))
+    if rejected:
+        places = places.when(F.col("reason").isNotNull(), F.array(F.lit(None).cast("int")))
+        keep = (*keep, "reason")
+    return checked_files(files).select("path", "modified_at", *keep, F.inline(F.transform(places, song)))
 
 
 def song_rows(files: DataFrame) -> DataFrame:
@@ -233,16 +310,17 @@ def ragged_unpack(files: DataFrame) -> DataFrame:
                         F.get("artist_terms_weight", F.col("pos")).alias("weight"))
 
 
-def catalogue_rows(files: DataFrame) -> DataFrame:
+def catalogue_rows(files: DataFrame, keep: Sequence[str] = (), rejected: bool = False) -> DataFrame:
     """Readable songs in the catalogue's 26-column layout (file values, NaN
-    coordinates as null), plus ``path`` and ``modified_at`` of their file."""
+    coordinates as null), plus ``path`` and ``modified_at`` of their file and the
+    columns that ``keep`` and ``rejected`` add (see ``readable_songs``)."""
     s = readable_songs(files, {
         "similar_artists": ("metadata", "idx_similar_artists", "similar_artists"),
         "artist_terms": ("metadata", "idx_artist_terms", "artist_terms"),
         "artist_terms_freq": ("metadata", "idx_artist_terms", "artist_terms_freq"),
         "artist_terms_weight": ("metadata", "idx_artist_terms", "artist_terms_weight"),
         "beats_start": ("analysis", "idx_beats_start", "beats_start"),
-        "beats_confidence": ("analysis", "idx_beats_confidence", "beats_confidence")})
+        "beats_confidence": ("analysis", "idx_beats_confidence", "beats_confidence")}, keep, rejected)
 
     def nan_null(c: Column) -> Column:
         return F.when(~F.isnan(c), c)
@@ -267,7 +345,7 @@ def catalogue_rows(files: DataFrame) -> DataFrame:
         F.col("a.mode").alias("mode"), F.col("a.mode_confidence").alias("mode_confidence"),
         F.col("a.tempo").alias("tempo"), F.col("b.year").alias("year"),
         F.lit(None).cast("array<string>").alias("artist_genre"),
-        "path", "modified_at",
+        "path", "modified_at", *keep, *(["reason"] if rejected else []),
     )
 
 

@@ -1,14 +1,13 @@
 """Incremental jobs on Structured Streaming.
 
-Each reads a folder of arriving Parquet files as a stream, keeps its
-progress and aggregation state in a checkpoint, and writes results with
-``foreachBatch`` into a versioned table (see ``tables``). Results do not
-depend on how files are split into micro-batches or on stops and restarts:
+Each reads a folder of arriving Parquet files as a stream, keeps its progress in
+a checkpoint, and writes with ``foreachBatch`` what a micro-batch adds (see
+``tables``). Results do not depend on how files are split into micro-batches or
+on stops and restarts:
 
-* per-key "latest wins" state is a streaming ``max_by`` aggregation, so an
-  older reply or file arriving late never replaces a newer one;
-* per-day counts are a streaming aggregation without a watermark, so a late
-  file still updates its own day (days are few, so the state stays small).
+* the newest reply or file version per key wins, whenever it arrives, so a late
+  older one never replaces it;
+* counts per day are sums over batches, so a late file still counts on its day.
 
 ``run_*`` functions start a query and return its handle; the ``streaming_*``
 functions run one to completion over what is present (``availableNow``) and
@@ -21,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunelake.schema import SONG_FILES_SCHEMA, TAG_RESPONSES_SCHEMA
-from tunelake.session import new_work_dir
+from tunelake.session import file_system, new_work_dir
 from tunelake.sources import responses, song_files
 from tunelake.streaming import tables
 
@@ -37,34 +36,33 @@ def stream_files(spark: SparkSession, folder: str, schema, glob: str = "*.parque
     return reader.parquet(folder)
 
 
-def _start(df: DataFrame, sink, checkpoint: str, mode: str, available_now: bool, name: str | None):
-    writer = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(sink)
-    if name:
-        writer = writer.queryName(name)
+def _start(df: DataFrame, sink, checkpoint: str, available_now: bool):
+    writer = df.writeStream.option("checkpointLocation", checkpoint).foreachBatch(sink)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
 
 # --- artist tags ---------------------------------------------------------
 
-def tag_state(replies: DataFrame) -> DataFrame:
-    """Streaming latest usable reply per exact artist name."""
-    usable = responses.usable_tag_replies(replies)
+def newest_tags(replies: DataFrame) -> DataFrame:
+    """Latest usable reply per exact artist name (ties: highest request id)."""
     order = F.struct("fetched_at", "request_id")
-    return (usable.groupBy("artist_name")
-            .agg(F.max_by(F.struct("tags", "fetched_at"), order).alias("r"))
-            .select("artist_name", "r.tags", "r.fetched_at"))
+    return (replies.groupBy("artist_name")
+            .agg(F.max_by(F.struct("tags", "fetched_at", "request_id"), order).alias("r"))
+            .select("artist_name", "r.*"))
 
 
 def run_tag_refresh(spark: SparkSession, folder: str, table: str, checkpoint: str, glob: str = "*.parquet",
                     max_files_per_trigger: int | None = None, available_now: bool = True):
     """Keep the artist-to-tags dimension at ``table`` current as replies land."""
     replies = stream_files(spark, folder, TAG_RESPONSES_SCHEMA, glob, max_files_per_trigger)
+    dimension = tables.ChangeTable(table, newest_tags)
+    return _start(responses.usable_tag_replies(replies), dimension.write, checkpoint, available_now)
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        tables.upsert_version(spark, batch, table, "artist_name", batch_id)
 
-    return _start(tag_state(replies), sink, checkpoint, "update", available_now, None)
+def read_tags(spark: SparkSession, table: str) -> DataFrame:
+    """The artist-to-tags dimension as of now."""
+    return tables.read_table(spark, table, newest_tags).drop("request_id")
 
 
 # --- daily arrivals ------------------------------------------------------
@@ -72,6 +70,11 @@ def run_tag_refresh(spark: SparkSession, folder: str, table: str, checkpoint: st
 def arrival_counts(files: DataFrame) -> DataFrame:
     """Files, readable files and their songs per UTC day of modification.
     Readable here: '.h5' path, three groups present, equal song counts."""
+    return daily_sums(arrivals(files))
+
+
+def arrivals(files: DataFrame) -> DataFrame:
+    """What each file adds to the counts of its day."""
     checked = song_files.decode_groups(files)
     counts = [F.size(F.col(f"g_{g}.songs")) for g in song_files.GROUPS]
     readable = (F.col("path").endswith(song_files.SONG_EXTENSION)
@@ -81,38 +84,36 @@ def arrival_counts(files: DataFrame) -> DataFrame:
                 & (counts[0] == counts[1]) & (counts[0] == counts[2]))
     # The UTC calendar day, whatever the session's time zone.
     day = F.date_from_unix_date(F.floor(F.unix_micros("modified_at") / 86_400_000_000).cast("int"))
-    return (checked.withColumns({"day": day, "__ok": F.coalesce(readable, F.lit(False))})
-            .groupBy("day").agg(
-                F.count(F.lit(1)).alias("files"),
-                F.count_if("__ok").alias("readable_files"),
-                F.coalesce(F.sum(F.when(F.col("__ok"), counts[0])), F.lit(0)).cast("long").alias("songs")))
+    return checked.select(day.alias("day"), F.lit(1).cast("long").alias("files"),
+                          F.when(readable, 1).otherwise(0).cast("long").alias("readable_files"),
+                          F.when(readable, counts[0]).otherwise(0).cast("long").alias("songs"))
+
+
+def daily_sums(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("day").agg(*[F.sum(c).alias(c) for c in ("files", "readable_files", "songs")])
 
 
 def run_daily_arrivals(spark: SparkSession, folder: str, table: str, checkpoint: str, glob: str = "*.parquet",
                        max_files_per_trigger: int | None = None, available_now: bool = True):
+    """Keep the counts per day at ``table`` current as song files land."""
     files = stream_files(spark, folder, SONG_FILES_SCHEMA, glob, max_files_per_trigger)
+    return _start(arrivals(files), tables.ChangeTable(table, daily_sums).write, checkpoint, available_now)
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        tables.upsert_version(spark, batch, table, "day", batch_id)
 
-    return _start(arrival_counts(files), sink, checkpoint, "update", available_now, None)
+def read_arrivals(spark: SparkSession, table: str) -> DataFrame:
+    """The counts per day as of now."""
+    return tables.read_table(spark, table, daily_sums)
 
 
 # --- song ingest ---------------------------------------------------------
 
-def song_state(files: DataFrame) -> DataFrame:
-    """Streaming newest version per song id (latest file, then greatest path)
-    with the number of readable songs carrying the id."""
-    checked = song_files.readable_songs(files)
-    songs = checked.select(
-        F.col("m.song_id").alias("song_id"), "path", "modified_at",
-        F.col("m.artist_id").alias("artist_id"), F.col("m.title").alias("title"),
-        F.col("a.duration").alias("duration"), F.col("a.tempo").alias("tempo"),
-        F.col("a.loudness").alias("loudness"), F.col("b.year").alias("year"))
-    order = F.struct("modified_at", "path")
-    return (songs.groupBy("song_id")
-            .agg(F.max_by(F.struct(*CATALOG_COLUMNS), order).alias("r"), F.count(F.lit(1)).alias("n_versions"))
-            .select("song_id", *[F.col(f"r.{c}").alias(c) for c in CATALOG_COLUMNS], "n_versions"))
+def newest_songs(versions: DataFrame) -> DataFrame:
+    """Newest version per song id (latest file, then greatest path) with the
+    number of readable songs carrying the id."""
+    return (versions.groupBy("song_id")
+            .agg(F.max_by(F.struct(*CATALOG_COLUMNS), F.struct("modified_at", "path")).alias("r"),
+                 F.sum("n_versions").alias("n_versions"))
+            .select("song_id", "r.*", "n_versions"))
 
 
 def run_song_ingest(spark: SparkSession, folder: str, table: str, quarantine: str, checkpoint: str,
@@ -121,18 +122,28 @@ def run_song_ingest(spark: SparkSession, folder: str, table: str, quarantine: st
     """Ingest landing song files: upsert the newest version of each song into
     ``table`` and log unreadable files (with the reason) in ``quarantine``."""
     files = stream_files(spark, folder, SONG_FILES_SCHEMA, glob, max_files_per_trigger)
-    state = song_state(files)
-    rejected = song_files.song_file_quarantine(files)
+    catalogue = tables.ChangeTable(table, newest_songs)
+    songs = song_files.readable_songs(files, rejected=True).select(
+        F.col("m.song_id").alias("song_id"), "path", "modified_at",
+        F.col("m.artist_id").alias("artist_id"), F.col("m.title").alias("title"),
+        F.col("a.duration").alias("duration"), F.col("a.tempo").alias("tempo"),
+        F.col("a.loudness").alias("loudness"), F.col("b.year").alias("year"),
+        F.lit(1).cast("long").alias("n_versions"), "reason")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        tables.upsert_version(spark, batch, table, "song_id", batch_id)
+        batch.persist()  # both tables come from one decoding
+        try:
+            catalogue.write(batch.where("reason is null").drop("reason"), batch_id)
+            tables.append_batch(batch.where("reason is not null").select("path", "reason", "modified_at"), quarantine, batch_id)
+        finally:
+            batch.unpersist()
+
+    return _start(songs, sink, checkpoint, available_now)
 
-    def quarantine_sink(batch: DataFrame, batch_id: int) -> None:
-        tables.append_batch(batch, quarantine, batch_id)
 
-    q1 = _start(state, sink, f"{checkpoint}/songs", "update", available_now, None)
-    q2 = _start(rejected, quarantine_sink, f"{checkpoint}/quarantine", "append", available_now, None)
-    return q1, q2
+def read_songs(spark: SparkSession, table: str) -> DataFrame:
+    """The newest version of every song as of now."""
+    return tables.read_table(spark, table, newest_songs)
 
 
 # --- one-shot runs over a folder of tables ---------------------------------
@@ -140,7 +151,7 @@ def run_song_ingest(spark: SparkSession, folder: str, table: str, quarantine: st
 def _table_files(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, str]:
     """(folder, glob) of a table's files, be it one file or a folder of part files."""
     path = f"{tables_dir.rstrip('/')}/{name}.parquet"
-    fs, p = tables.file_system(spark, path)
+    fs, p = file_system(spark, path)
     return (path, "*.parquet") if fs.getFileStatus(p).isDirectory() else (tables_dir, f"{name}.parquet")
 
 
@@ -150,7 +161,7 @@ def streaming_tag_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder, glob = _table_files(spark, tables_dir, "tag_responses")
     q = run_tag_refresh(spark, folder, f"{work}/dimension", f"{work}/checkpoint", glob)
     q.awaitTermination()
-    return tables.read_version(spark, f"{work}/dimension")
+    return read_tags(spark, f"{work}/dimension")
 
 
 def streaming_daily_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -159,17 +170,16 @@ def streaming_daily_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder, glob = _table_files(spark, tables_dir, "song_files")
     q = run_daily_arrivals(spark, folder, f"{work}/days", f"{work}/checkpoint", glob)
     q.awaitTermination()
-    return tables.read_version(spark, f"{work}/days")
+    return read_arrivals(spark, f"{work}/days")
 
 
 def streaming_song_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the song ingest over the inbox table and return the catalogue."""
     work = new_work_dir(spark, "ingest")
     folder, glob = _table_files(spark, tables_dir, "song_files")
-    q1, q2 = run_song_ingest(spark, folder, f"{work}/catalog", f"{work}/quarantine", f"{work}/checkpoint", glob)
-    q1.awaitTermination()
-    q2.awaitTermination()
-    return tables.read_version(spark, f"{work}/catalog")
+    q = run_song_ingest(spark, folder, f"{work}/catalog", f"{work}/quarantine", f"{work}/checkpoint", glob)
+    q.awaitTermination()
+    return read_songs(spark, f"{work}/catalog")
 
 
 # Expected-result SQL (DuckDB) over a view "song_files": the final state after all
