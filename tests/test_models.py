@@ -95,3 +95,64 @@ def test_auto_playlists_follow_the_best_fit(spark):
     model = clustering.fit_kmeans(points, M.SONG_Z, k, 1)
     member = {(r["song_id"], r["cluster"]) for r in clustering.assign_clusters(model, points, M.SONG_Z).collect()}
     assert all((r["song_id"], r["cluster"]) in member for r in rows)
+
+
+def _nearest_share(x: np.ndarray, labels: np.ndarray) -> float:
+    """Share of points that are no farther from their own centre than from any other."""
+    ids = sorted(set(labels))
+    centres = np.array([x[labels == j].mean(0) for j in ids])
+    d = ((x[:, None, :] - centres[None]) ** 2).sum(-1)
+    own = d[np.arange(len(x)), [ids.index(v) for v in labels]]
+    return float((own <= d.min(1) + 1e-9).mean())
+
+
+def _best_cost(x: np.ndarray, k: int, starts: int = 20) -> float:
+    """Least within-cluster sum of squares of Lloyd's algorithm over several starts."""
+    rng, costs = np.random.default_rng(0), []
+    for _ in range(starts):
+        centres = x[rng.choice(len(x), k, replace=False)]
+        for _ in range(60):
+            labels = ((x[:, None, :] - centres[None]) ** 2).sum(-1).argmin(1)
+            centres = np.array([x[labels == j].mean(0) if (labels == j).any() else centres[j] for j in range(k)])
+        costs.append(((x - centres[labels]) ** 2).sum())
+    return float(min(costs))
+
+
+def test_song_clusters_cost_little_more_than_the_best_of_many_starts(spark):
+    folder = data_dir("sf0.1")
+    centres = M.cluster_centers(spark, folder).toPandas()
+    points = M.song_points(spark, folder).select(*M.SONG_Z).toPandas().to_numpy()
+    assert centres["size"].sum() == len(points) and len(centres) <= 5
+    z = centres[features.CLUSTER_FEATURES].to_numpy()
+    sizes = centres["size"].to_numpy()
+    assert np.allclose(sizes @ z / len(points), 0, atol=1e-9)
+    # Total squares less those between centres are the squares within clusters.
+    within = (points ** 2).sum() - (sizes[:, None] * z ** 2).sum()
+    assert within <= 1.05 * _best_cost(points, 5)
+
+
+def test_artist_clusters_and_sweep(spark):
+    folder = data_dir("sf0.1")
+    points = M.artist_points(spark.read.parquet(f"{folder}/songs.parquet")).select("artist_id", *M.ARTIST_Z).toPandas()
+    first = M.artist_kmeans(spark, folder).toPandas()
+    assert sorted(first["artist_id"]) == sorted(points["artist_id"]) and first["cluster"].between(0, 9).all()
+    both = points.merge(first, on="artist_id")
+    assert _nearest_share(both[M.ARTIST_Z].to_numpy(), both["cluster"].to_numpy()) >= 0.99
+    again = M.artist_kmeans(spark, folder).toPandas()
+    assert first.sort_values("artist_id").values.tolist() == again.sort_values("artist_id").values.tolist()
+    for r in M.artist_similarity_sweep(spark, folder, ks=(5, 20)).collect():
+        assert r["mean_size"] >= len(points) / r["k"] - 1e-9
+        assert -1 <= r["silhouette"] <= 1 and 0 <= r["mean_overlap"] <= r["max_overlap"] <= 100
+
+
+def test_all_classifiers_beat_the_majority(spark):
+    folder = data_dir("sf0.1")
+    compared = {r["model"]: r for r in M.genre_classifier_comparison(spark, folder).collect()}
+    assert set(compared) == {"perceptron", "decision_tree", "random_forest"}
+    assert len({(r["test_rows"], r["majority_share"]) for r in compared.values()}) == 1
+    assert all(r["majority_share"] < r["test_accuracy"] <= 1 for r in compared.values())
+    for name, job in (("perceptron", M.mlp_genre_classifier), ("random_forest", M.forest_genre_classifier)):
+        scored = classify.accuracy(job(spark, folder)).first()
+        assert scored["rows"] == compared[name]["test_rows"] and scored["accuracy"] > compared[name]["majority_share"]
+    crossed = M.forest_cross_validation(spark, folder).first()
+    assert 0 <= crossed["cv_accuracy"] <= 1 and crossed["majority_share"] < crossed["test_accuracy"] <= 1

@@ -29,6 +29,13 @@ def cluster_members(assign: DataFrame, key: str = "artist_id", cluster: str = "c
     )
 
 
+def cluster_membership(assign: DataFrame, key: str = "artist_id", cluster: str = "cluster") -> DataFrame:
+    """One row per member with the size of its cluster; unlike ``cluster_members``
+    it holds clusters of any size."""
+    sizes = assign.groupBy(cluster).agg(F.count(F.lit(1)).alias("size"))
+    return assign.select(cluster, key).join(sizes, cluster)
+
+
 def cluster_size_mean(assign: DataFrame, cluster: str = "cluster") -> DataFrame:
     """Number of non-empty clusters and mean members per cluster."""
     sizes = assign.groupBy(cluster).agg(F.count(F.lit(1)).alias("n"))

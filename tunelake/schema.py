@@ -89,6 +89,12 @@ ANALYSIS_SONG = _struct([
     ("track_id", S),
     ("idx_beats_start", I), ("idx_beats_confidence", I),
     ("idx_sections_start", I), ("idx_sections_confidence", I),
+    ("idx_bars_start", I), ("idx_bars_confidence", I),
+    ("idx_tatums_start", I), ("idx_tatums_confidence", I),
+    ("idx_segments_start", I), ("idx_segments_confidence", I),
+    ("idx_segments_pitches", I), ("idx_segments_timbre", I),
+    ("idx_segments_loudness_start", I), ("idx_segments_loudness_max", I),
+    ("idx_segments_loudness_max_time", I),
 ])
 MUSICBRAINZ_SONG = _struct([("year", I), ("idx_artist_mbtags", I)])
 
@@ -101,6 +107,12 @@ ANALYSIS_SCHEMA = _struct([
     ("songs", T.ArrayType(ANALYSIS_SONG)),
     ("beats_start", ARR_D), ("beats_confidence", ARR_D),
     ("sections_start", ARR_D), ("sections_confidence", ARR_D),
+    ("bars_start", ARR_D), ("bars_confidence", ARR_D),
+    ("tatums_start", ARR_D), ("tatums_confidence", ARR_D),
+    ("segments_start", ARR_D), ("segments_confidence", ARR_D),
+    ("segments_pitches", T.ArrayType(ARR_D)), ("segments_timbre", T.ArrayType(ARR_D)),
+    ("segments_loudness_start", ARR_D), ("segments_loudness_max", ARR_D),
+    ("segments_loudness_max_time", ARR_D),
 ])
 MUSICBRAINZ_SCHEMA = _struct([
     ("songs", T.ArrayType(MUSICBRAINZ_SONG)),
@@ -118,6 +130,11 @@ RAGGED_FIELDS = [
     ("analysis", "idx_sections_confidence", ["sections_confidence"]),
     ("musicbrainz", "idx_artist_mbtags", ["artist_mbtags", "artist_mbtags_count"]),
 ]
+# Fine-grained analysis arrays, which a file may leave out. Each has an offset
+# of its own.
+OPTIONAL_RAGGED_FIELDS = [("analysis", f"idx_{name}", [name]) for name in (
+    "bars_start", "bars_confidence", "tatums_start", "tatums_confidence", "segments_start", "segments_confidence",
+    "segments_pitches", "segments_timbre", "segments_loudness_start", "segments_loudness_max", "segments_loudness_max_time")]
 GROUP_SCHEMAS = {
     "metadata": METADATA_SCHEMA,
     "analysis": ANALYSIS_SCHEMA,

@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunelake.functions.json import parse_json_object
-from tunelake.schema import GROUP_SCHEMAS, RAGGED_FIELDS
+from tunelake.schema import GROUP_SCHEMAS, OPTIONAL_RAGGED_FIELDS, RAGGED_FIELDS
 from tunelake.session import file_system
 
 SONG_EXTENSION = ".h5"
@@ -191,6 +191,8 @@ def check_files(decoded: DataFrame, extension: str = SONG_EXTENSION) -> DataFram
     offsets_ok = F.lit(True)
     for group, idx, arrays in RAGGED_FIELDS:
         offsets_ok = offsets_ok & _offsets_ok(group, idx, arrays[0])
+    for group, idx, arrays in OPTIONAL_RAGGED_FIELDS:
+        offsets_ok = offsets_ok & (F.col(f"g_{group}.{arrays[0]}").isNull() | _offsets_ok(group, idx, arrays[0]))
     any_missing = F.lit(False)
     for g in GROUPS:
         any_missing = any_missing | F.col(f"g_{g}").isNull()
@@ -274,7 +276,7 @@ def song_file_fields(files: DataFrame, fields: Sequence[str]) -> DataFrame:
     """path, song_index, song_id and the named fields, one row per song of each
     readable file. A field is a single value of a song's record in any of the
     groups, or a flat array, of which the song gets its own slice."""
-    arrays = {a: (group, idx, a) for group, idx, names in RAGGED_FIELDS for a in names}
+    arrays = {a: (group, idx, a) for group, idx, names in RAGGED_FIELDS + OPTIONAL_RAGGED_FIELDS for a in names}
     records = {"m": "metadata", "a": "analysis", "b": "musicbrainz"}
     values = {name: f"{record}.{name}" for record, group in records.items()
               for name in GROUP_SCHEMAS[group]["songs"].dataType.elementType.names}
@@ -286,6 +288,24 @@ def song_file_fields(files: DataFrame, fields: Sequence[str]) -> DataFrame:
                     *[F.col(f if f in arrays else values[f]).alias(f) for f in fields if f != "song_id"])
 
 
+def song_timbre_profile(files: DataFrame) -> DataFrame:
+    """Per song of each readable file: the number of its segments, bars and
+    tatums, and the mean of each of the 12 pitches and timbre values over its
+    segments (null without segments)."""
+    s = song_file_fields(files, ["segments_start", "bars_start", "tatums_start", "segments_pitches", "segments_timbre"])
+
+    def items(name: str) -> Column:
+        return F.coalesce(F.size(name), F.lit(0)).cast("long")
+
+    def means(name: str) -> Column:
+        total = F.aggregate(name, F.array_repeat(F.lit(0.0), 12), lambda so_far, one: F.zip_with(so_far, one, lambda a, b: a + b))
+        return F.when(F.size(name) > 0, F.transform(total, lambda x: x / F.size(name)))
+
+    return s.select("path", "song_index", "song_id", items("segments_start").alias("segments"), items("bars_start").alias("bars"),
+                    items("tatums_start").alias("tatums"), means("segments_pitches").alias("avg_pitches"),
+                    means("segments_timbre").alias("avg_timbre"))
+
+
 def catalog_freshness(files: DataFrame, songs: DataFrame) -> DataFrame:
     """Per arrival day, the songs of the catalogue whose newest file version
     arrived that day. The day comes from the file's path; without one it is null."""
