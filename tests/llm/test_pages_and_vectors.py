@@ -31,6 +31,14 @@ def test_repeated_branches_of_a_site_are_removed(spark):
     assert extract_main_text(spark.createDataFrame([], PAGES)).count() == 0
 
 
+def test_repeated_notices_inside_articles_are_removed(spark):
+    body = "<article><h1>Day {0}</h1><p>Report {0} of the day</p><p>Read our magazine</p></article>"
+    rows = [(i, "http://h.example/x", body.format(i)) for i in range(20)] + [(50 + i, None, body.format(7)) for i in range(20)]
+    found = {r["page_id"]: r["text"] for r in extract_main_text(spark.createDataFrame(rows, PAGES)).collect()}
+    assert found[3] == "Day 3\nReport 3 of the day"
+    assert found[50] == "Day 7\nReport 7 of the day\nRead our magazine"  # pages without a host are no site
+
+
 def test_rules_and_spreading_distrust(spark):
     link = '<a href="http://{0}/">x</a>'.format
     rows = [(1, "https://A.example.org/es/1", ""), (2, "https://a.example.org/en/17?q", ""), (3, "http://example.org/en/2", ""),

@@ -1,10 +1,12 @@
 """Main text of web pages by site style trees.
 
 The element trees of all pages of a host are merged; elements with the same
-tags and classes on the way from the root are one node. A node whose content
-hardly varies between pages has little entropy and says nothing about any one of
-them. Such branches are removed from each page, together with elements whose
-kind or name marks them as navigation, adverts, notices, forms or comments.
+tags and classes on the way from the root are one node, and each text found there
+is a leaf of it. A leaf spread evenly over the pages says nothing about any one of
+them: the higher the entropy of its pages, the lower its importance. Such leaves
+are removed from every page, inside articles too. Elements whose kind or name
+marks them as navigation, adverts, notices, forms or comments go beforehand, as
+their texts may differ on each page.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunelake.llm.lineage import stored
+from tunelake.llm.lineage import broadcast_if_small, durable, stored
 from tunelake.llm.url_filter import url_host
 
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|</?[a-zA-Z](?:[^>\"']|\"[^\"]*\"|'[^']*')*(?:>|\Z)|[^<]+|<", re.DOTALL)
@@ -41,10 +43,10 @@ NOISE = frozenset("ad ads advert adverts advertisement banner sponsor sponsored
 _MAIN = frozenset(("article", "main"))
 _CLOSED_BY = {"p": "p", "li": "li", "dt": "dt", "dd": "dd", "tr": "tr", "td": "td", "th": "th", "option": "option"}
 
-#: A node needs this many blocks before its entropy counts.
-MIN_BLOCKS = 10
-#: Nodes below this importance (entropy of the content, from 0 for one text
-#: everywhere to 1 for a new text each time) are removed.
+#: A node must occur on this many pages of a host before its texts are judged.
+MIN_PAGES = 10
+#: Texts below this importance (from 0 for a text on every page that has the
+#: node to 1 for a text on a single one) are removed.
 MIN_IMPORTANCE = 0.3
 
 
@@ -128,46 +130,49 @@ def page_blocks(page: str | None) -> list[tuple[str, bool, str]]:
     return blocks
 
 
-def extract_main_text(pages: DataFrame, min_blocks: int = MIN_BLOCKS, min_importance: float = MIN_IMPORTANCE) -> DataFrame:
+def extract_main_text(pages: DataFrame, min_pages: int = MIN_PAGES, min_importance: float = MIN_IMPORTANCE) -> DataFrame:
     """page_id, url, text and n_chars (code points) for every row of ``pages``
     (page_id, url, html).
 
     Blocks are joined by line feeds in page order. Pages with an article or main
     element keep only blocks within; others keep every block outside marked
-    elements, less the nodes of the host's merged tree with low importance. Blocks of an article are never removed for being common. Null and
-    empty pages give an empty text. Other columns are ignored.
+    elements. Either loses the blocks of low importance in the host's merged
+    tree. Pages without a host belong to no site and lose none. Null and empty
+    pages give an empty text. Other columns are ignored.
     """
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, loose = [], []
+            found = []
             for page in batch.column("html"):
                 blocks = page_blocks(page.as_py())
-                article = [text for _, within, text in blocks if within]
-                texts.append("\n".join(article))
-                loose.append([] if article else [{"path": path, "text": text} for path, _, text in blocks])
+                marked = any(inside for _, inside, _ in blocks)
+                found.append([{"path": path, "main": inside or not marked, "text": text} for path, inside, text in blocks])
             yield pa.RecordBatch.from_arrays(
-                [batch.column("page_id"), batch.column("url"), batch.column("host"), pa.array(texts, pa.string()),
-                 pa.array(loose, pa.list_(pa.struct([("path", pa.string()), ("text", pa.string())])))],
-                ["page_id", "url", "host", "text", "loose"])
+                [batch.column("page_id"), batch.column("url"), batch.column("host"),
+                 pa.array(found, pa.list_(pa.struct([("path", pa.string()), ("main", pa.bool_()), ("text", pa.string())])))],
+                ["page_id", "url", "host", "blocks"])
 
     hosted = pages.select("page_id", "url", url_host(F.col("url")).alias("host"), "html")
     types = ", ".join(f"{c} {hosted.schema[c].dataType.simpleString()}" for c in ("page_id", "url", "host"))
-    parsed = stored(hosted.mapInArrow(parse, f"{types}, text string, loose array<struct<path:string,text:string>>"), "page-blocks")
-    done = parsed.where(F.size("loose") == 0).select("page_id", "url", "text")
-
-    # The merged tree, and how varied the content of each node is.
-    loose = parsed.where(F.size("loose") > 0)
-    blocks = loose.select("host", F.explode("loose").alias("b")).groupBy(
-        "host", F.xxhash64("b.path").alias("node"), F.xxhash64("b.text").alias("content")).agg(F.count(F.lit(1)).cast("double").alias("n"))
-    total = F.sum("n")
-    entropy = F.log(total) - F.sum(F.col("n") * F.log("n")) / total
-    nodes = blocks.groupBy("host", "node").agg(total.alias("blocks"), entropy.alias("entropy"))
-    dull = nodes.where((F.col("blocks") >= min_blocks) & (F.col("entropy") < min_importance * F.log("blocks")))
-    template = dull.groupBy("host").agg(F.collect_set("node").alias("template"))
-    kept = F.filter("loose", lambda b: ~F.coalesce(F.array_contains("template", F.xxhash64(b["path"])), F.lit(False)))
-    pruned = loose.join(template, "host", "left").select(
+    parsed = stored(hosted.mapInArrow(parse, f"{types}, blocks array<struct<path:string,main:boolean,text:string>>"), "page-blocks")
+
+    # The merged tree: on how many pages each node occurs, and each text there.
+    leaf = lambda b: F.xxhash64(b["path"], b["text"])
+    page = F.xxhash64("page_id", "url")
+    tree = parsed.where("host <> ''").select("host", page.alias("page"), F.explode(F.array_distinct(F.transform(
+        "blocks", lambda b: F.struct(F.xxhash64(b["path"]).alias("node"), leaf(b).alias("leaf"))))).alias("b"))
+    tree = tree.select("host", "page", "b.node", "b.leaf")
+    nodes = tree.groupBy("host", "node").agg(F.countDistinct("page").alias("pages"))
+    leaves = tree.groupBy("host", "node", "leaf").agg(F.countDistinct("page").alias("n"))
+    # Texts on fewer pages are important in a node of any size.
+    leaves = leaves.where(F.col("n") >= int(min_pages ** (1 - min_importance)))
+    importance = 1 - F.log("n") / F.log("pages")
+    dull = leaves.join(nodes, ["host", "node"]).where((F.col("pages") >= min_pages) & (importance < min_importance))
+    template = broadcast_if_small(durable(dull.groupBy("host").agg(F.collect_set("leaf").alias("template"))))
+    kept = F.filter("blocks", lambda b: b["main"] & ~F.coalesce(F.array_contains("template", leaf(b)), F.lit(False)))
+    texts = parsed.join(template, "host", "left").select(
         "page_id", "url", F.array_join(F.transform(kept, lambda b: b["text"]), "\n").alias("text"))
-    return done.union(pruned).withColumn("n_chars", F.length("text").cast("long"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def page_main_text(spark: SparkSession, tables: str) -> DataFrame:
