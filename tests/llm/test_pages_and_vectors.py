@@ -39,6 +39,14 @@ def test_repeated_notices_inside_articles_are_removed(spark):
     assert found[50] == "Day 7\nReport 7 of the day\nRead our magazine"  # pages without a host are no site
 
 
+def test_copies_do_not_make_content_a_template(spark):
+    body = lambda i: "<body><div>" + "".join(f"<p>Part {k} of story {i}</p>" for k in range(10)) + "</div></body>"
+    rows = [(i, "http://h.example/x", body(max(i, 1000))) for i in range(1050)]
+    found = {r["page_id"]: r["text"] for r in extract_main_text(spark.createDataFrame(rows, PAGES)).collect()}
+    for i in (0, 999, 1049):
+        assert found[i].split("\n") == [f"Part {k} of story {max(i, 1000)}" for k in range(10)]
+
+
 def test_rules_and_spreading_distrust(spark):
     link = '<a href="http://{0}/">x</a>'.format
     rows = [(1, "https://A.example.org/es/1", ""), (2, "https://a.example.org/en/17?q", ""), (3, "http://example.org/en/2", ""),

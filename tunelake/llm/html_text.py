@@ -157,8 +157,9 @@ def extract_main_text(pages: DataFrame, min_pages: int = MIN_PAGES, min_importan
     parsed = stored(hosted.mapInArrow(parse, f"{types}, blocks array<struct<path:string,main:boolean,text:string>>"), "page-blocks")
 
     # The merged tree: on how many pages each node occurs, and each text there.
+    # Pages with the same main text count once, or a page copied often would look like a template.
     leaf = lambda b: F.xxhash64(b["path"], b["text"])
-    page = F.xxhash64("page_id", "url")
+    page = F.xxhash64(F.transform(F.filter("blocks", lambda b: b["main"]), lambda b: b["text"]))
     tree = parsed.where("host <> ''").select("host", page.alias("page"), F.explode(F.array_distinct(F.transform(
         "blocks", lambda b: F.struct(F.xxhash64(b["path"]).alias("node"), leaf(b).alias("leaf"))))).alias("b"))
     tree = tree.select("host", "page", "b.node", "b.leaf")
