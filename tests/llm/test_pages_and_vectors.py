@@ -21,6 +21,14 @@ def test_main_text_of_an_article():
     assert page_blocks(None) == page_blocks("") == [] and page_blocks("<p") == []
 
 
+def test_marks_around_an_article_do_not_silence_it():
+    for around in ('div class="content has-sidebar"', 'div id="page" class="no-header"', 'div class="sidebar"', "form", 'a class="widget"'):
+        page = f'<body><{around}><article><p>Text <span class="ad">buy</span>here</p></article></{around.split()[0]}><nav>menu</nav></body>'
+        assert [text for _, _, text in page_blocks(page)] == ["Text here"]
+    assert [t for *_, t in page_blocks('<article><p>Text</p><div class="comments"><article>first!</article></div></article>')] == ["Text"]
+    assert page_blocks('<div class="Box Sidebar">links</div><div class="has-sidebar">text</div>') == [("div has-sidebar", False, "text")]
+
+
 def test_repeated_branches_of_a_site_are_removed(spark):
     body = "<html><body><div><p>Welcome to our site</p></div><section><p>Story {0} about {1}</p></section></body></html>"
     rows = [(i, "http://h.example/x", body.format(i, i * i)) for i in range(20)] + [(99, "http://one.example/", body.format(1, 2)), (100, None, None)]

@@ -26,9 +26,10 @@ _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|</?[a-zA-Z](?:[^>\"']
 _TAG = re.compile(r"</?([a-zA-Z][^\s/>]*)")
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))""", re.IGNORECASE)
 
-# Elements whose text is never part of an article.
-DROPPED = frozenset("script style head title nav header footer aside form button select textarea noscript template svg iframe "
-                    "object dialog menu".split())
+# Elements whose text is never part of a page's prose.
+HIDDEN = frozenset("script style head title button select textarea noscript template svg iframe object".split())
+# Elements that are not the article, unless they hold it.
+ASIDE = frozenset("nav header footer aside form dialog menu".split())
 # Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 # Elements whose content runs to their own end tag, whatever it holds.
@@ -36,10 +37,14 @@ RAW = frozenset("script style textarea title".split())
 # Elements that flow within a block; all others begin and end one.
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp "
                    "small span strike strong sub sup time tt u var wbr".split())
-# Words in a class, id or role that mark what is not the article.
+# Classes, ids and roles that mark what is not the article, unless it holds one. Only whole names
+# count: "has-sidebar" or "no-header" may stand on the element around everything.
 NOISE = frozenset("ad ads advert adverts advertisement banner sponsor sponsored promo cookie cookies consent notice notices popup "
                   "modal newsletter subscribe sidebar side menu nav navbar navigation breadcrumb breadcrumbs header footer masthead "
-                  "comment comments respond disqus share sharing social related widget toolbar pagination".split())
+                  "comment comments respond disqus share sharing social related widget toolbar pagination cookie-notice cookie-banner "
+                  "cookie-consent site-header site-footer main-navigation site-navigation nav-links comments-area comment-list "
+                  "comment-respond disqus_thread share-buttons social-share related-posts newsletter-signup contentinfo "
+                  "complementary".split())
 _MAIN = frozenset(("article", "main"))
 _CLOSED_BY = {"p": "p", "li": "li", "dt": "dt", "dd": "dd", "tr": "tr", "td": "td", "th": "th", "option": "option"}
 
@@ -51,12 +56,11 @@ MIN_IMPORTANCE = 0.3
 
 
 def _noisy(tag: str, token: str) -> bool:
-    if tag in DROPPED:
+    if tag in ASIDE:
         return True
     if tag in _MAIN or tag in ("body", "html") or "=" not in token:
         return False
-    words = " ".join(_classes(token)).lower()
-    return not NOISE.isdisjoint(re.split(r"[^a-z]+", words))
+    return not NOISE.isdisjoint(" ".join(_classes(token)).lower().split())
 
 
 def _classes(token: str) -> list[str]:
@@ -65,26 +69,33 @@ def _classes(token: str) -> list[str]:
 
 def page_blocks(page: str | None) -> list[tuple[str, bool, str]]:
     """(path in the element tree, whether inside an article, text) of the blocks
-    of a page that no element marks as noise. Broken markup is read as far as it
-    goes: missing end tags close with their parent."""
-    blocks: list[tuple[str, bool, str]] = []
+    of a page that no element marks as noise. A mark does not count on an element
+    that holds an article or main element, other than comments in an article.
+    Broken markup is read as far as it goes: missing end tags close with their
+    parent."""
+    blocks: list[tuple[tuple[int, ...], str, bool, str]] = []
     stack: list[tuple[str, bool, str]] = []
-    parts: list[str] = []
-    silent = inside = 0
+    # Text of the open block, by the marked elements around it.
+    parts: dict[tuple[int, ...], list[str]] = {}
+    marks: tuple[int, ...] = ()
+    lifted: set[int] = set()
+    silent = inside = marked = 0
     raw = None
 
     def flush() -> None:
-        text = " ".join(html.unescape("".join(parts)).split())
+        for around, pieces in parts.items():
+            text = " ".join(html.unescape("".join(pieces)).split())
+            if text:
+                blocks.append((around, "/".join(node for tag, _, node in stack if tag not in INLINE), inside > 0, text))
         parts.clear()
-        if text:
-            blocks.append(("/".join(node for tag, _, node in stack if tag not in INLINE), inside > 0, text))
 
     def close(depth: int) -> None:
-        nonlocal silent, inside
+        nonlocal silent, inside, marks
         while len(stack) > depth:
             tag, noisy, _ = stack.pop()
-            silent -= noisy
+            silent -= tag in HIDDEN
             inside -= tag in _MAIN
+            marks = marks[:-1] if noisy else marks
 
     at, page = 0, page or ""
     while at < len(page):
@@ -97,13 +108,13 @@ def page_blocks(page: str | None) -> list[tuple[str, bool, str]]:
         name = _TAG.match(token) if token[0] == "<" else None
         if not name:
             if not silent and token[:2] not in ("<!", "<?"):
-                parts.append(token)
+                parts.setdefault(marks, []).append(token)
             continue
         tag = name.group(1).lower()
         if tag not in INLINE and not silent:
             flush()
         elif tag == "br" and not silent:
-            parts.append(" ")
+            parts.setdefault(marks, []).append(" ")
         if token[1] == "/":
             depth = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == tag), None)
             if depth is not None:
@@ -122,12 +133,18 @@ def page_blocks(page: str | None) -> list[tuple[str, bool, str]]:
                     break
         noisy = _noisy(tag, token)
         stack.append((tag, noisy, " ".join([tag, *_classes(token)])))
-        silent += noisy
+        if noisy:
+            marked += 1
+            marks = (*marks, marked)
+        silent += tag in HIDDEN
+        # An article within another is a comment on it: marks between the two stay.
+        if tag in _MAIN and not silent and all(outer != "article" for outer, _, _ in stack[:-1]):
+            lifted.update(marks)
         inside += tag in _MAIN
         raw = tag if tag in RAW else None
     if not silent:
         flush()
-    return blocks
+    return [(path, within, text) for around, path, within, text in blocks if lifted.issuperset(around)]
 
 
 def extract_main_text(pages: DataFrame, min_pages: int = MIN_PAGES, min_importance: float = MIN_IMPORTANCE) -> DataFrame:
