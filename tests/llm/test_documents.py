@@ -115,6 +115,28 @@ def test_benchmark_questions_are_found_with_other_values(spark):
     assert find_contamination(docs, benchmark.where("false")).count() == find_contamination(docs.where("false"), benchmark).count() == 0
 
 
+def test_benchmark_names_at_sentence_starts_and_values_that_meet(spark):
+    tom = "Tom has 3 apples. Tom buys 5 more. Tom eats 2 of them."
+    pens = "How much does a shop in the old town take for a box if it sells 3 pens for 5 dollars and nothing else on that day"
+    texts = ["Solve this. " + tom.replace("Tom", "Ann").replace("5", "7"), pens.replace("3", "4").replace("5", "4"), tom.upper(), f"He asks: {tom}"]
+    benchmark = spark.createDataFrame([(1, tom), (2, pens)], "item_id long, text string")
+    found = find_contamination(spark.createDataFrame(list(enumerate(texts)), "key long, text string"), benchmark).collect()
+    kinds = {(r["key"], r["item_id"]): r["kind"] for r in found}
+    assert kinds[0, 1] == kinds[1, 2] == "other values" and kinds[3, 1] == "exact"
+
+
+def test_short_benchmark_items(spark):
+    rng = random.Random(8)
+    middle = sentence(rng, 15).split()
+    changed = " ".join([*middle[:7], "other", *middle[8:]])
+    items = ["why is the sky blue", " ".join(middle), "Add 3 km 4 km 5 km 6 km 7 km", "12 13", "", "..."]
+    texts = ["Tell me why is the sky blue today", f"{sentence(rng, 9)} {changed} {sentence(rng, 9)}", "Now add 8 km 4 km 5 km 6 km 9 km", "why is the sea blue",
+             "Drive 3 km 4 km 5 km 6 km", "12 13", "", "..."]
+    frame = lambda rows, key: spark.createDataFrame(list(enumerate(rows)), f"{key} long, text string")
+    found = {(r["key"], r["item_id"]): r["kind"] for r in find_contamination(frame(texts, "key"), frame(items, "item_id")).collect()}
+    assert found == {(0, 0): "exact", (1, 1): "exact", (2, 2): "other values"}
+
+
 def test_mix_meets_targets_within_the_limit(spark):
     rng = random.Random(5)
     rows = [(i, sentence(rng, rng.randrange(1, 60)), "en", ["a", "b", "c", None][min(i % 9, 3)], 0) for i in range(1500)]

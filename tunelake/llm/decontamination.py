@@ -15,6 +15,9 @@ from tunelake.llm.lineage import broadcast_if_small, durable
 
 #: Words per template window.
 WINDOW = 8
+#: Items of up to SHORT_ITEM words have windows of SHORT_WINDOW words, so that one
+#: changed word leaves some whole. Items below WINDOW words are a single window.
+SHORT_ITEM, SHORT_WINDOW = 25, 5
 #: Share of a benchmark item's windows that a contaminated text repeats.
 MIN_SHARE = 0.4
 
@@ -24,7 +27,9 @@ UNITS = ("km|m|cm|mm|kg|g|mg|lb|lbs|oz|l|ml|mph|kmh|ft|feet|inches|miles?|meters
          "dollars?|euros?|cents?|usd|eur|percent|degrees?")
 _UNIT = rf"(?i)(?<=\d )(?:{UNITS})(?![\p{{L}}\p{{N}}])"
 _NUMBER = r"(?<![\p{L}\p{N}])\d[\d.,:/]*(?![\p{L}\p{N}])"
-_NAME = r"(?<=[\p{Ll},;] )\p{Lu}\p{L}+"
+_INNER_NAME = r"(?<=[\p{Ll},;] )\p{Lu}\p{L}+"
+# Any capitalised word that begins a sentence may be a name.
+_NAME = r"\p{Lu}(?:(?<=[\p{Ll},;] \p{Lu})\p{L}+|(?<=(?:^|\n|[.!?]\s{1,2})\p{Lu})\p{Ll}\p{L}*)"
 _PUNCTUATION = r"[^\p{L}\p{N}\s]+"
 
 
@@ -32,10 +37,10 @@ def _words(text: Column) -> Column:
     return F.split(F.trim(F.regexp_replace(F.regexp_replace(F.lower(text), _PUNCTUATION, ""), r"\s+", " ")), " ")
 
 
-def template_words(text: Column) -> Column:
+def template_words(text: Column, name: str = _NAME) -> Column:
     """The words of a text in lower case without punctuation, with placeholders
     0unit, 0num and 0name."""
-    for pattern, placeholder in ((_UNIT, "0unit"), (_NUMBER, "0num"), (_NAME, "0name")):
+    for pattern, placeholder in ((_UNIT, "0unit"), (_NUMBER, "0num"), (name, "0name")):
         text = F.regexp_replace(text, pattern, placeholder)
     return _words(text)
 
@@ -45,11 +50,41 @@ def value_words(text: Column) -> Column:
     return _words(text)
 
 
-def _windows(words: Column) -> Column:
-    """Hash of every window of a word array; none if it has fewer words."""
-    starts = F.when(F.size(words) >= WINDOW, F.sequence(F.lit(1), F.size(words) - WINDOW + 1)).otherwise(
-        F.array().cast("array<int>"))
-    return F.transform(starts, lambda i: F.xxhash64(F.slice(words, i, WINDOW)))
+def _windows(words: Column, width: Column) -> Column:
+    """Hash of the window from every word of an array on; the last ones are shorter."""
+    return F.transform(F.sequence(F.lit(1), F.size(words)), lambda i: F.xxhash64(F.slice(words, i, width)))
+
+
+def _slots(words: Column) -> Column:
+    return F.size(F.filter(words, lambda w: w.startswith("0")))
+
+
+def _item_windows(benchmark: DataFrame) -> DataFrame:
+    """item_id, item_at, window, width, whole and total: the windows to look for.
+
+    A window that is mostly placeholders would match anything. Items that have no
+    other, and those below WINDOW words, are whole: their most telling window
+    only finds places where the whole template is then compared.
+    """
+    text = F.col("text")
+    items = benchmark.where("text is not null").select(
+        "item_id", template_words(text).alias("words"), template_words(text, _INNER_NAME).alias("inner"), value_words(text).alias("own"))
+    n = F.size("words")
+    items = items.where(_slots(F.col("inner")) < n).where(F.col("own")[0] != "").withColumn(
+        "width", F.when(n < WINDOW, n).when(n <= SHORT_ITEM, SHORT_WINDOW).otherwise(WINDOW))
+    starts = F.transform(F.sequence(F.lit(0), n - F.col("width")), lambda i: F.struct(
+        _slots(F.slice("words", i + 1, F.col("width"))).alias("slots"), i.alias("at")))
+    telling = F.filter("starts", lambda s: s["slots"] <= F.floor(F.col("width") / 2))
+    items = items.withColumn("starts", starts).withColumn("telling", telling)
+    items = items.withColumn("whole", (n < WINDOW) | (F.size("telling") == 0))
+    items = items.withColumn("telling", F.when(F.col("whole"), F.array(F.array_min("starts"))).otherwise(F.col("telling")))
+    # The text around a copy decides whether its first word, or any in capitals, looks like a name.
+    first = F.concat(F.slice("own", 1, 1), F.slice("words", 2, n))
+    forms = F.explode(F.array("words", first, "inner")).alias("form")
+    items = items.select("item_id", "width", "whole", F.size("telling").alias("total"), "telling", forms)
+    items = items.select("item_id", "width", "whole", "total", "form", F.explode("telling.at").alias("item_at"))
+    window = F.xxhash64(F.slice("form", F.col("item_at") + 1, F.col("width")))
+    return durable(items.select("item_id", "item_at", window.alias("window"), "width", "whole", "total").distinct())
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -57,58 +92,63 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     ``docs`` has key and text, ``benchmark`` item_id and text. Returns one row
     per key and item: windows (distinct item windows found), share (of all the
-    item's windows) and kind ("exact" or "other values"). Null and empty texts
-    match nothing, nor do items shorter than a window. Rows repeating a key
-    count as one text. Other columns are ignored.
+    item's windows) and kind ("exact" or "other values"). Items below WINDOW words
+    must occur as a whole. Null and empty texts match nothing, nor do items without
+    a word besides numbers, units and names. Rows repeating a key count as one
+    text. Other columns are ignored.
     """
-    items = benchmark.where("text is not null").select("item_id", template_words(F.col("text")).alias("words"))
-    items = items.select("item_id", "words", F.posexplode(_windows(F.col("words"))).alias("item_at", "window"))
-    slots = F.size(F.filter(F.slice("words", F.col("item_at") + 1, WINDOW), lambda w: w.startswith("0")))
-    items = durable(items.select("item_id", "item_at", "window", slots.alias("slots")).distinct())
-    # A window that is mostly placeholders would match anything.
-    telling = items.where(F.col("slots") <= WINDOW // 2)
-    totals = telling.groupBy("item_id").agg(F.countDistinct("item_at").alias("total"), F.max("slots").alias("slots"))
-
+    items = _item_windows(benchmark)
+    widths = sorted(r["width"] for r in items.select("width").distinct().collect()) or [WINDOW]
     words = docs.where("text is not null").select("key", template_words(F.col("text")).alias("words"))
-    windows = words.select("key", F.posexplode(_windows(F.col("words"))).alias("at", "window"))
-    matches = windows.join(broadcast_if_small(telling.drop("slots")), "window")
-    matches = durable(matches.select("key", "item_id", "at", "item_at").distinct())
-    found = matches.groupBy("key", "item_id").agg(F.countDistinct("item_at").alias("windows")).join(totals, "item_id")
-    found = durable(found.where(F.col("windows") >= MIN_SHARE * F.col("total")).withColumn(
-        "share", F.col("windows") / F.col("total")))
-    plain = found.where("slots = 0").withColumn("kind", F.lit("exact"))
-    checked = _consistent(found.where("slots > 0"), matches, docs, benchmark)
-    return plain.unionByName(checked).select("key", "item_id", "windows", "share", "kind")
+    hashes = F.concat(*(_windows(F.col("words"), F.lit(w)) for w in widths))
+    windows = words.select("key", F.size("words").alias("n"), F.posexplode(hashes).alias("pos", "window"))
+    matches = windows.join(broadcast_if_small(items.drop("width")), "window")
+    matches = durable(matches.select("key", "item_id", (F.col("pos") % F.col("n")).alias("at"), "item_at", "whole", "total").distinct())
+    found = matches.groupBy("key", "item_id", "total").agg(F.countDistinct("item_at").alias("windows"))
+    found = durable(found.where(F.col("windows") >= MIN_SHARE * F.col("total")).drop("windows"))
+    return _consistent(found, matches, docs, benchmark).select("key", "item_id", "windows", "share", "kind")
 
 
 def _consistent(found: DataFrame, matches: DataFrame, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Keep matches whose placeholders swap every value for one other value.
 
     A text may hold an item several times with different values, so each
-    alignment of text and item is checked alone.
+    alignment of text and item is checked alone. Two values may become the same.
     """
     keys = broadcast_if_small(durable(found.select("key").distinct()))
     texts = docs.where("text is not null").join(keys, "key", "left_semi").select(
         "key", template_words(F.col("text")).alias("template"), value_words(F.col("text")).alias("values"))
-    questions = benchmark.select("item_id", value_words(F.col("text")).alias("item_values"))
-    aligned = matches.join(found.select("key", "item_id", "total"), ["key", "item_id"]).groupBy(
-        "key", "item_id", "total", (F.col("at") - F.col("item_at")).alias("shift")).agg(
+    questions = benchmark.select("item_id", template_words(F.col("text")).alias("item_template"), value_words(F.col("text")).alias("item_values"))
+    aligned = matches.join(found.select("key", "item_id"), ["key", "item_id"]).groupBy(
+        "key", "item_id", "whole", "total", (F.col("at") - F.col("item_at")).alias("shift")).agg(
         F.collect_set("item_at").alias("starts"))
-    places = F.array_distinct(F.flatten(F.transform("starts", lambda s: F.sequence(s, s + WINDOW - 1))))
-    both = aligned.withColumn("places", places).join(texts, "key").join(questions, "item_id")
-    pairs = F.transform("places", lambda p: F.struct(
-        F.get("template", p + F.col("shift")).alias("slot"), F.get("item_values", p).alias("old"),
-        F.get("values", p + F.col("shift")).alias("new")))
-    pairs = F.array_distinct(F.transform(F.filter(pairs, lambda p: p["slot"].startswith("0")),
-                                         lambda p: F.struct(p["old"].alias("old"), p["new"].alias("new"))))
+    both = aligned.join(texts, "key").join(questions, "item_id")
+    n = F.size("item_values")
+    width = F.when(n <= SHORT_ITEM, SHORT_WINDOW).otherwise(WINDOW)
+    covered = F.array_distinct(F.flatten(F.transform("starts", lambda s: F.sequence(s, s + width - 1))))
+    # Outside the text, get() finds nothing.
+    places = F.transform(F.sequence(F.lit(0), n - 1), lambda p: F.struct(
+        F.get("template", p + F.col("shift")).alias("slot"), F.get("item_template", p).alias("item_slot"),
+        F.get("item_values", p).alias("old"), F.get("values", p + F.col("shift")).alias("new")))
+    both = both.select("key", "item_id", "whole", "total", "starts", covered.alias("covered"), places.alias("places"))
+    alike = lambda p: F.coalesce((p["old"] == p["new"]) | (p["slot"].startswith("0") & (p["slot"] == p["item_slot"])), F.lit(False))
+    both = both.where(~F.col("whole") | F.forall("places", alike))
+    # Numbers and units alone say nothing: a word must stay.
+    both = both.where(F.exists("places", lambda p: (p["old"] == p["new"]) & ~p["slot"].isin("0num", "0unit")))
+    # Values between telling windows count where the words beside them agree.
+    beside = lambda i: F.get("places", i).isNull() | alike(F.get("places", i))
+    pairs = F.filter("places", lambda p, i: alike(p) & (F.array_contains("covered", i) | (beside(i - 1) & beside(i + 1))))
     both = both.select("key", "item_id", "total", "starts", pairs.alias("pairs"))
-    distinct = lambda field: F.size(F.array_distinct(F.col(f"pairs.{field}")))
-    steady = both.where((distinct("old") == F.size("pairs")) & (distinct("new") == F.size("pairs")))
-    steady = steady.where(F.size("starts") >= MIN_SHARE * F.col("total"))
+    # A word that only looks like a name at the start of a sentence may stay in one place and change in another.
+    swapped = F.filter("pairs", lambda p: p["slot"].startswith("0") & ((p["old"] != p["new"]) | ~p["slot"].startswith("0name")))
+    both = both.withColumn("pairs", F.array_distinct(F.transform(swapped, lambda p: F.struct(p["old"].alias("old"), p["new"].alias("new")))))
+    steady = both.where(F.size(F.array_distinct("pairs.old")) == F.size("pairs"))
     same = F.forall("pairs", lambda p: p["old"] == p["new"])
-    kinds = steady.groupBy("key", "item_id").agg(F.max(same).alias("same"))
-    return found.join(kinds, ["key", "item_id"]).withColumn(
-        "kind", F.when(F.col("same"), "exact").otherwise("other values")).drop("same")
+    # Alignments add up: a word put in or left out shifts the rest of a copy.
+    kept = steady.select("key", "item_id", "total", same.alias("same"), F.explode("starts").alias("item_at")).groupBy(
+        "key", "item_id", "total").agg(F.countDistinct("item_at").alias("windows"), F.min("same").alias("same"))
+    return kept.where(F.col("windows") >= MIN_SHARE * F.col("total")).withColumn("share", F.col("windows") / F.col("total")).withColumn(
+        "kind", F.when(F.col("same"), "exact").otherwise("other values"))
 
 
 def contaminated_documents(spark: SparkSession, tables: str) -> DataFrame:
