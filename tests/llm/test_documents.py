@@ -182,3 +182,12 @@ def test_files_inherit_the_nearest_licence(spark):
         "r/LICENSE": ("MIT", "own"), "r/a.txt": ("MIT", "inherited"), "r/sub/COPYING": ("Apache-2.0", "own"),
         "r/sub/deep/b.txt": ("Apache-2.0", "inherited"), "r/sub/c.txt": ("MIT", "own"), "q/d.txt": (None, None),
         "LICENSEE": (None, None), "q/e.txt": (None, None)}
+
+
+def test_licences_within_long_lines_and_their_versions(spark):
+    words = sentence(random.Random(9), 30)
+    notices = {"MIT": f"{words} Released under the MIT License. {words}", "GPL-2.0": "GNU General Public License, version 2",
+               "GPL-3.0": f"{words} under the GNU General Public License, version 3. {words}", "LGPL-2.1": "GNU Lesser General Public License, version 2.1",
+               "Apache-2.0": "Licensed under the Apache License, Version 2.0", None: "GNU General Public License, version 7"}
+    files = spark.createDataFrame([(f"{k}/a.txt", text) for k, text in notices.items()], "path string, text string")
+    assert {r["path"]: r["license"] for r in scan_licenses(files).collect()} == {f"{k}/a.txt": k for k in notices}

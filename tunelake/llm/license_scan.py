@@ -1,7 +1,7 @@
 """Licences of files, from their own notices and from the folders above them.
 
-Lines that speak of a licence are compared with known notices by the cosine of
-their TF-IDF weights. Files without a notice inherit the licence of the nearest
+The words around each mention of a licence are compared with known notices by the
+cosine of their TF-IDF weights; version numbers must agree. Files without a notice inherit the licence of the nearest
 licence file in their own folder or one above it.
 """
 
@@ -17,17 +17,48 @@ NOTICES = (
     ("MIT", "Released under the MIT License."),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
+    ("Apache-1.1", "Licensed under the Apache Software License, Version 1.1."),
+    ("GPL-2.0", "This program is licensed under the GNU General Public License, version 2."),
     ("GPL-3.0", "This program is licensed under the GNU General Public License, version 3."),
+    ("LGPL-2.1", "This library is licensed under the GNU Lesser General Public License, version 2.1."),
     ("LGPL-3.0", "This library is licensed under the GNU Lesser General Public License, version 3."),
+    ("AGPL-3.0", "This program is licensed under the GNU Affero General Public License, version 3."),
+    ("MPL-1.1", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 1.1."),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
     ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
+    ("BSD-2-Clause", "Released under the BSD 2-Clause License."),
+    ("BSD-3-Clause", "Released under the BSD 3-Clause License."),
+    ("ISC", "Released under the ISC License."),
+    ("EPL-1.0", "Licensed under the Eclipse Public License, version 1.0."),
+    ("EPL-2.0", "Licensed under the Eclipse Public License, version 2.0."),
+    ("BSL-1.0", "Distributed under the Boost Software License, Version 1.0."),
+    ("Unlicense", "Released into the public domain under the Unlicense."),
+    ("CC-BY-3.0", "Licensed under CC BY 3.0, Creative Commons Attribution."),
+    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0, Creative Commons Attribution ShareAlike."),
     ("CC-BY-4.0", "Licensed under CC BY 4.0, Creative Commons Attribution."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0, Creative Commons Attribution NonCommercial."),
 )
 _SPEAKS_OF_LICENCE = r"(?i)licen[sc]e|permission is hereby|redistribution and use"
+#: Words before and after a mention of a licence that are compared with the notices.
+REACHES = ((3, 2), (6, 4), (8, 8), (0, 16))
 _LICENCE_FILE = r"(?i)(^|/)(licen[sc]e|copying)[^/]*$"
 
 
+def _versions(text: Column) -> Column:
+    """The numbers of a notice in order, without a final .0."""
+    return F.array_sort(F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(r"(\d+(?:\.\d+)*)"), 1), lambda v: F.regexp_replace(v, r"(\.0)+$", ""))))
+
+
+def _passages(line: Column) -> Column:
+    """A line and the words around each mention of a licence in it."""
+    words = F.split(F.trim(line), r"\s+")
+    mentions = F.filter(F.sequence(F.lit(1), F.size(words)), lambda i: F.array_join(F.slice(words, i, 3), " ").rlike(
+        r"(?i)^\S*licen[sc]e|^\W*permission is hereby|^\W*redistribution and use"))
+    around = lambda before, after: F.transform(mentions, lambda i: F.array_join(
+        F.slice(words, F.greatest(i - before, F.lit(1)), F.least(i - 1, F.lit(before)) + after + 1), " "))
+    return F.array_distinct(F.concat(F.array(line), *(around(*reach) for reach in REACHES)))
+
+
 def _weights(rows: DataFrame, key: str, text: Column, idf: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """(key, word, weight) with vectors of length 1, and the idf (word, idf) used.
     Without a given idf, it comes from ``rows``."""
@@ -43,7 +74,8 @@ def _weights(rows: DataFrame, key: str, text: Column, idf: DataFrame | None = No
 def scan_licenses(files: DataFrame, min_cosine: float = 0.6) -> DataFrame:
     """path, license, cosine and origin for every path of ``files`` (path, text).
 
-    All lines of a file count; the notice with the highest cosine of at least
+    All lines of a file count, and in long lines the words around each mention of
+    a licence. A notice with a version only matches words with that version. The notice with the highest cosine of at least
     ``min_cosine`` wins, then the first in alphabetical order. origin is "own",
     "inherited" (cosine is then that of the licence file) or null with a null
     license. Null and empty texts have no notice of their own; null paths are
@@ -53,16 +85,18 @@ def scan_licenses(files: DataFrame, min_cosine: float = 0.6) -> DataFrame:
     spark = files.sparkSession
     notices = spark.createDataFrame([(i, *n) for i, n in enumerate(NOTICES)], "notice int, license string, text string")
     known, idf = _weights(notices, "notice", F.col("text"))
-    known = durable(known.join(F.broadcast(notices.drop("text")), "notice"))
+    known = durable(known.join(F.broadcast(notices.select("notice", "license", _versions(F.col("text")).alias("versions"))), "notice"))
 
     spoken = files.where(F.col("path").isNotNull() & F.col("text").rlike(_SPEAKS_OF_LICENCE))
     lines = F.filter(F.split("text", r"\n"), lambda line: line.rlike(_SPEAKS_OF_LICENCE))
     stated = durable(spoken.select("path", F.explode(lines).alias("line")).distinct())
     # Many files share a line: each distinct one is compared once.
-    line_weights, _ = _weights(stated.select("line").distinct(), "line", F.col("line"), idf)
-    cosines = line_weights.join(F.broadcast(known.withColumnRenamed("weight", "known")), "word").groupBy(
-        "line", "notice", "license").agg(F.sum(F.col("weight") * F.col("known")).alias("cosine"))
-    best = cosines.where(F.col("cosine") >= min_cosine).groupBy("line").agg(
+    passages = durable(stated.select("line").distinct().select("line", F.explode(_passages(F.col("line"))).alias("passage")))
+    weights, _ = _weights(passages.select("passage").distinct(), "passage", F.col("passage"), idf)
+    cosines = weights.join(F.broadcast(known.withColumnRenamed("weight", "known")), "word").groupBy(
+        "passage", "notice", "license", "versions").agg(F.round(F.sum(F.col("weight") * F.col("known")), 9).alias("cosine"))
+    agree = F.size(F.array_except("versions", _versions(F.col("passage")))) == 0
+    best = cosines.where((F.col("cosine") >= min_cosine) & agree).join(passages, "passage").groupBy("line").agg(
         F.min(F.struct((-F.col("cosine")).alias("rank"), "license")).alias("best"))
     own = stated.join(best, "line").groupBy("path").agg(F.min("best").alias("best"))
     own = durable(own.select("path", F.col("best.license").alias("own"), (-F.col("best.rank")).alias("own_cosine")))
