@@ -4,7 +4,7 @@ from the same tables (as multisets, doubles to 6 decimals)."""
 import pytest
 
 from tests.conftest import assert_same_rows, data_dir
-from tunelake.operators import artists, cleaning, enrich, features, stats, tags
+from tunelake.operators import artists, cleaning, enrich, features, similarity, stats, tags
 from tunelake.plans import catalog_reports as R
 from tunelake.plans import enrichment as E
 from tunelake.plans import ingest as I
@@ -35,6 +35,7 @@ CASES = {
     "artist_profile": (M.artist_profile, artists.ARTIST_PROFILE_SQL),
     "artist_neighbors": (M.artist_neighbors, artists.ARTIST_NEIGHBORS_SQL),
     "similarity_edges": (M.similarity_edges, artists.SIMILARITY_EDGES_SQL),
+    "artist_recommendations": (M.artist_recommendations, similarity.CONFIRMED_RECOMMENDATIONS_SQL),
     "quantize_features": (M.quantize_features, features.QUANTIZE_FEATURES_SQL),
     "primary_genre_label": (M.primary_genre_label, features.PRIMARY_GENRE_LABEL_SQL),
     "minmax_scale_features": (M.minmax_scale_features, features.MINMAX_SCALE_FEATURES_SQL),

@@ -1,4 +1,4 @@
-"""Recommendations from an artist clustering, and how well they recover the
+"""Recommendations from an artist clustering or by nearest sound, and how well they recover the
 known similar-artist lists.
 
 Inputs are an assignment table ``(artist_id, cluster)`` from any clustering,
@@ -16,6 +16,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tunelake.operators.artists import ARTIST_NEIGHBORS_SQL, ARTIST_PROFILE_SQL, PROFILE_FEATURES
+from tunelake.operators.nearest import nearest_neighbours
+
 
 def cluster_members(assign: DataFrame, key: str = "artist_id", cluster: str = "cluster") -> DataFrame:
     """Size and ascending member ids of each non-empty cluster.
@@ -104,3 +107,28 @@ def overlap_summary(overlap: DataFrame) -> DataFrame:
     return overlap.agg(F.count(F.lit(1)).alias("artists"),
                        F.avg("overlap").alias("mean_overlap"),
                        F.max("overlap").alias("max_overlap"))
+
+
+def confirmed_recommendations(points: DataFrame, neighbors: DataFrame, cols: list[str], k: int = 10,
+                              key: str = "artist_id") -> DataFrame:
+    """Each artist's ``k`` nearest other artists over ``cols``, and whether its known
+    similar-artist list names them (``known``)."""
+    found = nearest_neighbours(points, key, cols, k).withColumnRenamed("neighbour", "similar_id")
+    listed = found.join(neighbors.select(key, "similar_artists"), key, "left")
+    known = F.coalesce(F.array_contains("similar_artists", F.col("similar_id")), F.lit(False))
+    return listed.select(key, "position", "similar_id", "distance", known.alias("known"))
+
+
+def _scaled_sql(c: str) -> str:
+    return f"CASE WHEN stddev_samp({c}) OVER () > 0 THEN ({c} - avg({c}) OVER ()) / stddev_samp({c}) OVER () ELSE 0 END AS {c}"
+
+
+CONFIRMED_RECOMMENDATIONS_SQL = f"""
+WITH p AS ({ARTIST_PROFILE_SQL}), n AS ({ARTIST_NEIGHBORS_SQL}),
+z AS (SELECT artist_id, {", ".join(map(_scaled_sql, PROFILE_FEATURES))} FROM p),
+d AS (SELECT a.artist_id, b.artist_id AS similar_id, sqrt({" + ".join(f"(a.{c} - b.{c}) ** 2" for c in PROFILE_FEATURES)}) AS distance
+      FROM z a, z b WHERE a.artist_id <> b.artist_id),
+r AS (SELECT *, row_number() OVER (PARTITION BY artist_id ORDER BY round(distance, 12), similar_id) AS position FROM d)
+SELECT artist_id, position, similar_id, distance, coalesce(list_contains(similar_artists, similar_id), false) AS known
+FROM r LEFT JOIN n USING (artist_id) WHERE position <= 10
+"""

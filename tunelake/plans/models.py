@@ -54,6 +54,13 @@ def artist_kmeans(spark: SparkSession, tables_dir: str, k: int = 10, seed: int =
     return clustering.assign_clusters(model, points, ARTIST_Z).select("artist_id", "cluster")
 
 
+def artist_recommendations(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The ten artists that sound most like each artist, and which of them its
+    known similar-artist list confirms."""
+    songs = songs_text(spark, tables_dir)
+    return similarity.confirmed_recommendations(artist_points(songs), artists.artist_neighbors(songs), ARTIST_Z, k)
+
+
 def evaluate_artist_clustering(assigned: DataFrame, neighbors: DataFrame) -> DataFrame:
     """One row: mean cluster size, silhouette, mean and maximum overlap.
 
