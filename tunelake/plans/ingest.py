@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from tunelake.operators import enrich
 from tunelake.plans.tables import read, songs_text
 from tunelake.schema import SONG_COLUMN_NAMES
-from tunelake.session import new_work_dir
-from tunelake.sources import catalog, responses, song_files
+from tunelake.session import file_system, new_work_dir
+from tunelake.sources import catalog, responses, song_files, song_table
 from tunelake.sources.responses import ARTIST_TAGS_FROM_RESPONSES_SQL as ARTIST_TAGS_FROM_RESPONSES
 
 
@@ -115,28 +115,18 @@ def build_catalog_from_inbox(inbox: str, borders: DataFrame, tag_replies: DataFr
 UPSERT_COLUMNS = ["song_id", "artist_id", "title", "duration", "tempo", "loudness", "year"]
 
 
-def merge_by_key(current: DataFrame, incoming: DataFrame, key: str = "song_id",
-                 order: tuple[str, ...] = ("modified_at", "path")) -> DataFrame:
-    """Upsert: the newest incoming row of each key replaces the current rows
-    of that key (source 'file'); keys without incoming rows keep one current
-    row, copied unchanged (source 'catalogue')."""
-    cols = [c for c in current.columns if c != key]
-    newest = song_files.latest_version(incoming.select(key, *cols, *order), key, order).select(key, *cols)
-    untouched = current.join(newest.select(key), key, "left_anti")
-    one_each = untouched.groupBy(key).agg(F.min(F.struct(*cols)).alias("__r")).select(key, "__r.*")
-    return (one_each.withColumn("source", F.lit("catalogue"))
-            .unionByName(newest.withColumn("source", F.lit("file"))))
-
-
 def catalog_upsert(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge the song versions delivered in files into the stored catalogue
-    and write the result, with all columns, as the catalogue's next version
-    under ``out_dir``; songs no file carries are copied unchanged."""
-    out_dir = out_dir or new_work_dir(spark, "upsert")
-    current = catalog.load_catalog(spark, f"{tables_dir.rstrip('/')}/songs.parquet").select(*SONG_COLUMN_NAMES)
-    incoming = song_files.catalogue_rows(read(spark, tables_dir, "song_files"))
-    path = f"{out_dir}/songs.parquet"
-    merge_by_key(current, incoming).write.mode("overwrite").parquet(path)
+    """Merge the song versions delivered in files into the catalogue.
+
+    The stored catalogue becomes a table in buckets under ``out_dir``, unless that
+    holds one already. Of it, only buckets with delivered songs are written again.
+    """
+    path = f"{out_dir or new_work_dir(spark, 'upsert')}/songs.parquet"
+    files, table = file_system(spark, path)
+    if not files.exists(table):
+        songs = catalog.load_catalog(spark, f"{tables_dir.rstrip('/')}/songs.parquet")
+        song_table.create_song_table(songs.select(*SONG_COLUMN_NAMES), path)
+    song_table.update_song_table(spark, path, song_files.catalogue_rows(read(spark, tables_dir, "song_files")))
     return spark.read.parquet(path).select(*UPSERT_COLUMNS, "source")
 
 
