@@ -10,7 +10,7 @@ import pytest
 
 from tunelake.operators import enrich
 from tunelake.plans import ingest
-from tunelake.sources import responses, song_files
+from tunelake.sources import responses, song_files, song_table
 
 NAN = float("nan")
 # Made-up border rings: a square "Aland" and a triangle "Bland" sharing an edge at lon 10.
@@ -151,6 +151,32 @@ def test_read_inbox_and_archives(spark):
     assert members == {"m/d.h5": ("shard-1.tar.gz", 5), "m/e.h5.tmp": ("shard-1.tar.gz", 4)}
 
 
+class _ForwardOnly(io.BufferedReader):
+    """A stream that gives at most 1 MB at once and cannot go back."""
+
+    def read(self, size=-1):
+        assert 0 <= size <= 1 << 20
+        return super().read(size)
+
+    def seekable(self):
+        return False
+
+    def seek(self, *where):
+        raise io.UnsupportedOperation
+
+
+def test_archives_are_read_as_streams(spark, tmp_path):
+    with tarfile.open(tmp_path / "long shard.tar.gz", "w:gz") as tar:
+        for i in range(40):
+            info = tarfile.TarInfo(f"m/{i}.h5")
+            info.size = 1 << 19
+            tar.addfile(info, io.BytesIO(os.urandom(1 << 10) * 512))
+    opener = lambda path: _ForwardOnly(io.FileIO(path.removeprefix("file:")))
+    found = song_files.read_archives(spark, str(tmp_path), opener).selectExpr("path", "length(content) AS held", "archive").collect()
+    assert {(r["path"], r["held"], r["archive"]) for r in found} == {(f"m/{i}.h5", 1 << 19, "long shard.tar.gz") for i in range(40)}
+    assert song_files.read_archives(spark, str(tmp_path)).count() == 40
+
+
 def test_catalogue_from_raw_files_with_a_decoder(spark, inbox, tmp_path):
     # Made-up raw files: the groups as JSON in hexadecimal digits, which only the caller's decoder reads.
     pack = lambda groups: json.dumps(groups).encode().hex().encode()
@@ -184,16 +210,33 @@ def test_decode_binary_columns(spark):
     assert (row["b"], row["arr"], row["n"]) == ("Øl", ["a", None], 1)
 
 
-def test_merge_by_key_newest_file_wins(spark):
-    from tunelake.plans.ingest import merge_by_key
+def _files(folder) -> dict:
+    return {str(f.relative_to(folder)): f.stat().st_mtime_ns for f in folder.rglob("*.parquet") if f.is_file()}
+
 
+def test_updates_leave_other_buckets_alone(spark, tmp_path):
     # Made-up catalogue rows and delivered versions.
-    current = spark.createDataFrame([("s1", "old", 1), ("s2", "keep", 2), ("s2", "keep", 2)],
+    current = spark.createDataFrame([("s1", "old", 1), ("s2", "keep", 2), ("s2", "keep", 2), *((f"t{i}", "other", i) for i in range(200))],
                                     "song_id string, title string, year int")
     incoming = spark.createDataFrame(
         [("s1", "new", 3, "2026-02-01 00:00:00", "b.h5"), ("s1", "older", 4, "2026-01-01 00:00:00", "z.h5"),
          ("s3", "added", 5, "2026-01-01 00:00:00", "a.h5"), ("s3", "added2", 6, "2026-01-01 00:00:00", "c.h5")],
         "song_id string, title string, year int, modified_at string, path string")
     incoming = incoming.withColumn("modified_at", incoming.modified_at.cast("timestamp"))
-    got = {r["song_id"]: (r["title"], r["year"], r["source"]) for r in merge_by_key(current, incoming).collect()}
-    assert got == {"s1": ("new", 3, "file"), "s2": ("keep", 2, "catalogue"), "s3": ("added2", 6, "file")}
+    table = tmp_path / "songs"
+    song_table.create_song_table(current, str(table))
+    before = _files(table)
+    for _ in range(2):  # a repeated update changes nothing
+        song_table.update_song_table(spark, str(table), incoming)
+        rows = {r["song_id"]: (r["title"], r["year"], r["source"]) for r in spark.read.parquet(str(table)).collect()}
+        assert len(rows) == 203
+        assert rows["s1"] == ("new", 3, "file")
+        assert rows["s3"] == ("added2", 6, "file")
+        assert rows["s2"] == ("keep", 2, "catalogue")
+    touched = {r["bucket"] for r in spark.read.parquet(str(table)).where("source = 'file'").select("bucket").distinct().collect()}
+    same = {f for f, t in _files(table).items() if before.get(f) == t}
+    assert same == {f for f in before if int(f.split("bucket=")[1].split("/")[0]) not in touched}
+    assert len(same) >= 14
+    after = _files(table)
+    song_table.update_song_table(spark, str(table), incoming.limit(0))
+    assert _files(table) == after

@@ -21,8 +21,10 @@ import tarfile
 import zlib
 from collections.abc import Callable, Iterator, Sequence
 from datetime import datetime, timedelta, timezone
+from typing import BinaryIO
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -73,40 +75,52 @@ def read_inbox(spark: SparkSession, root: str, extension: str = SONG_EXTENSION)
 MEMBER_BYTES = 16 << 20
 
 
-def read_archives(spark: SparkSession, root: str) -> DataFrame:
+def open_stream(path: str) -> BinaryIO:
+    """Open a file for reading from start to end, on local disks and in stores that Arrow knows."""
+    if path.startswith("file:"):
+        return open("/" + path.removeprefix("file:").lstrip("/"), "rb")
+    store, inside = FileSystem.from_uri(path)
+    return store.open_input_stream(inside, compression=None)
+
+
+def read_archives(spark: SparkSession, root: str, opener: Callable[[str], BinaryIO] = open_stream) -> DataFrame:
     """Members of the tar.gz shards under ``root`` as rows of (path, archive,
     modified_at, size_bytes, content).
 
-    Shards are expanded in parallel, member by member, without extracting
-    anything to disk. A shard that breaks off gives the members before the
-    break and one row without content that is named like the shard.
+    Shards are expanded in parallel. A task reads its shards as streams, member by
+    member, so it needs no more memory for a longer shard and extracts nothing to
+    disk. ``opener`` opens a path; pass your own for stores that need one. A shard
+    that breaks off gives the members before the break and one row without content
+    that is named like the shard.
     """
     shards = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-              .option("pathGlobFilter", "*.tar.gz").load(root).select("path", "content"))
+              .option("pathGlobFilter", "*.tar.gz").load(root).select("path"))
     names = ["path", "archive", "modified_us", "size_bytes", "content"]
     types = [pa.string(), pa.string(), pa.int64(), pa.int64(), pa.binary()]
 
-    def members(shard: str, packed: pa.Buffer) -> Iterator[tuple]:
-        try:
-            with tarfile.open(fileobj=pa.BufferReader(packed), mode="r|gz") as tar:
-                for member in tar:
-                    if member.isfile():
-                        yield member.name, shard, int(member.mtime * 1_000_000), member.size, tar.extractfile(member).read()
-        except (tarfile.TarError, EOFError, OSError, zlib.error):
-            yield shard, shard, None, None, None
+    def members(path: str) -> Iterator[tuple]:
+        shard = path.rsplit("/", 1)[-1]
+        with opener(path) as stream:
+            try:
+                with tarfile.open(fileobj=stream, mode="r|gz") as tar:
+                    for member in tar:
+                        if member.isfile():
+                            yield member.name, shard, int(member.mtime * 1_000_000), member.size, tar.extractfile(member).read()
+                        tar.members.clear()  # else the list of members grows with the shard
+            except (tarfile.TarError, EOFError, OSError, zlib.error):
+                yield shard, shard, None, None, None
 
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for path, content in zip(batch.column("path"), batch.column("content"), strict=True):
-                rows, held = [], 0
-                for row in members(path.as_py().rsplit("/", 1)[-1], content.as_buffer()):
-                    rows.append(row)
-                    held += row[3] or 0
-                    if held >= MEMBER_BYTES:
-                        yield _record_batch(rows, names, types)
-                        rows, held = [], 0
-                if rows:
+        for path in (p for batch in batches for p in batch.column("path").to_pylist()):
+            rows, held = [], 0
+            for row in members(path):
+                rows.append(row)
+                held += row[3] or 0
+                if held >= MEMBER_BYTES:
                     yield _record_batch(rows, names, types)
+                    rows, held = [], 0
+            if rows:
+                yield _record_batch(rows, names, types)
 
     found = shards.mapInArrow(expand, "path string, archive string, modified_us long, size_bytes long, content binary")
     return found.select("path", "archive", F.timestamp_micros("modified_us").alias("modified_at"), "size_bytes", "content")
