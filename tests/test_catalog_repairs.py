@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import as_multiset, data_dir
 from tunelake.functions.lists import parse_string_list
-from tunelake.operators.stats import exact_quantiles
+from tunelake.operators.stats import exact_quantiles, with_rank_of_any_size
 from tunelake.plans import ingest
 from tunelake.schema import SONG_COLUMN_NAMES
 from tunelake.sources import responses, song_files
@@ -29,6 +29,27 @@ def test_quartiles_equal_numpy_for_every_count(spark, ties):
         assert np.allclose([r["q0"], r["q1"], r["q2"]], expected), r["feature"]
 
 
+@pytest.mark.parametrize("most_values", [1, 4])
+def test_quartiles_from_narrowed_ranges(spark, most_values):
+    rng = np.random.default_rng(5)
+    heavy = np.concatenate([np.full(4000, -7.0), rng.normal(size=60), np.full(4100, 7.0)])  # many values between two common ones
+    groups = {"even": rng.random(5000), "wide": np.exp(rng.normal(size=3001) * 30), "heavy": heavy, "one": np.full(900, 3.5),
+              "whole": rng.integers(0, 9, 4002).astype(float), "few": np.array([1.0, 2.0])}
+    rows = [(name, float(v)) for name, values in groups.items() for v in values]
+    found = exact_quantiles(spark.createDataFrame(rows, "feature string, value double"), accuracy=100, most_values=most_values).collect()
+    assert {r["feature"] for r in found} == groups.keys()
+    for r in found:
+        assert np.allclose([r["q0"], r["q1"], r["q2"]], np.percentile(groups[r["feature"]], [25, 50, 75])), r["feature"]
+
+
+def test_ranks_of_results_in_many_ranges(spark):
+    counted = spark.range(5000).selectExpr("id AS name", "id % 7 AS songs").repartition(6)
+    found = with_rank_of_any_size(counted, [F.desc("songs"), F.col("name")]).collect()
+    order = sorted(found, key=lambda r: (-r["songs"], r["name"]))
+    assert [r["rank"] for r in order] == list(range(1, 5001))
+    assert with_rank_of_any_size(counted.limit(0), [F.col("name")]).count() == 0
+
+
 def test_eight_digit_escapes_are_decoded(spark):
     texts = [(r"['a\U0001f3b5b', 'caf\xe9', 'über']",), (r"['x\U0001f3b5\U0001f600']",), ("[]",)]
     rows = spark.createDataFrame(texts, "t string").select(parse_string_list("t").alias("v")).collect()
@@ -50,7 +71,7 @@ def test_replies_without_or_with_one_tag_are_usable(spark):
 def test_upsert_stores_every_catalogue_column(spark, tmp_path):
     returned = ingest.catalog_upsert(spark, data_dir("sf0.001"), str(tmp_path))
     stored = spark.read.parquet(f"{tmp_path}/songs.parquet")
-    assert set(stored.columns) == {*SONG_COLUMN_NAMES, "source"}
+    assert set(stored.columns) == {*SONG_COLUMN_NAMES, "source", "buckets", "bucket"}
     assert stored.count() == returned.count()
     unchanged = stored.where("source = 'catalogue'")
     assert unchanged.where("artist_terms is not null").count() > 0
