@@ -18,6 +18,8 @@ WINDOW = 8
 #: Items of up to SHORT_ITEM words have windows of SHORT_WINDOW words, so that one
 #: changed word leaves some whole. Items below WINDOW words are a single window.
 SHORT_ITEM, SHORT_WINDOW = 25, 5
+#: Most different beginnings of windows that tasks carry along.
+MOST_FIRSTS = 100_000
 #: Share of a benchmark item's windows that a contaminated text repeats.
 MIN_SHARE = 0.4
 
@@ -50,9 +52,26 @@ def value_words(text: Column) -> Column:
     return _words(text)
 
 
-def _windows(words: Column, width: Column) -> Column:
-    """Hash of the window from every word of an array on; the last ones are shorter."""
-    return F.transform(F.sequence(F.lit(1), F.size(words)), lambda i: F.xxhash64(F.slice(words, i, width)))
+def _first_two(words: Column, at: Column) -> Column:
+    """Hash of the word at a place and the one after it, or of a last word alone."""
+    return F.xxhash64(F.get(words, at), F.get(words, at + 1))
+
+
+def _windows(texts: DataFrame, items: DataFrame) -> DataFrame:
+    """key, at and window (hash) of those windows of ``words`` that may be an item's.
+
+    Few places have the first two words of an item's window. Only there windows are
+    made at all, unless the items are too many to carry their first words along.
+    """
+    widths = sorted(r["width"] for r in items.select("width").distinct().collect()) or [WINDOW]
+    firsts = [str(r["first_two"]) for r in items.select("first_two").distinct().limit(MOST_FIRSTS + 1).collect()] or ["0"]
+    places = "sequence(0, size(words) - 1)"
+    if len(firsts) <= MOST_FIRSTS:
+        alone = f"or xxhash64(get(words, i)) in ({','.join(firsts)})" if widths[0] == 1 else ""
+        places = f"filter({places}, i -> xxhash64(get(words, i), get(words, i + 1)) in ({','.join(firsts)}) {alone})"
+    texts = texts.withColumn("places", F.expr(places))
+    windows = [f"transform(places, i -> struct(i AS at, xxhash64(slice(words, i + 1, {w})) AS window))" for w in widths]
+    return texts.select("key", F.expr(f"inline(concat({', '.join(windows)}))"))
 
 
 def _slots(words: Column) -> Column:
@@ -84,7 +103,8 @@ def _item_windows(benchmark: DataFrame) -> DataFrame:
     items = items.select("item_id", "width", "whole", F.size("telling").alias("total"), "telling", forms)
     items = items.select("item_id", "width", "whole", "total", "form", F.explode("telling.at").alias("item_at"))
     window = F.xxhash64(F.slice("form", F.col("item_at") + 1, F.col("width")))
-    return durable(items.select("item_id", "item_at", window.alias("window"), "width", "whole", "total").distinct())
+    first_two = F.when(F.col("width") > 1, _first_two(F.col("form"), F.col("item_at"))).otherwise(F.xxhash64(F.get("form", "item_at")))
+    return durable(items.select("item_id", "item_at", window.alias("window"), first_two.alias("first_two"), "width", "whole", "total").distinct())
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -98,12 +118,9 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     text. Other columns are ignored.
     """
     items = _item_windows(benchmark)
-    widths = sorted(r["width"] for r in items.select("width").distinct().collect()) or [WINDOW]
-    words = docs.where("text is not null").select("key", template_words(F.col("text")).alias("words"))
-    hashes = F.concat(*(_windows(F.col("words"), F.lit(w)) for w in widths))
-    windows = words.select("key", F.size("words").alias("n"), F.posexplode(hashes).alias("pos", "window"))
-    matches = windows.join(broadcast_if_small(items.drop("width")), "window")
-    matches = durable(matches.select("key", "item_id", (F.col("pos") % F.col("n")).alias("at"), "item_at", "whole", "total").distinct())
+    texts = docs.where("text is not null").select("key", template_words(F.col("text")).alias("words"))
+    matches = _windows(texts, items).join(broadcast_if_small(items.drop("width", "first_two")), "window")
+    matches = durable(matches.select("key", "item_id", "at", "item_at", "whole", "total").distinct())
     found = matches.groupBy("key", "item_id", "total").agg(F.countDistinct("item_at").alias("windows"))
     found = durable(found.where(F.col("windows") >= MIN_SHARE * F.col("total")).drop("windows"))
     return _consistent(found, matches, docs, benchmark).select("key", "item_id", "windows", "share", "kind")
