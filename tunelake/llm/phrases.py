@@ -100,46 +100,50 @@ def _set_bits(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return (bits[(place >> np.uint64(6)).astype(np.int64)] >> (place & np.uint64(63))) & np.uint64(1) > 0
 
 
-def _count(batches: Iterator[pa.RecordBatch], n: int, shorter) -> Iterator[pa.RecordBatch]:
-    """Phrases of ``n`` words and how often they occur in about BATCH_CHARACTERS of text.
+def _kept(pieces: _Pieces, n: int, shorter) -> tuple[np.ndarray, np.ndarray]:
+    """Where phrases of ``n`` words begin, both parts of which may be frequent, and their hashes."""
+    hashes = pieces.phrases(n)
+    keep = np.ones(len(hashes), bool)
+    if n > 1:
+        frequent = _set_bits(shorter.value, pieces.phrases(n - 1))
+        keep = frequent[: len(hashes)] & frequent[1 : len(hashes) + 1]
+        for k in range(n - 1):
+            keep &= pieces.joined[k : len(hashes) + k]
+    return np.flatnonzero(keep), hashes[keep]
+
+
+def _count_hashes(batches: Iterator[pa.RecordBatch], n: int, shorter) -> Iterator[pa.RecordBatch]:
+    """How often the hashes of phrases of ``n`` words occur in about BATCH_CHARACTERS of text.
+
+    32 bits of them are more than the map tells apart, and take half the room in a shuffle."""
+    for texts, langs in _units(batches):
+        hashes, counts = np.unique(_kept(_Pieces(texts, langs), n, shorter)[1].astype(np.uint32), return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int32)), pa.array(counts, pa.int64())], ["hash", "f"])
+
 
-    Single words also give their number per language, as a null phrase."""
+def _count_phrases(batches: Iterator[pa.RecordBatch], maps: list) -> Iterator[pa.RecordBatch]:
+    """How often each phrase occurs whose hash is frequent. A null phrase counts all words."""
+    names = ["lang", "words", "phrase", "f"]
     for texts, langs in _units(batches):
-        pieces = _Pieces(texts, langs)
-        hashes = pieces.phrases(n)
-        at = np.arange(len(hashes))
-        if n > 1:
-            frequent = _set_bits(shorter.value, pieces.phrases(n - 1))
-            keep = frequent[: len(hashes)] & frequent[1 : len(hashes) + 1]
-            for k in range(n - 1):
-                keep &= pieces.joined[k : len(hashes) + k]
-            at = at[keep]
-        _, first, counts = np.unique(hashes[at], return_index=True, return_counts=True)
-        names, strings = pa.array(langs, pa.string()), pieces.strings(at[first], n)
-        found = names.take(pa.array(pieces.text[at[first]], pa.int64()))
-        yield pa.RecordBatch.from_arrays([found, strings, pa.array(counts, pa.int64())], ["lang", "phrase", "f"])
-        if n == 1:
-            totals = np.bincount(pieces.text, minlength=len(texts))
-            yield pa.RecordBatch.from_arrays([names, pa.nulls(len(texts), pa.string()), pa.array(totals, pa.int64())],
-                                             ["lang", "phrase", "f"])
-
-
-def _map_words(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.RecordBatch]:
-    """The bits that stand for frequent phrases, as 64-bit words of the map."""
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        pieces = _Pieces(batch.column("phrase").to_pylist(), batch.column("lang").to_pylist())
-        first = np.searchsorted(pieces.text, np.arange(batch.num_rows))
-        place = pieces.phrases(n)[first] % np.uint64(MAP_BITS)
-        bit = np.uint64(1) << (place & np.uint64(63))
-        yield pa.RecordBatch.from_arrays([pa.array((place >> np.uint64(6)).astype(np.int64)), pa.array(bit.view(np.int64))], ["word", "bits"])
-
-
-def _bit_map(frequent: DataFrame, n: int) -> np.ndarray:
-    """The map of frequent phrases; the driver receives no more than its fixed size."""
-    words = frequent.select("lang", "phrase").mapInArrow(lambda b: _map_words(b, n), "word long, bits long")
-    found = words.groupBy("word").agg(F.bit_or("bits").alias("bits")).toArrow()
+        pieces, all_langs = _Pieces(texts, langs), pa.array(langs, pa.string())
+        for n, frequent in enumerate(maps, 1):
+            at, hashes = _kept(pieces, n, maps[n - 2])
+            held = _set_bits(frequent.value, hashes)
+            _, first, counts = np.unique(hashes[held], return_index=True, return_counts=True)
+            at = at[held][first]
+            yield pa.RecordBatch.from_arrays(
+                [all_langs.take(pa.array(pieces.text[at], pa.int64())), pa.array(np.full(len(at), n, np.int32)), pieces.strings(at, n),
+                 pa.array(counts, pa.int64())], names)
+        totals = np.bincount(pieces.text, minlength=len(texts))
+        yield pa.RecordBatch.from_arrays([all_langs, pa.array(np.zeros(len(texts), np.int32)), pa.nulls(len(texts), pa.string()),
+                                          pa.array(totals, pa.int64())], names)
+
+
+def _bit_map(hashes: DataFrame) -> np.ndarray:
+    """The map of frequent hashes; the driver receives no more than its fixed size."""
+    place = F.pmod("hash", F.lit(MAP_BITS))
+    words = hashes.select(F.shiftright(place, 6).alias("word"), F.expr(f"shiftleft(1L, cast(pmod(hash, {MAP_BITS}) & 63 as int))").alias("bit"))
+    found = words.groupBy("word").agg(F.bit_or("bit").alias("bits")).toArrow()
     bits = np.zeros(MAP_BITS // 64, np.uint64)
     bits[found["word"].to_numpy()] = found["bits"].to_numpy().view(np.uint64)
     return bits
@@ -148,22 +152,21 @@ def _bit_map(frequent: DataFrame, n: int) -> np.ndarray:
 def phrase_counts(docs: DataFrame, max_words: int, min_count: int) -> tuple[DataFrame, DataFrame]:
     """Count the phrases of up to ``max_words`` words that occur ``min_count`` times or more.
 
-    Returns (lang, phrase, words, f) and the number of all words (lang, n).
+    Returns (lang, words, phrase, f) and the number of all words (lang, n). Hashes
+    are counted first, as they take less room than phrases; then the phrases with
+    frequent hashes are counted as they are written.
     """
     texts = docs.select(F.coalesce("lang", F.lit(UNKNOWN)).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
-    context, counts, totals, shorter = docs.sparkSession.sparkContext, None, None, None
+    context, maps = docs.sparkSession.sparkContext, []
     for n in range(1, max_words + 1):
-        found = texts.mapInArrow(lambda b, n=n, shorter=shorter: _count(b, n, shorter), "lang string, phrase string, f long")
-        found = found.groupBy("lang", "phrase").agg(F.sum("f").alias("f"))
-        found = durable(found.where((F.col("f") >= min_count) | F.col("phrase").isNull()))
-        if totals is None:
-            totals = found.where("phrase is null").select("lang", F.col("f").alias("n"))
-            found = found.where("phrase is not null")
-        if n < max_words:
-            shorter = context.broadcast(_bit_map(found, n))
-        found = found.select("lang", "phrase", F.lit(n).alias("words"), "f")
-        counts = found if counts is None else counts.union(found)
-    return counts, totals
+        shorter = maps[-1] if maps else None
+        hashes = texts.mapInArrow(lambda b, n=n, shorter=shorter: _count_hashes(b, n, shorter), "hash int, f long")
+        hashes = hashes.groupBy("hash").agg(F.sum("f").alias("f")).where(F.col("f") >= min_count)
+        maps.append(context.broadcast(_bit_map(hashes)))
+    counts = texts.mapInArrow(lambda b: _count_phrases(b, maps), "lang string, words int, phrase string, f long")
+    counts = counts.groupBy("lang", "words", "phrase").agg(F.sum("f").alias("f"))
+    counts = durable(counts.where((F.col("f") >= min_count) | F.col("phrase").isNull()))
+    return counts.where("phrase is not null"), counts.where("phrase is null").select("lang", F.col("f").alias("n"))
 
 
 def _first_words(phrase: Column | str, k: Column | str) -> Column:
