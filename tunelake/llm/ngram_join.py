@@ -8,8 +8,10 @@ the partial counts are summed per pair.
 
 Groups of copies stay cheap: equal sets are one node from the start, and near
 copies are first tied to one member of each shared n-gram's list. Only pairs
-that are then still in different components are compared. No link between
-different components is ever skipped, so the components are exact.
+that are then still in different components are compared. The first n-grams are the
+first overlap to be counted: full sets are only fetched for pairs that can still
+reach the threshold after it. No link between different components is ever
+skipped, so the components are exact.
 """
 
 from __future__ import annotations
@@ -126,6 +128,20 @@ def _may_link(t: Fraction, a: str, b: str) -> Column:
     return _reachable(t, most, F.expr(f"{a}n + {b}n"))
 
 
+def _still_possible(pairs: DataFrame, lists: DataFrame, t: Fraction) -> DataFrame:
+    """Those of the ``pairs`` (a, b) that can reach the threshold, given how many
+    of their first n-grams agree.
+
+    Whatever two sets share besides lies behind the first n-grams of the set
+    whose first part ends earlier, so the longer of both remainders bounds it.
+    """
+    first = lists.groupBy("key").agg(F.collect_set("gram").alias("grams"), F.min("n").alias("n"))
+    both = first.toDF("a", "grams_a", "n_a").join(broadcast_if_small(pairs), "a").join(first.toDF("b", "grams_b", "n_b"), "b")
+    behind = F.expr(f"(greatest(n_a, n_b) * {t.numerator} + {t.denominator - 1}) div {t.denominator} - 1")
+    most = F.size(F.array_intersect("grams_a", "grams_b")) + behind
+    return both.where(_reachable(t, most, F.col("n_a") + F.col("n_b"))).select("a", "b")
+
+
 def ngram_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", ngram: int = 5,
                      threshold: float = 0.8, fragments: int = 8) -> DataFrame:
     """Group documents whose word n-gram sets have a Jaccard similarity of at least ``threshold``.
@@ -162,17 +178,20 @@ def ngram_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     stars = durable(stars)
     owners = rows.where("key is not null").groupBy("key").agg(
         F.min("id").alias("first_id"), F.min("row_hash").alias("row_hash"), F.min("n").alias("n"))
-    links = durable(_similar_pairs(stars, texts, owners, ngram, t, fragments))
+    links = durable(_similar_pairs(durable(_still_possible(stars, lists, t)), texts, owners, ngram, t, fragments))
     labels = connected_components(links)
 
     # Whatever is still apart is compared pair by pair.
-    named = lists.drop("head").join(labels.withColumnRenamed("node", "key"), "key", "left").withColumn(
-        "component", F.coalesce("component", "key"))
+    labels = durable(labels)
+    named = lists.drop("head").join(broadcast_if_small(labels).withColumnRenamed("node", "key"), "key", "left").withColumn(
+        "component", F.coalesce("component", "key")).repartition("gram")
+    apart = named.groupBy("gram").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least <> most")
+    named = named.join(apart.select("gram"), "gram", "left_semi")
     x, y = named.alias("x"), named.alias("y")
     rest = x.join(y, F.expr("x.gram = y.gram and x.key < y.key and x.component <> y.component")
                   & _may_link(t, "x.", "y.")).select(F.col("x.key").alias("a"), F.col("y.key").alias("b")).distinct()
     rest = durable(rest.join(stars, ["a", "b"], "left_anti"))
-    more = durable(_similar_pairs(rest, texts, owners, ngram, t, fragments))
+    more = durable(_similar_pairs(durable(_still_possible(rest, lists, t)), texts, owners, ngram, t, fragments))
     labels = connected_components(labels.toDF("a", "b").union(more))
 
     grouped = owners.select(F.col("key").alias("node"), "first_id").join(labels, "node", "left").withColumn(
