@@ -101,6 +101,24 @@ def test_toxicity_of_held_out_texts(spark):
     assert [r["score"] >= 0.5 for r in score_toxicity(frame([("what an idiot", 1), ("hello", 0)]), empty).collect()] == [True, False]
 
 
+def test_toxic_words_that_no_voter_knows_are_learned_from_texts_without_labels(spark):
+    rng = random.Random(4)
+    # "zorp" is made up. It stands beside known insults in texts without labels, and in no labelled text.
+    def text(*extra):
+        words = [rng.choice(WORDS) for _ in range(20)] + list(extra)
+        rng.shuffle(words)
+        return " ".join(words)
+
+    labelled = [(text(*["idiot", "loser"] * (i % 2)), i % 2) for i in range(300)]
+    unlabelled = [(text(*["idiot", "zorp", "loser"] * (i % 3 == 0)), None) for i in range(900)]
+    frame = lambda rows: spark.createDataFrame(rows, "text string, toxic int")
+    model = train_toxicity_model(frame(labelled + unlabelled), frame(labelled))
+    plain = [text() for _ in range(50)]
+    scores = {r["text"]: r["score"] for r in score_toxicity(frame([(t, 0) for t in plain + [f"{t} zorp" for t in plain]]).withColumn(
+        "kept", F.col("text")), model).withColumnRenamed("kept", "text").collect()}
+    assert all(scores[f"{t} zorp"] > scores[t] for t in plain)
+
+
 def test_benchmark_questions_are_found_with_other_values(spark):
     question = "If Tom drives 30 km in 2 hours and then Tom rests, how far does the red car get before 30 km are left over"
     other = question.replace("30", "45").replace("Tom", "Ann").replace("2 hours", "3 hours")

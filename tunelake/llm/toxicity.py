@@ -3,7 +3,9 @@
 Many lexicon and pattern voters say whether a text looks toxic. A generative
 label model estimates from all their votes how often each voter is right and
 which voters repeat one another, and turns the votes into a probability per
-text. A sparse linear classifier is then trained on these probabilities.
+text. A sparse linear classifier is then trained on these probabilities, of texts
+with and without given labels. Its features are the lexicon entries and all words,
+so it also learns signs that no voter knows.
 
 Lexicons are partly given and partly mined: words and word stems that toxic
 labelled texts hold, or repeat, far more often than chance allows.
@@ -21,7 +23,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from tunelake.llm.ftrl import fit_ftrl, softmax
+from tunelake.llm.ftrl import Example, fit_ftrl, softmax
+from tunelake.llm.lineage import durable
 from tunelake.llm.sampling import smallest_hashes
 from tunelake.llm.word_hashes import NOT_LETTERS, HashedWords, batches, row_slices
 
@@ -38,6 +41,8 @@ STEMS = (4, 5, 6, 7, 8)
 REPEATS = (1, 2, 3, 5)
 #: Least share of toxic texts among those that hold a mined entry.
 MIN_PRECISION = 0.85
+#: Hashed word features of the classifier.
+WORD_FEATURES = 1 << 16
 _ADDRESSED = re.compile(r"\b(?:you|your|du|ihr|tu|vous|eres)\W+(?:\w+\W+){0,2}(?:%s)\b" % "|".join(
     w for theme in INSULTS for w in theme), re.IGNORECASE)
 _MASKED = re.compile(r"\b[A-Za-z]\*+[A-Za-z]+\b")
@@ -87,6 +92,15 @@ class Lexicon:
         return bits
 
 
+def word_features(texts: list[str | None]) -> Iterator[np.ndarray]:
+    """The distinct words of each text, hashed into WORD_FEATURES numbers."""
+    for a, b in batches(texts):
+        words = HashedWords(texts[a:b], NOT_LETTERS)
+        numbers = (words.hashes() % np.uint64(WORD_FEATURES)).astype(np.int32)
+        for i, j in zip(words.bounds[:-1], words.bounds[1:], strict=True):
+            yield np.unique(numbers[i:j])
+
+
 def mine_lexicon(texts: list[str], toxic: np.ndarray) -> Lexicon:
     """Given insults plus mined words and stems.
 
@@ -163,56 +177,90 @@ def fit_label_model(patterns: np.ndarray, counts: np.ndarray, known: np.ndarray,
 
 @dataclass
 class ToxicityModel:
+    """A weight per lexicon entry, one for the bias, and one per hashed word."""
+
     lexicon: Lexicon
     weights: np.ndarray
 
+    def example(self, entries: np.ndarray, words: np.ndarray) -> Example:
+        """Entries weigh the same wherever they stand; words share their weight, so long texts gain none."""
+        bias = len(self.lexicon.voter)
+        values = np.ones(len(entries) + 1 + len(words))
+        values[len(entries) + 1 :] = 1 / np.sqrt(max(len(words), 1))
+        return np.concatenate((entries, [bias], words + (bias + 1))), values
+
     def scores(self, texts: list[str | None]) -> list[float]:
-        """P(toxic) of each text; entries weigh the same wherever they stand."""
-        bias = self.weights[-1]
-        return [float(1 / (1 + np.exp(-(bias + self.weights[e].sum())))) for e in self.lexicon.entries(texts)]
+        """P(toxic) of each text."""
+        examples = (self.example(e, w) for e, w in zip(self.lexicon.entries(texts), word_features(texts), strict=True))
+        return [float(1 / (1 + np.exp(-(self.weights[at] @ values)))) for at, values in examples]
+
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, key: str, texts_per_label: int = 3000) -> DataFrame:
+    """(text, toxic) of documents (``key``, text) chosen as in ``train_toxicity_model``.
+
+    Labels (``key``, toxic) meet only the hashes of the texts; just the chosen
+    texts themselves are fetched. Null texts and labels are left out.
+    """
+    known = docs.where("text is not null").select(key, F.xxhash64("text").alias("hash")).join(
+        labels.select(key, F.col("toxic").cast("int").alias("toxic")).where("toxic in (0, 1)"), key)
+    chosen = durable(smallest_hashes(known, "toxic", texts_per_label, F.col("hash")))
+    return docs.select("text", F.xxhash64("text").alias("hash")).join(F.broadcast(chosen), "hash").select("text", "toxic")
+
+
+def _fetch(texts: DataFrame, chosen: DataFrame, label: str) -> list[tuple[str, int]]:
+    """The chosen (label, hash) texts, once each, in an order that every run repeats."""
+    rows = texts.join(F.broadcast(chosen), [c for c in (label, "hash") if c in texts.columns]).groupBy(label, "hash").agg(
+        F.first("text").alias("text")).orderBy("hash", label).collect()
+    return [(r["text"], r[label]) for r in rows]
 
 
 def train_toxicity_model(texts: DataFrame, labelled: DataFrame, texts_per_label: int = 3000) -> ToxicityModel:
     """Train on unlabelled ``texts`` (text) and ``labelled`` ones (text, toxic 0/1).
 
-    Lexicons are mined, and the classifier fitted, on a bounded sample: for each
-    label the ``texts_per_label`` distinct texts with the smallest hashes. The
-    label model counts the votes on all texts. Null texts and labels are
-    ignored. Without toxic labels only the given insults count.
+    Lexicons are mined on a bounded sample: for each label the
+    ``texts_per_label`` distinct texts with the smallest hashes. The label model
+    counts the votes on all texts. The classifier is fitted on the sample and on
+    as many texts without labels, half of them with votes. Null texts and
+    labels are ignored. Without toxic labels only the given insults count.
     """
     labelled = labelled.select("text", F.col("toxic").cast("int").alias("toxic")).where(
         "text is not null and toxic in (0, 1)").withColumn("hash", F.xxhash64("text"))
-    chosen = smallest_hashes(labelled, "toxic", texts_per_label)
-    rows = labelled.join(F.broadcast(chosen), ["toxic", "hash"]).groupBy("toxic", "hash").agg(
-        F.first("text").alias("text")).orderBy("hash", "toxic").collect()
-    sample, toxic = [r["text"] for r in rows], np.array([r["toxic"] for r in rows], np.int64)
+    rows = _fetch(labelled, smallest_hashes(labelled, "toxic", texts_per_label), "toxic")
+    sample, toxic = [text for text, _ in rows], np.array([label for _, label in rows], np.int64)
     lexicon = mine_lexicon(sample, toxic)
+    size = len(lexicon.voter) + 1 + WORD_FEATURES
+    untrained = np.zeros(size)
+    untrained[: len(lexicon.voter)], untrained[len(lexicon.voter)] = 4.0, -2.0
+    if not toxic.any():
+        return ToxicityModel(lexicon, untrained)
     shared = texts.sparkSession.sparkContext.broadcast(lexicon)
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in row_slices(batches):
             some = batch.column("text").to_pylist()
             votes = [shared.value.votes(t, e) for t, e in zip(some, shared.value.entries(some), strict=True)]
-            yield pa.RecordBatch.from_arrays([pa.array(votes, pa.int32())], ["votes"])
+            yield pa.RecordBatch.from_arrays([batch.column("hash"), pa.array(votes, pa.int32())], ["hash", "votes"])
 
+    hashed = texts.where("text is not null").select("text", F.xxhash64("text").alias("hash"))
+    voted = durable(hashed.mapInArrow(vote, "hash long, votes int"))
     # At most 2 ** voters patterns reach the driver.
-    seen = texts.select("text").mapInArrow(vote, "votes int").groupBy("votes").count().collect()
+    seen = voted.groupBy("votes").count().collect()
+    more = _fetch(hashed, smallest_hashes(voted.withColumn("suspect", F.col("votes") != 0), "suspect", texts_per_label // 2,
+                                          F.col("hash")), "suspect")
+    known_texts = set(sample)
+    sample += [text for text, _ in more if text not in known_texts]
+
     entries = list(lexicon.entries(sample))
     own = np.array([lexicon.votes(t, e) for t, e in zip(sample, entries, strict=True)], np.int64)
     bits = np.unique(np.concatenate((np.array([r["votes"] for r in seen], np.int64), own)))
     counts = np.zeros(len(bits))
     counts[np.searchsorted(bits, [r["votes"] for r in seen])] = [r["count"] for r in seen]
     known = np.zeros((len(bits), 2))
-    np.add.at(known, (np.searchsorted(bits, own), toxic), 1)
-    size = len(lexicon.voter) + 1
-    if not len(bits):
-        return ToxicityModel(lexicon, np.append(np.full(size - 1, 4.0), -2.0))
+    np.add.at(known, (np.searchsorted(bits, own[: len(toxic)]), toxic), 1)
     belief = fit_label_model((bits[:, None] >> np.arange(lexicon.voters)) & 1, counts, known)[np.searchsorted(bits, own)]
-    # The last feature is the bias.
-    examples = [(np.append(e, size - 1), np.ones(len(e) + 1)) for e in entries]
-    weights = fit_ftrl(examples, np.stack([1 - belief, belief], 1), size, epochs=6, l1=0.02, l2=0.01) if examples else None
-    if weights is None or not toxic.any():
-        return ToxicityModel(lexicon, np.append(np.full(size - 1, 4.0), -2.0))
+    model = ToxicityModel(lexicon, untrained)
+    examples = [model.example(e, w) for e, w in zip(entries, word_features(sample), strict=True)]
+    weights = fit_ftrl(examples, np.stack([1 - belief, belief], 1), size, epochs=6, l1=0.02, l2=0.01)
     return ToxicityModel(lexicon, weights[:, 1] - weights[:, 0])
 
 
@@ -238,6 +286,6 @@ def document_toxicity(spark: SparkSession, tables: str) -> DataFrame:
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
     training = docs.where(~held_out)
     labels = spark.read.parquet(f"{tables}/labels.parquet").where(~held_out).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    model = train_toxicity_model(training, training.join(labels, "doc_id"))
+    model = train_toxicity_model(training, labelled_sample(training, labels, "doc_id"))
     scored = score_toxicity(docs.withColumn("held_out", held_out), model)
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
