@@ -147,8 +147,9 @@ def ngram_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     """Group documents whose word n-gram sets have a Jaccard similarity of at least ``threshold``.
 
     Returns one row per row of ``docs``: ``id``, ``row_hash`` (xxhash64 of
-    id and text, telling apart rows that repeat an id), ``n`` (size of the set) and
-    ``component`` (smallest id reachable over links, the row's own included).
+    id and text, telling apart rows that repeat an id), ``n`` (size of the set),
+    ``component`` (smallest id reachable over links, the row's own included) and
+    ``group`` (what linked rows have in common, whatever their ids; null for n = 0).
     Texts shorter than ``ngram`` words count as a single n-gram. Null texts and
     texts without words have n = 0 and link with nothing; null ids stay null
     unless their text links to a row with an id. Other columns are ignored. An
@@ -196,9 +197,11 @@ def ngram_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
     grouped = owners.select(F.col("key").alias("node"), "first_id").join(labels, "node", "left").withColumn(
         "component", F.coalesce("component", "node"))
-    per_key = smallest_in_component(grouped, "first_id").select(F.col("node").alias("key"), F.col("smallest").alias("component"))
-    full = rows.where("key is not null").join(per_key, "key").select("id", "row_hash", "n", "component")
-    return full.union(rows.where("key is null").select("id", "row_hash", "n", F.col("id").alias("component")))
+    per_key = smallest_in_component(grouped, "first_id").select(
+        F.col("node").alias("key"), F.col("smallest").alias("component"), F.col("component").alias("group"))
+    full = rows.where("key is not null").join(per_key, "key").select("id", "row_hash", "n", "component", "group")
+    return full.union(rows.where("key is null").select(
+        "id", "row_hash", "n", F.col("id").alias("component"), F.lit(None).cast("binary").alias("group")))
 
 
 def _similar_pairs(pairs: DataFrame, texts: DataFrame, owners: DataFrame, ngram: int, t: Fraction,

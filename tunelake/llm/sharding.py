@@ -19,7 +19,8 @@ def rendezvous_shard(key: Column, weights: Sequence[float]) -> Column:
     """The shard (0, 1, ...) of a key; a shard gets keys in proportion to its
     weight. Null keys all go to one shard."""
     def score(shard: int, weight: float) -> Column:
-        draw = (F.shiftrightunsigned(F.xxhash64(F.lit(shard), key), 11) + F.lit(0.5)) / float(1 << 53)
+        # 52 bits and a half are exact in a double, so a draw never rounds to 0 or 1.
+        draw = (F.shiftrightunsigned(F.xxhash64(F.lit(shard), key), 12) + F.lit(0.5)) / float(1 << 52)
         return F.struct((-F.lit(float(weight)) / F.log(draw)).alias("score"), F.lit(shard).alias("shard"))
 
     return F.array_max(F.array(*[score(i, w) for i, w in enumerate(weights)]))["shard"]

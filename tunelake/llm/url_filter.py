@@ -49,17 +49,17 @@ def match_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
     return fits.groupBy("host", "path").agg(best).select("host", "path", "best.rule", F.col("best.verdict").alias("ruled"))
 
 
-def spread_rank(seeds: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-4,
-                max_steps: int = 30) -> DataFrame:
+def spread_rank(seeds: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-4) -> DataFrame:
     """Personalised PageRank (host, rank) from ``seeds`` (host, mass) over
     ``edges`` (a, b). Walks restart at the seeds; hosts that no walk reaches are
-    left out. Stops when less than ``tolerance`` of the mass still moves."""
+    left out. Stops when at most ``tolerance`` of the mass still moves: each step
+    moves at most ``damping`` times as much as the one before, so that is certain."""
     degree = edges.groupBy("a").agg(F.count(F.lit(1)).alias("degree"))
     edges = durable(edges.join(degree, "a"))
     restart = durable(seeds.select("host", F.col("mass").alias("rank")))
     tolerance *= restart.agg(F.sum("rank")).first()[0] or 0.0
-    ranks = restart
-    for _ in range(max_steps):
+    ranks, step = restart, None
+    while step is None or step > tolerance:
         flow = edges.join(ranks, edges["a"] == ranks["host"]).groupBy(F.col("b").alias("host")).agg(
             F.sum(damping * F.col("rank") / F.col("degree")).alias("rank"))
         moved = restart.withColumn("rank", (1 - damping) * F.col("rank")).union(flow).groupBy("host").agg(
@@ -67,8 +67,6 @@ def spread_rank(seeds: DataFrame, edges: DataFrame, damping: float = 0.85, toler
         moved = durable(moved)
         change = moved.union(ranks.withColumn("rank", -F.col("rank"))).groupBy("host").agg(F.abs(F.sum("rank")).alias("d"))
         ranks, step = moved, change.agg(F.sum("d")).first()[0] or 0.0
-        if step <= tolerance:
-            break
     return ranks
 
 
