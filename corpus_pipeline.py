@@ -25,9 +25,12 @@ SHARDS = 40
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Drop documents without a recognisable language."""
-    judged = identify_language(docs, train_language_model(docs))
-    return judged.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= MIN_LANGUAGE_SCORE)).select(docs.columns)
+    """Drop documents without a recognisable language, null and empty texts among
+    them. Columns already named like the model's results keep their values."""
+    own = {c: f"_own_{c}" for c in ("lang_pred", "score") if c in docs.columns}
+    judged = identify_language(docs.withColumnsRenamed(own), train_language_model(docs))
+    known = judged.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= MIN_LANGUAGE_SCORE)).drop("lang_pred", "score")
+    return known.withColumnsRenamed({kept: c for c, kept in own.items()}).select(docs.columns)
 
 
 def _once(keyed: DataFrame, repeated: DataFrame) -> DataFrame:
@@ -39,9 +42,12 @@ def _once(keyed: DataFrame, repeated: DataFrame) -> DataFrame:
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Keep one document of each group of near copies: the one with the smallest
-    id. Of rows that are equal in id and text, one stays."""
-    groups = ngram_components(docs).withColumnRenamed("row_hash", "_row")
-    surplus = durable(groups.where("id <> component").select("_row").distinct())
+    id, or one without an id if none has any. Of rows that are equal in id and
+    text, one stays. Null and empty texts are copies of nothing."""
+    groups = durable(ngram_components(docs).select(F.col("row_hash").alias("_row"), "id", "group"))
+    grouped = groups.where("group is not null")
+    first = grouped.groupBy("group").agg(F.min(F.struct(F.col("id").isNull(), "id", "_row")).alias("first")).select("first._row")
+    surplus = durable(grouped.select("_row").distinct().join(first, "_row", "left_anti"))
     repeated = durable(groups.groupBy("_row").count().where("count > 1").select("_row"))
     keyed = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
     kept = keyed.join(broadcast_if_small(surplus), "_row", "left_anti")
@@ -49,7 +55,7 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, tables: str) -> Data
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Drop documents that repeat benchmark items."""
+    """Drop documents that repeat benchmark items. Null and empty texts repeat none."""
     keyed = docs.withColumn("_text", F.xxhash64("text"))
     found = find_contamination(keyed.select(F.col("_text").alias("key"), "text"), spark.read.parquet(f"{tables}/benchmark.parquet"))
     leaks = broadcast_if_small(durable(found.select(F.col("key").alias("_text")).distinct()))
@@ -57,7 +63,9 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, tables: str) -> Dat
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Take every document as often as the mix of sources asks for."""
+    """Take every document as often as the mix of sources asks for. Documents
+    without a source form a source of their own; those without words count nothing
+    towards it."""
     copies = durable(mix_copies(docs, SOURCE_WEIGHTS).groupBy(F.col("row_hash").alias("_row")).agg(
         F.sum("copies").cast("int").alias("_copies"), F.count(F.lit(1)).alias("_rows")))
     keyed = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
@@ -68,7 +76,8 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, tables: str) -> DataFram
 
 
 def sharded(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Give every document its shard and its place in the shard."""
+    """Give every document its shard and its place in the shard. Rows without an
+    id share a shard; columns already named shard or slot are replaced."""
     return assign_shards(docs, "doc_id", "text", [1.0] * SHARDS)
 
 
