@@ -47,6 +47,19 @@ def test_repeated_notices_inside_articles_are_removed(spark):
     assert found[50] == "Day 7\nReport 7 of the day\nRead our magazine"  # pages without a host are no site
 
 
+def test_headings_stay_with_the_text_below_them(spark):
+    body = "<article><h2>Report</h2><p>Day {0}</p><h3>Offer</h3><p>Read our magazine</p><h2 class=x>References</h2><ul><li>Source {0}</ul></article>"
+    rows = [(i, "http://h.example/x", body.format(i)) for i in range(20)]
+    found = {r["page_id"]: r["text"] for r in extract_main_text(spark.createDataFrame(rows, PAGES)).collect()}
+    assert found[3] == "Report\nDay 3\nReferences\nSource 3"
+
+
+def test_quotes_within_attributes():
+    texts = lambda page: [text for *_, text in page_blocks(page)]
+    assert texts("<p title=it's>One</p><p>Two don't</p><p>Three</p>") == ["One", "Two don't", "Three"]
+    assert texts("""<p title="a > b" id = 'c>d' hidden>One</p><p title="open>Two</p>""") == ["One", "Two"]
+
+
 def test_copies_do_not_make_content_a_template(spark):
     body = lambda i: "<body><div>" + "".join(f"<p>Part {k} of story {i}</p>" for k in range(10)) + "</div></body>"
     rows = [(i, "http://h.example/x", body(max(i, 1000))) for i in range(1050)]

@@ -16,13 +16,15 @@ import re
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunelake.llm.lineage import broadcast_if_small, durable, stored
 from tunelake.llm.url_filter import url_host
 
-_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|</?[a-zA-Z](?:[^>\"']|\"[^\"]*\"|'[^']*')*(?:>|\Z)|[^<]+|<", re.DOTALL)
+# Quotes only enclose a value right after its equals sign; elsewhere they are plain characters.
+_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|</?[a-zA-Z](?:[^>=]|=\s*+(?:\"[^\"]*\"|'[^']*')?+)*+(?:>|\Z)|[^<]+|<", re.DOTALL)
+_HEADING = r"(^|/)h[1-6]( [^/]*)?$"
 _TAG = re.compile(r"</?([a-zA-Z][^\s/>]*)")
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))""", re.IGNORECASE)
 
@@ -154,7 +156,8 @@ def extract_main_text(pages: DataFrame, min_pages: int = MIN_PAGES, min_importan
     Blocks are joined by line feeds in page order. Pages with an article or main
     element keep only blocks within; others keep every block outside marked
     elements. Either loses the blocks of low importance in the host's merged
-    tree. Pages without a host belong to no site and lose none. Null and empty
+    tree; a heading goes only with the text below it, as many articles share
+    headings like "References". Pages without a host belong to no site and lose none. Null and empty
     pages give an empty text. Other columns are ignored.
     """
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -187,7 +190,14 @@ def extract_main_text(pages: DataFrame, min_pages: int = MIN_PAGES, min_importan
     importance = 1 - F.log("n") / F.log("pages")
     dull = leaves.join(nodes, ["host", "node"]).where((F.col("pages") >= min_pages) & (importance < min_importance))
     template = broadcast_if_small(durable(dull.groupBy("host").agg(F.collect_set("leaf").alias("template"))))
-    kept = F.filter("blocks", lambda b: b["main"] & ~F.coalesce(F.array_contains("template", leaf(b)), F.lit(False)))
+    repeated = lambda b: F.coalesce(F.array_contains("template", leaf(b)), F.lit(False))
+    heading = lambda b: F.coalesce(b["path"].rlike(_HEADING), F.lit(False))
+
+    def keep(block: Column, place: Column) -> Column:
+        below = F.get("blocks", place + 1)
+        return block["main"] & (~repeated(block) | (heading(block) & (heading(below) | ~repeated(below))))
+
+    kept = F.filter("blocks", keep)
     texts = parsed.join(template, "host", "left").select(
         "page_id", "url", F.array_join(F.transform(kept, lambda b: b["text"]), "\n").alias("text"))
     return texts.withColumn("n_chars", F.length("text").cast("long"))
