@@ -220,7 +220,7 @@ def train_toxicity_model(texts: DataFrame, labelled: DataFrame, texts_per_label:
     Lexicons are mined on a bounded sample: for each label the
     ``texts_per_label`` distinct texts with the smallest hashes. The label model
     counts the votes on all texts. The classifier is fitted on the sample and on
-    as many texts without labels, half of them with votes. Null texts and
+    ``texts_per_label`` of all texts, whatever their labels. Null texts and
     labels are ignored. Without toxic labels only the given insults count.
     """
     labelled = labelled.select("text", F.col("toxic").cast("int").alias("toxic")).where(
@@ -245,8 +245,8 @@ def train_toxicity_model(texts: DataFrame, labelled: DataFrame, texts_per_label:
     voted = durable(hashed.mapInArrow(vote, "hash long, votes int"))
     # At most 2 ** voters patterns reach the driver.
     seen = voted.groupBy("votes").count().collect()
-    more = _fetch(hashed, smallest_hashes(voted.withColumn("suspect", F.col("votes") != 0), "suspect", texts_per_label // 2,
-                                          F.col("hash")), "suspect")
+    # Drawn evenly, so that the classifier sees toxic texts as rarely as they are.
+    more = _fetch(hashed, smallest_hashes(voted.withColumn("drawn", F.lit(1)), "drawn", texts_per_label, F.col("hash")), "drawn")
     known_texts = set(sample)
     sample += [text for text, _ in more if text not in known_texts]
 
