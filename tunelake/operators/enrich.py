@@ -1,9 +1,9 @@
 """Enrichment joins: country from border polygons, tags from saved replies.
 
 Country lookup works on distinct points, never on rows: each distinct
-(latitude, longitude) is matched to the border rings whose bounding box
-covers its grid cell (an equi-join on the cell, no nested loop), tested
-exactly against those rings, and the result joined back to the rows.
+(latitude, longitude) is matched to the border rings that touch or cover its
+grid cell (an equi-join on the cell, no nested loop), tested exactly against
+the edges in that cell, and the result joined back to the rows.
 
 Lookups keep every row. Rows without a usable key (null or NaN coordinates,
 null names) get a salted join key so they spread over all partitions instead
@@ -14,49 +14,45 @@ broadcasts at runtime when their measured size allows.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tunelake.functions.geometry import parse_ring, point_in_ring
+from tunelake.functions.geometry import parse_ring, point_in_ring, ring_cells, ring_edges
 from tunelake.functions.numeric import present
 
-CELL_DEGREES = 10.0
-
 
 def _valid_point(df: DataFrame, lat: str, lon: str) -> Column:
     return present(df, lat) & present(df, lon)
 
 
-def border_rings(borders: DataFrame) -> DataFrame:
-    """Each ring once: ring_id, country and its vertices. The border table is a
-    fixed-size dimension (the rings of the world's countries)."""
+def border_edges(borders: DataFrame) -> DataFrame:
+    """The edges of each distinct ring: ring_id, country and both ends."""
     rings = borders.select("country", "ring").distinct()
-    return rings.select(F.xxhash64("country", "ring").alias("ring_id"), "country", parse_ring("ring").alias("ring")).where(
-        F.size("ring") > 0)
+    return ring_edges(rings.select(F.xxhash64("country", "ring").alias("ring_id"), "country", parse_ring("ring").alias("ring")),
+                      ["ring_id", "country"])
 
 
-def ring_cells(rings: DataFrame, cell: float = CELL_DEGREES) -> DataFrame:
-    """(ring_id, cx, cy) for every grid cell that a ring's bounding box touches;
-    the vertices stay behind, so fine grids and detailed borders stay small."""
-    lons = F.transform("ring", lambda v: v["lon"])
-    lats = F.transform("ring", lambda v: v["lat"])
-    boxed = rings.select("ring_id",
-                         F.floor(F.array_min(lons) / cell).alias("x0"), F.floor(F.array_max(lons) / cell).alias("x1"),
-                         F.floor(F.array_min(lats) / cell).alias("y0"), F.floor(F.array_max(lats) / cell).alias("y1"))
-    return (boxed.select("ring_id", F.explode(F.sequence("x0", "x1")).alias("cx"), "y0", "y1")
-            .select("ring_id", "cx", F.explode(F.sequence("y0", "y1")).alias("cy")))
+def cell_width(edges: DataFrame, per_cell: int = 8, least: float = 0.125, most: float = 8.0) -> float:
+    """The width in degrees, a power of two, at which a cell on a border holds about
+    ``per_cell`` edges: the more detailed the borders, the finer the grid."""
+    length = F.avg(F.greatest(F.abs(F.col("x2") - F.col("x1")), F.abs(F.col("y2") - F.col("y1"))))
+    wanted = per_cell * (edges.agg(length).first()[0] or most)
+    return 2.0 ** math.floor(math.log2(min(max(wanted, least), most)))
 
 
 def point_countries(points: DataFrame, borders: DataFrame, lat: str = "lat", lon: str = "lon",
-                    cell: float = CELL_DEGREES) -> DataFrame:
+                    cell: float | None = None) -> DataFrame:
     """Country of each distinct valid point: the alphabetically first country
-    with a ring containing it (edges included); null when none."""
+    with a ring containing it (edges included); null when none. ``cell`` is the
+    width of the grid, a power of two; by default it follows from the borders."""
     pts = (points.select(F.col(lat).alias("lat"), F.col(lon).alias("lon"))
            .where(_valid_point(points, lat, lon)).distinct())
+    edges = border_edges(borders)
+    cell = cell or cell_width(edges)
     keyed = pts.withColumns({"cx": F.floor(F.col("lon") / cell), "cy": F.floor(F.col("lat") / cell)})
-    rings = border_rings(borders)
-    cand = keyed.join(F.broadcast(ring_cells(rings, cell)), ["cx", "cy"]).join(F.broadcast(rings), "ring_id")
-    hits = cand.where(point_in_ring("ring", "lat", "lon"))
+    hits = keyed.join(ring_cells(edges, ["ring_id", "country"], cell), ["cx", "cy"]).where(point_in_ring(cell))
     found = hits.groupBy("lat", "lon").agg(F.min("country").alias("country"))
     return pts.join(found, ["lat", "lon"], "left")
 
