@@ -54,6 +54,19 @@ def test_split_depends_on_id_only(spark):
     assert a == b
 
 
+def test_folds_keep_songs_whole_and_differ_by_one_song_at_most(spark):
+    # Made-up songs with 1 to 7 rows each.
+    rows = [(f"S{i}",) for i in range(203) for _ in range(1 + i * i % 7)] + [(None,)] * 3
+    train = spark.createDataFrame(rows, "song_id string")
+    dealt = classify.with_folds(train).collect()
+    assert len(dealt) == len(rows)
+    assert len({(r["song_id"], r["fold"]) for r in dealt}) == 204
+    sizes = [sum(r["fold"] == f for r in dealt) for f in range(5)]
+    assert sum(sizes) == len(rows) and max(sizes) - min(sizes) <= 7
+    again = classify.with_folds(train.repartition(5)).collect()
+    assert sorted(dealt, key=repr) == sorted(again, key=repr)
+
+
 def test_tree_beats_majority_and_repeats(spark):
     ts = M.genre_training_set(spark, data_dir("sf0.1"))
     split = classify.with_split(ts)
