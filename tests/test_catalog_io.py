@@ -27,6 +27,23 @@ def test_csv_keeps_null_empty_quotes_and_breaks(spark, tmp_path):
     assert as_multiset(back.collect()) == as_multiset(typed.collect())
 
 
+def test_a_large_csv_file_is_read_by_many_tasks(spark, tmp_path):
+    # Made-up titles with line breaks, backslashes and text that looks like an escape.
+    titles = ["one\ntwo", "\r\n", "a\\nb", "\\", "\\s\\\n", "tail\\", '"\n"', " \n "]
+    rows = [dict(song_id=f"s{i}", title=titles[i % len(titles)], artist_terms="['x\\ny', 'b\\\\n']") for i in range(4000)]
+    typed = catalog.type_catalog(songs_frame(spark, rows))
+    path = str(tmp_path / "large")
+    catalog.write_csv(typed.coalesce(1), path)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "32k")
+    try:
+        back = catalog.read_csv(spark, path)
+        assert back.rdd.getNumPartitions() > 4
+        assert as_multiset(back.collect()) == as_multiset(typed.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def test_parse_failures_are_counted(spark):
     rows = [dict(song_id="a", artist_terms="['ok']", beats_start="[1. 2.]"),
             dict(song_id="b", artist_terms="['broken", beats_start="[1. ... 9.]")]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunelake.functions.lists import parse_number_list, parse_string_list
@@ -68,22 +68,40 @@ def write_catalog(songs: DataFrame, path: str, partition_by: list[str] | None =
 
 # CSV cannot hold arrays; they travel as JSON text, which keeps quotes,
 # commas, line breaks and Unicode, and tells an empty array from null. A null
-# is written as an empty field and an empty string as a quoted one.
+# is written as an empty field and an empty string as a quoted one. Line breaks
+# in text are written as \n and \r (JSON does so by itself), so that every line is
+# a whole row and a large file can be read by many tasks; a backslash of the text
+# is written as \s.
+_LINE_ESCAPES = [("\\", "\\s"), ("\n", "\\n"), ("\r", "\\r")]
+
+
+def _escape_lines(text: Column) -> Column:
+    for plain, escaped in _LINE_ESCAPES:
+        text = F.replace(text, F.lit(plain), F.lit(escaped))
+    return text
+
+
+def _restore_lines(text: Column) -> Column:
+    for plain, escaped in reversed(_LINE_ESCAPES):
+        text = F.replace(text, F.lit(escaped), F.lit(plain))
+    return text
 
 
 def to_csv_frame(songs: DataFrame) -> DataFrame:
-    """Encode array columns as JSON text; other columns pass through."""
+    """Encode array columns as JSON text and line breaks in text; other columns pass through."""
     out = []
     for f in songs.schema.fields:
         if f.dataType.typeName() == "array":
             out.append(F.to_json(F.col(f.name)).alias(f.name))
+        elif f.dataType.typeName() == "string":
+            out.append(_escape_lines(F.col(f.name)).alias(f.name))
         else:
             out.append(F.col(f.name))
     return songs.select(*out)
 
 
 def write_csv(songs: DataFrame, path: str) -> None:
-    """Write the catalogue as CSV files with a header, arrays as JSON text."""
+    """Write the catalogue as CSV files with a header, arrays as JSON text, one line per row."""
     writer = to_csv_frame(songs).write.mode("overwrite")
     writer.option("header", "true").option("escape", '"').option("quote", '"')
     writer.option("emptyValue", '""').option("nullValue", "")
@@ -107,13 +125,15 @@ def read_csv(spark: SparkSession, path: str, schema=SONGS_SCHEMA) -> DataFrame:
     ])
     raw = (spark.read.schema(text_schema)
            .option("header", "true").option("escape", '"').option("quote", '"')
-           .option("multiLine", "true").option("nullValue", _NEVER).option("emptyValue", "")
+           .option("lineSep", "\n").option("nullValue", _NEVER).option("emptyValue", "")
            .option("nanValue", "NaN").option("mode", "FAILFAST")
            .csv(path))
     out = []
     for f in schema.fields:
         if isinstance(f.dataType, T.ArrayType):
             out.append(F.from_json(F.col(f.name), f.dataType).alias(f.name))
+        elif isinstance(f.dataType, T.StringType):
+            out.append(_restore_lines(F.col(f.name)).alias(f.name))
         else:
             out.append(F.col(f.name))
     return raw.select(*out)
