@@ -3,7 +3,7 @@ from the same tables (as multisets, doubles to 6 decimals)."""
 
 import pytest
 
-from tests.conftest import assert_same_rows, data_dir
+from tests.conftest import assert_same_rows, data_dir, duck_rows
 from tunelake.operators import artists, cleaning, enrich, features, similarity, stats, tags
 from tunelake.plans import catalog_reports as R
 from tunelake.plans import enrichment as E
@@ -32,6 +32,10 @@ CASES = {
     "tag_tempo_loudness": (R.tag_tempo_loudness, tags.TAG_TEMPO_LOUDNESS_SQL),
     "catalog_overview": (R.catalog_overview, R.CATALOG_OVERVIEW_SQL),
     "genre_tag_agreement": (R.genre_tag_agreement, tags.GENRE_TAG_AGREEMENT_SQL),
+    "artist_radio": (M.artist_radio, artists.ARTIST_RADIO_SQL),
+    "similar_artist_suggestions": (M.similar_artist_suggestions, artists.SIMILAR_ARTIST_SUGGESTIONS_SQL),
+    "catalog_repair": (E.catalog_repair, E.CATALOG_REPAIR_SQL),
+    "song_history": (I.song_history, I.SONG_HISTORY_SQL),
     "artist_profile": (M.artist_profile, artists.ARTIST_PROFILE_SQL),
     "artist_neighbors": (M.artist_neighbors, artists.ARTIST_NEIGHBORS_SQL),
     "similarity_edges": (M.similarity_edges, artists.SIMILARITY_EDGES_SQL),
@@ -72,3 +76,16 @@ def test_query_matches_sql(spark, name, scale):
     job, sql = CASES[name]
     folder = data_dir(scale)
     assert_same_rows(job(spark, folder), sql, folder)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_catalog_cube_matches_sql(spark, scale):
+    """Many means lie halfway between two numbers of 6 decimals, so they are compared unrounded."""
+    folder = data_dir(scale)
+    got = {tuple(r[:3]): tuple(r[3:]) for r in R.catalog_cube(spark, folder).collect()}
+    rows = duck_rows(tags.CATALOG_CUBE_SQL, folder)
+    want = {r[:3]: r[3:] for r in rows}
+    assert len(want) == len(rows) and got.keys() == want.keys()
+    for key, (songs, artists_, *means) in want.items():
+        assert got[key][:2] == (songs, artists_), key
+        assert got[key][2:] == tuple(m if m is None else pytest.approx(m, rel=1e-9) for m in means), key

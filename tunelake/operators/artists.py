@@ -7,11 +7,12 @@ group, so the compilation artist's many rows cost one partial row per task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunelake.functions.lists import duckdb_string_list, parse_string_list
 from tunelake.functions.numeric import nan_to_null
+from tunelake.operators.cleaning import filter_not_null, project_fields
 from tunelake.session import checkpoint_root
 
 PROFILE_FEATURES = ["avg_duration", "avg_loudness", "avg_tempo", "avg_energy"]
@@ -107,6 +108,56 @@ def artist_rank(songs: DataFrame) -> DataFrame:
     return nodes.join(ranked, "id").select(F.col("id").alias("artist_id"), "in_catalogue", "linked_by", "score")
 
 
+def similar_links(songs: DataFrame) -> DataFrame:
+    """The known similar-artist links as in ``similarity_edges``, without links from an artist to itself."""
+    return filter_not_null(similarity_edges(songs), "artist_id").where("artist_id <> similar_id")
+
+
+def _first_per(df: DataFrame, key: str, order: list, n: int) -> DataFrame:
+    """The first ``n`` rows of each key, with their ``position`` from 1. Spark cuts the rows per task before it shuffles them."""
+    place = F.row_number().over(Window.partitionBy(key).orderBy(*order))
+    return df.withColumn("position", place).where(F.col("position") <= n)
+
+
+def artist_radio(songs: DataFrame, length: int = 20) -> DataFrame:
+    """A playlist per artist: the most popular song of each known similar artist, the most popular first.
+
+    A song stored more than once counts once, for its least artist_id and with its
+    greatest popularity. Songs of unknown popularity come last; ties go by song_id.
+    """
+    rows = project_fields(songs, keep=["song_id", "artist_id", "song_hotttnesss"])
+    per_song = rows.groupBy("song_id").agg(F.min("artist_id").alias("similar_id"),
+                                           F.max(nan_to_null("song_hotttnesss")).alias("popularity"))
+    order = F.struct(F.col("popularity").isNull(), -F.col("popularity"), F.col("song_id"))
+    offered = per_song.groupBy("similar_id").agg(F.min_by(F.struct("song_id", "popularity"), order).alias("best"))
+    listed = similar_links(songs).join(offered, "similar_id").select("artist_id", "similar_id", "best.*")
+    return _first_per(listed, "artist_id", [F.desc_nulls_last("popularity"), F.asc("song_id")], length).select(
+        "artist_id", "position", "song_id", "similar_id", "popularity")
+
+
+def similar_artist_suggestions(songs: DataFrame, n: int = 10) -> DataFrame:
+    """For each artist, those that the same similar-artist lists name together with it.
+
+    The score is the share of lists naming both among the lists naming either.
+    Artists already linked from the artist are left out. Pairs are made within one
+    artist's list, whose length does not grow with the catalogue, and each pair is
+    counted in one direction only.
+    """
+    links = similar_links(songs)
+    named = links.where("in_catalogue").select("artist_id", "similar_id")
+    lists = named.groupBy("similar_id").agg(F.count(F.lit(1)).alias("lists"))
+    x, y = named.withColumnRenamed("similar_id", "x"), named.withColumnRenamed("similar_id", "y")
+    pairs = x.join(y, "artist_id").where("x < y").groupBy("x", "y").agg(F.count(F.lit(1)).alias("together"))
+    scored = (pairs.join(lists.select(F.col("similar_id").alias("x"), F.col("lists").alias("x_lists")), "x")
+              .join(lists.select(F.col("similar_id").alias("y"), F.col("lists").alias("y_lists")), "y")
+              .withColumn("score", F.col("together") / (F.col("x_lists") + F.col("y_lists") - F.col("together"))))
+    both_ways = F.array(F.struct(F.col("x").alias("artist_id"), F.col("y").alias("similar_id")),
+                        F.struct(F.col("y").alias("artist_id"), F.col("x").alias("similar_id")))
+    found = scored.select(F.inline(both_ways), "together", "score").join(named, ["artist_id", "similar_id"], "left_anti")
+    return _first_per(found, "artist_id", [F.desc("score"), F.asc("similar_id")], n).select(
+        "artist_id", "position", "similar_id", "together", "score")
+
+
 # Expected-result SQL (DuckDB) over a view "songs".
 def _nn(c: str) -> str:
     return f"CASE WHEN NOT isnan({c}) THEN {c} END"
@@ -135,3 +186,23 @@ e AS (SELECT DISTINCT artist_id, unnest(similar_artists) AS similar_id FROM n)
 SELECT artist_id, similar_id, similar_id IN (SELECT artist_id FROM songs) AS in_catalogue
 FROM e WHERE similar_id IS NOT NULL AND trim(similar_id) <> ''
 """
+
+ARTIST_RADIO_SQL = f"""
+WITH e AS ({SIMILARITY_EDGES_SQL}),
+s AS (SELECT song_id, min(artist_id) AS similar_id, max({_nn('song_hotttnesss')}) AS popularity FROM songs GROUP BY song_id),
+b AS (SELECT * FROM s QUALIFY row_number() OVER (PARTITION BY similar_id ORDER BY popularity DESC NULLS LAST, song_id) = 1)
+SELECT artist_id, row_number() OVER (PARTITION BY artist_id ORDER BY popularity DESC NULLS LAST, song_id)::INT AS position,
+  song_id, similar_id, popularity
+FROM e JOIN b USING (similar_id) WHERE artist_id <> similar_id QUALIFY position <= 20
+"""
+
+SIMILAR_ARTIST_SUGGESTIONS_SQL = f"""
+WITH e AS (SELECT * FROM ({SIMILARITY_EDGES_SQL}) WHERE artist_id <> similar_id),
+p AS (SELECT a.similar_id AS artist_id, b.similar_id AS similar_id, count(*) AS together
+      FROM e a JOIN e b USING (artist_id) WHERE a.similar_id <> b.similar_id AND a.in_catalogue AND b.in_catalogue GROUP BY ALL),
+s AS (SELECT p.*, together / (SELECT count(DISTINCT e.artist_id) FROM e WHERE e.similar_id IN (p.artist_id, p.similar_id)) AS score
+      FROM p ANTI JOIN e USING (artist_id, similar_id))
+SELECT artist_id, row_number() OVER (PARTITION BY artist_id ORDER BY score DESC, similar_id)::INT AS position,
+  similar_id, together, score
+FROM s QUALIFY position <= 10
+"""

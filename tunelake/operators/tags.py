@@ -130,6 +130,31 @@ def genre_tag_agreement(songs: DataFrame) -> DataFrame:
     return per.withColumn("agreement", F.col("agreeing") / F.col("songs"))
 
 
+def catalog_cube(songs: DataFrame) -> DataFrame:
+    """Songs, artists, mean tempo and mean loudness for every combination of year,
+    country and genre term, where null stands for all.
+
+    Unknown years and countries count under "all" alone. Rows are first added up
+    per artist, so that subtotals are made from far fewer rows, and an artist with
+    very many songs is one row in each.
+    """
+    term = F.explode(F.concat(F.array(F.lit(None).cast("string")), F.coalesce(terms_column(songs), F.array())))
+    rows = songs.select(F.when(F.col("year") != 0, F.col("year")).alias("year"),
+                        F.when(F.col("artist_location") != "", F.col("artist_location")).alias("country"),
+                        term.alias("term"), "artist_id", nan_to_null("tempo").alias("tempo"), nan_to_null("loudness").alias("loudness"))
+    measures = ("tempo", "loudness")
+    per_artist = rows.groupBy("year", "country", "term", "artist_id").agg(
+        F.count(F.lit(1)).alias("songs"), *[F.sum(m).alias(m) for m in measures], *[F.count(m).alias(f"{m}_known") for m in measures])
+    # The term stays in every set: its null already stands for all terms of a row.
+    sets = [["year", "country", "term"], ["year", "term"], ["country", "term"], ["term"]]
+    cube = per_artist.groupingSets([[F.col(c) for c in s] for s in sets], "year", "country", "term").agg(
+        F.grouping("year").alias("all_years"), F.grouping("country").alias("all_countries"),
+        F.sum("songs").alias("songs"), F.count_distinct("artist_id").alias("artists"),
+        *[F.try_divide(F.sum(m), F.sum(f"{m}_known")).alias(f"avg_{m}") for m in measures])
+    named = (F.col("year").isNotNull() | (F.col("all_years") == 1)) & (F.col("country").isNotNull() | (F.col("all_countries") == 1))
+    return cube.where(named).select("year", "country", "term", "songs", "artists", "avg_tempo", "avg_loudness")
+
+
 # Expected-result SQL (DuckDB) over a view "songs".
 _TERMS = duckdb_normalize_terms(duckdb_string_list("artist_terms"))
 
@@ -163,3 +188,12 @@ SELECT genre, count(*) AS songs, count(*) FILTER (WHERE tag_genre = genre) AS ag
        (count(*) FILTER (WHERE tag_genre = genre)) / count(*) AS agreement
 FROM l WHERE genre IS NOT NULL GROUP BY genre
 """
+
+_CUBE_SETS = " UNION ALL ".join(
+    f"""SELECT {'year' if y else 'NULL::INT'} AS year, {'artist_location' if c else 'NULL'} AS country, {'term' if t else 'NULL'} AS term,
+  count(*) AS songs, count(DISTINCT artist_id) AS artists, avg(CASE WHEN NOT isnan(tempo) THEN tempo END) AS avg_tempo,
+  avg(CASE WHEN NOT isnan(loudness) THEN loudness END) AS avg_loudness
+FROM {'t' if t else 'songs'} WHERE true{' AND year <> 0' if y else ''}{" AND artist_location <> ''" if c else ''} GROUP BY ALL HAVING count(*) > 0"""
+    for y in (0, 1) for c in (0, 1) for t in (0, 1))
+
+CATALOG_CUBE_SQL = f"WITH t AS (SELECT *, unnest({_TERMS}) AS term FROM songs) {_CUBE_SETS}"

@@ -137,6 +137,11 @@ def genre_tag_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tags.genre_tag_agreement(songs_text(spark, tables_dir))
 
 
+def catalog_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Songs, artists and means per year, country and term, with all subtotals."""
+    return tags.catalog_cube(songs_text(spark, tables_dir))
+
+
 def catalog_overview(spark: SparkSession, tables_dir: str, top: int = 20) -> DataFrame:
     """Top years, countries and terms in one report, from one scan.
 

@@ -13,7 +13,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tunelake.operators import enrich
+from tunelake.operators import enrich, history
 from tunelake.plans.tables import read, songs_text
 from tunelake.schema import SONG_COLUMN_NAMES
 from tunelake.session import file_system, new_work_dir
@@ -130,6 +130,16 @@ def catalog_upsert(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     return spark.read.parquet(path).select(*UPSERT_COLUMNS, "source")
 
 
+def song_history(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store every version of each delivered song with the period in which it
+    held. ``history.songs_at`` reads the state at a given time back from it."""
+    path = f"{out_dir or new_work_dir(spark, 'history')}/song_history.parquet"
+    versions = song_files.readable_songs(read(spark, tables_dir, "song_files")).select(
+        "path", "modified_at", "song_index", "m.song_id", "m.artist_id", "m.title", "a.duration", "a.tempo", "a.loudness", "b.year")
+    history.song_history(versions).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def csv_round_trip(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export the loaded catalogue as CSV and read it back with declared types."""
     out_dir = out_dir or new_work_dir(spark, "csv")
@@ -257,6 +267,18 @@ SELECT try_cast(nullif(regexp_extract(path, 'inbox/([0-9-]{{10}})/', 1), '') AS
 FROM n WHERE song_id IN (SELECT song_id FROM songs) GROUP BY 1
 """
 
+SONG_HISTORY_SQL = f"""
+WITH {_DECODED},
+v AS (SELECT ms.song_id AS song_id, modified_at, path, ms.artist_id AS artist_id, ms.title AS title, an.duration AS duration,
+        an.tempo AS tempo, an.loudness AS loudness, mb.year AS year FROM sng
+      QUALIFY row_number() OVER (PARTITION BY ms.song_id, modified_at ORDER BY path DESC, song_index DESC) = 1),
+c AS (SELECT *, (artist_id, title, duration, tempo, loudness, year) IS NOT DISTINCT FROM
+        lag((artist_id, title, duration, tempo, loudness, year)) OVER (PARTITION BY song_id ORDER BY modified_at) AS same FROM v)
+SELECT song_id, modified_at AS valid_from, lead(modified_at) OVER (PARTITION BY song_id ORDER BY modified_at) AS valid_to,
+  path, artist_id, title, duration, tempo, loudness, year
+FROM c WHERE NOT same
+"""
+
 STREAMING_SONG_INGEST_SQL = f"""
 WITH {_DECODED},
 v AS (SELECT ms.song_id, path, modified_at, ms.artist_id, ms.title, an.duration, an.tempo, an.loudness, mb.year FROM sng)

@@ -36,6 +36,16 @@ def similarity_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
     return artists.similarity_edges(songs_text(spark, tables_dir))
 
 
+def artist_radio(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A playlist per artist from the most popular songs of its known similar artists."""
+    return artists.artist_radio(songs_text(spark, tables_dir))
+
+
+def similar_artist_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Artists that the same similar-artist lists name together with each artist."""
+    return artists.similar_artist_suggestions(songs_text(spark, tables_dir))
+
+
 def artist_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How central each artist is in the web of known similar-artist lists."""
     return artists.artist_rank(songs_text(spark, tables_dir))
