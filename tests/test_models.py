@@ -3,6 +3,7 @@ deterministic splits and predictions, classifiers above the majority class."""
 
 import numpy as np
 import pytest
+from pyspark.ml.feature import VectorAssembler, VectorIndexer
 
 from tests.conftest import data_dir
 from tunelake.operators import classify, clustering, features
@@ -91,6 +92,35 @@ def test_grid_search_flags_one_best_setting(spark):
     assert best["cv_accuracy"] == max(r["cv_accuracy"] for r in rows)
 
 
+def test_grid_search_fits_one_forest_per_fold_and_bins(spark, monkeypatch):
+    fits, fit = [], classify.RandomForestClassifier._fit
+    monkeypatch.setattr(classify.RandomForestClassifier, "_fit", lambda self, rows: fits.append(1) or fit(self, rows))
+    grid = dict(maxDepth=[1, 2], maxBins=[16, 32], numTrees=[2, 3])
+    assert classify.forest_grid_search(spark, M.genre_training_set(spark, data_dir("sf0.01")), grid=grid).count() == 8
+    assert len(fits) == 10
+
+
+def test_forest_accuracies_equal_those_of_forests_fitted_alone(spark, tmp_path):
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(1500, 3)).round(1)
+    kind = rng.integers(0, 4, 1500)
+    label = (x[:, 0] + x[:, 1] * (kind - 1) + rng.normal(size=1500) > 0).astype(int) + (x[:, 2] > 0.8)
+    rows = spark.createDataFrame([(int(y), *map(float, v), float(k)) for y, v, k in zip(label, x, kind)],
+                                 f"{features.LABEL_INDEX} int, a double, b double, c double, kind double").coalesce(1)
+    rows = VectorAssembler(inputCols=["a", "b", "c", "kind"], outputCol="raw").transform(rows)
+    rows = VectorIndexer(inputCol="raw", outputCol="features", maxCategories=5).fit(rows).transform(rows).persist()
+    train, test = rows.where("a * 10 % 3 != 0"), rows.where("a * 10 % 3 = 0")
+    params = dict(maxBins=16, minInstancesPerNode=5)
+    found = classify.forest_accuracies(train, test, str(tmp_path / "forest"), [1, 3, 8], [4, 9], **params)
+    assert set(found) == {(d, t) for d in (1, 3, 8) for t in (4, 9)}
+    for depth in (1, 3, 8):
+        alone = classify.RandomForestClassifier(labelCol=features.LABEL_INDEX, **{
+            **classify.FOREST_DEFAULTS, **params, "maxDepth": depth, "numTrees": 9}).fit(train).transform(test)
+        right = alone.where(f"prediction = {features.LABEL_INDEX}").count()
+        assert found[depth, 9] == pytest.approx(right / test.count(), abs=1e-12)
+    rows.unpersist()
+
+
 def test_auto_playlists_follow_the_best_fit(spark):
     from tunelake.operators import clustering
 
