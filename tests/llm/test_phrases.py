@@ -6,8 +6,11 @@ import collections
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
+from tunelake.llm import phrases
 from tunelake.llm.phrases import mine_phrases
 
 DOCS = "lang string, text string"
@@ -52,3 +55,19 @@ def test_phrases_equal_plain_counting(spark, min_count, top):
 def test_no_phrases_without_texts(spark):
     assert mine_phrases(spark.createDataFrame([], DOCS)).count() == 0
     assert mine_phrases(spark.createDataFrame([("en", None), (None, "one two")], DOCS)).count() == 0
+
+
+@pytest.mark.parametrize("min_count", [3, 300])
+def test_packed_counts_are_small_and_lose_no_frequent_hash(monkeypatch, min_count):
+    monkeypatch.setattr(phrases, "BATCH_CHARACTERS", 20_000)
+    monkeypatch.setattr(phrases, "TASK_HASHES", 10_000)
+    rng = random.Random(5)
+    texts = [" ".join(str(int(rng.paretovariate(0.3)) % 10**6) for _ in range(1000)) for _ in range(300)]
+    batches = [pa.RecordBatch.from_pydict({"text": texts[i : i + 50], "lang": ["en"] * 50}) for i in range(0, 300, 50)]
+    packed = pa.Table.from_batches(phrases._count_hashes(iter(batches), 1, None, min_count))
+    hashes, counts = np.unique(phrases._Pieces(texts, ["en"] * 300).phrases(1).astype(np.uint32), return_counts=True)
+    assert packed.num_rows > phrases.HASH_RANGES
+    assert sum(packed[name].combine_chunks().buffers()[2].size for name in ("hashes", "counts")) < 8 * len(hashes)
+    found = phrases._frequent_hashes(iter(packed.sort_by("range").to_batches()), min_count)
+    found = np.concatenate([b["hash"].to_numpy() for b in found]).view(np.uint32)
+    assert found.tolist() == hashes[counts >= min_count].tolist() and len(found)

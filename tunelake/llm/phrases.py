@@ -30,6 +30,10 @@ UNKNOWN = "und"
 MAP_BITS = 1 << 27
 #: Characters whose phrases a task counts together before it passes them on.
 BATCH_CHARACTERS = 1 << 20
+#: Different hashes that a task counts together before it passes them on.
+TASK_HASHES = 1 << 22
+#: The ranges that 32-bit hashes are counted in, and the bits that tell the hashes of one range apart.
+HASH_RANGES, RANGE_BITS = 1 << 10, 22
 
 _BREAKS = np.zeros(256, bool)
 _BREAKS[[*b".,;:!?", *range(10, 14)]] = True
@@ -112,13 +116,78 @@ def _kept(pieces: _Pieces, n: int, shorter) -> tuple[np.ndarray, np.ndarray]:
     return np.flatnonzero(keep), hashes[keep]
 
 
-def _count_hashes(batches: Iterator[pa.RecordBatch], n: int, shorter) -> Iterator[pa.RecordBatch]:
-    """How often the hashes of phrases of ``n`` words occur in about BATCH_CHARACTERS of text.
+def _summed(units: list[np.ndarray], most: int) -> np.ndarray:
+    """Adds up counts of equal hashes. Each number holds a hash in its upper half and a count in its lower one."""
+    found = np.sort(np.concatenate(units))
+    hashes = found >> np.uint64(32)
+    first = np.flatnonzero(np.concatenate(([True], hashes[1:] != hashes[:-1])))
+    counts = np.add.reduceat(found & np.uint64(0xFFFFFFFF), first)
+    return hashes[first] << np.uint64(32) | np.minimum(counts, np.uint64(most))
 
-    32 bits of them are more than the map tells apart, and take half the room in a shuffle."""
+
+def _packed(found: np.ndarray, most: int) -> pa.RecordBatch:
+    """Hashes and their counts, one row per range of hashes. Sorted hashes need only their
+    last 16 bits, and how many of them share the bits before."""
+    hashes = (found >> np.uint64(32)).astype(np.int64)
+    blocks = np.bincount(hashes >> 16, minlength=1 << 16).astype(np.uint32)
+    bounds = np.searchsorted(hashes, np.arange(HASH_RANGES + 1) << RANGE_BITS)
+
+    def column(values: np.ndarray, ends: np.ndarray) -> pa.Array:
+        offsets = (ends * values.itemsize).astype(np.int32)
+        return pa.Array.from_buffers(pa.binary(), HASH_RANGES, [None, pa.py_buffer(offsets.tobytes()), pa.py_buffer(values.tobytes())])
+
+    rows = pa.RecordBatch.from_arrays(
+        [pa.array(np.arange(HASH_RANGES, dtype=np.int32)), column(blocks, np.arange(HASH_RANGES + 1) * (len(blocks) // HASH_RANGES)),
+         column(hashes.astype(np.uint16), bounds), column(found.astype(np.uint32).astype(np.min_scalar_type(most)), bounds)],
+        ["range", "blocks", "hashes", "counts"])
+    return rows.filter(pa.array(np.diff(bounds) > 0))
+
+
+def _count_hashes(batches: Iterator[pa.RecordBatch], n: int, shorter, min_count: int) -> Iterator[pa.RecordBatch]:
+    """How often the hashes of phrases of ``n`` words occur, packed by range of hashes.
+
+    32 bits of them are more than the map tells apart. Counts stop at ``min_count``,
+    as more makes no difference to whether a hash is frequent."""
+    units, size = [], 0
     for texts, langs in _units(batches):
         hashes, counts = np.unique(_kept(_Pieces(texts, langs), n, shorter)[1].astype(np.uint32), return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int32)), pa.array(counts, pa.int64())], ["hash", "f"])
+        units.append(hashes.astype(np.uint64) << np.uint64(32) | counts.astype(np.uint64))
+        size += len(hashes)
+        if size >= TASK_HASHES:
+            units = [_summed(units, min_count)]
+            size = len(units[0])
+            if size >= TASK_HASHES // 2:
+                yield _packed(units[0], min_count)
+                units, size = [], 0
+    if size:
+        yield _packed(_summed(units, min_count), min_count)
+
+
+def _frequent_hashes(batches: Iterator[pa.RecordBatch], min_count: int) -> Iterator[pa.RecordBatch]:
+    """The hashes that occur ``min_count`` times or more, from packed counts in the order of their ranges."""
+    current, units, size = None, [], 0
+
+    def frequent() -> pa.RecordBatch:
+        found = _summed(units, min_count)
+        hashes = (found >> np.uint64(32))[found & np.uint64(0xFFFFFFFF) >= min_count]
+        return pa.RecordBatch.from_arrays([pa.array(hashes.astype(np.uint32).view(np.int32))], ["hash"])
+
+    for batch in batches:
+        for row in range(batch.num_rows):
+            part, blocks, hashes, counts = (column[row].as_py() for column in batch.columns)
+            if part != current and units:
+                yield frequent()
+                units, size = [], 0
+            current, blocks = part, np.frombuffer(blocks, np.uint32)
+            starts = (part << RANGE_BITS) + (np.arange(len(blocks)) << 16)
+            hashes = (np.repeat(starts, blocks) + np.frombuffer(hashes, np.uint16)).astype(np.uint64)
+            units.append(hashes << np.uint64(32) | np.frombuffer(counts, np.min_scalar_type(min_count)).astype(np.uint64))
+            size += len(hashes)
+            if size >= 2 << RANGE_BITS:  # a range has half as many different hashes at most
+                units = [_summed(units, min_count)]
+                size = len(units[0])
+    if units:
+        yield frequent()
 
 
 def _count_phrases(batches: Iterator[pa.RecordBatch], maps: list) -> Iterator[pa.RecordBatch]:
@@ -160,9 +229,10 @@ def phrase_counts(docs: DataFrame, max_words: int, min_count: int) -> tuple[Data
     context, maps = docs.sparkSession.sparkContext, []
     for n in range(1, max_words + 1):
         shorter = maps[-1] if maps else None
-        hashes = texts.mapInArrow(lambda b, n=n, shorter=shorter: _count_hashes(b, n, shorter), "hash int, f long")
-        hashes = hashes.groupBy("hash").agg(F.sum("f").alias("f")).where(F.col("f") >= min_count)
-        maps.append(context.broadcast(_bit_map(hashes)))
+        packed = texts.mapInArrow(lambda b, n=n, shorter=shorter: _count_hashes(b, n, shorter, min_count),
+                                  "range int, blocks binary, hashes binary, counts binary")
+        ranges = packed.repartition("range").sortWithinPartitions("range")
+        maps.append(context.broadcast(_bit_map(ranges.mapInArrow(lambda b: _frequent_hashes(b, min_count), "hash int"))))
     counts = texts.mapInArrow(lambda b: _count_phrases(b, maps), "lang string, words int, phrase string, f long")
     counts = counts.groupBy("lang", "words", "phrase").agg(F.sum("f").alias("f"))
     counts = durable(counts.where((F.col("f") >= min_count) | F.col("phrase").isNull()))
